@@ -62,17 +62,19 @@ def frequency_histogram(counts: DataFrame) -> DataFrame:
     return counts.groupBy("count").agg(F.count(F.lit(1)).alias("n_words"))
 
 
-FREQUENCY_ORDER = [F.desc("count"), F.asc("word")]
+def frequency_order() -> list:
+    """Count descending, then word ascending by code point."""
+    return [F.desc("count"), F.asc("word")]
 
 
 def ranked_words(counts: DataFrame) -> DataFrame:
     """Words by count descending then word ascending, with a gap-free 1-based ``rank``."""
-    return with_position(counts, FREQUENCY_ORDER, "rank").select("word", "count", "rank")
+    return with_position(counts, frequency_order(), "rank").select("word", "count", "rank")
 
 
 def top_vocabulary(counts: DataFrame, fraction: float = TOP_FRACTION) -> DataFrame:
     """The first ``floor(V * fraction)`` of the V distinct words in frequency order, with rank."""
-    return top_share(counts, FREQUENCY_ORDER, fraction, "rank").select("word", "count", "rank")
+    return top_share(counts, frequency_order(), fraction, "rank").select("word", "count", "rank")
 
 
 def summary(lines: DataFrame) -> DataFrame:
@@ -221,7 +223,7 @@ def top_vocabulary_export(spark: SparkSession, folder: str, out: str | None = No
     back = read_written_lines(spark, out)
     word, count = parse_vocabulary_line()
     parsed = back.select("line", word.alias("word"), count.alias("count"))
-    return with_position(parsed, FREQUENCY_ORDER, "rank").select("rank", "line")
+    return with_position(parsed, frequency_order(), "rank").select("rank", "line")
 
 
 def corpus_statistics_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
