@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 # Stop words removed before counting words: exact, lower-case tokens.
 STOP_WORDS = ("the", "is", "are", "a", "an")
 
-# Separators: a single space, or for the dehyphenated tokenizer a comma or a space.
-SPACE_SEPARATOR = " "
-COMMA_OR_SPACE_SEPARATOR = "[, ]"
+# Separator characters, and the pattern matching one of them: a single space,
+# or for the dehyphenated tokenizer a comma or a space.
+SPACE_SEPARATOR = (" ", " ")
+COMMA_OR_SPACE_SEPARATOR = (", ", "[, ]")
 
 
 def _as_col(c: Column | str) -> Column:
@@ -36,18 +37,19 @@ def lower_full(line: Column | str) -> Column:
     return F.lower(_as_col(line))
 
 
-def split_tokens(text: Column, separator_class: str) -> Column:
+def split_tokens(text: Column, separator: tuple[str, str]) -> Column:
     """Split already-normalized ``text`` with the JVM's empty-token rules.
 
-    ``separator_class`` is a regular expression matching one separator
-    character.  Trailing separators are removed with an end-of-input anchor
-    (``\\z``), so a carriage return at the end of a line is kept as text.
+    ``separator`` gives the separator characters and a regular expression
+    matching one of them.  Only those characters are stripped from the end,
+    so a carriage return at the end of a line stays part of the last token.
     """
-    stripped = F.regexp_replace(text, f"(?:{separator_class})+\\z", "")
+    chars, pattern = separator
+    stripped = F.rtrim(text, F.lit(chars))
     return (
         F.when(text == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))
-        .otherwise(F.split(stripped, separator_class, -1))
+        .otherwise(F.split(stripped, pattern, -1))
     )
 
 

@@ -31,14 +31,16 @@ LINE_TAG = "corpus"
 def spread_lines(lines: DataFrame) -> DataFrame:
     """Give tokenizing at least one task per core.
 
-    A table stored as one large row group arrives in one partition; only then
-    are its lines shuffled round-robin.  Inputs that already arrive in enough
-    splits are left alone, so at scale this adds no shuffle.
+    A table stored as a few large row groups arrives in fewer partitions than
+    there are cores; only then are its lines hashed on their unique id into
+    one partition per core (a hash spread needs no sort, unlike round-robin).
+    Inputs that already arrive in enough splits are left alone, so at scale
+    this adds no shuffle.
     """
     spark = lines.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores)
+        return lines.repartition(cores, "line_id")
     return lines
 
 
@@ -80,18 +82,31 @@ def top_vocabulary(counts: DataFrame, fraction: float = TOP_FRACTION) -> DataFra
 def summary(lines: DataFrame) -> DataFrame:
     """One row: lines, hash-sampled lines, tokens, tokens without stop words, distinct kept tokens.
 
-    The first four are sums over lines (no explode, no shuffle); the distinct
-    count is a scalar subquery over the word counts.
+    Lines are tokenized once: counting every distinct token (stop words
+    included) gives the token total, the kept-token total and the number of
+    distinct kept tokens in one grouped aggregate.  Line counts come from a
+    plain scan and the token figures join them as one scalar subquery.
     """
-    toks = space_tokens("line")
-    kept = F.filter(toks, lambda t: ~is_stop_word(t))
-    n_words = word_counts(kept_tokens(lines)).select(F.count(F.lit(1))).scalar()
-    return lines.agg(
+    per_token = line_tokens(lines).groupBy("token").agg(F.count(F.lit(1)).alias("n"))
+    stop = is_stop_word("token")
+    token_stats = per_token.select(
+        F.struct(
+            F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_tokens"),
+            F.coalesce(F.sum(F.when(~stop, F.col("n"))), F.lit(0)).cast("bigint").alias("n_kept"),
+            F.count_if(~stop).cast("bigint").alias("n_words"),
+        )
+    ).scalar()
+    line_stats = lines.agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if(in_hash_sample(SAMPLE_SEED, "line_id", SAMPLE_FRACTION)).alias("n_sampled"),
-        F.coalesce(F.sum(F.size(toks)), F.lit(0)).cast("bigint").alias("n_tokens"),
-        F.coalesce(F.sum(F.size(kept)), F.lit(0)).cast("bigint").alias("n_kept"),
-    ).select("*", n_words.alias("n_words"))
+    )
+    return line_stats.select(
+        "n_lines",
+        "n_sampled",
+        token_stats.getField("n_tokens").alias("n_tokens"),
+        token_stats.getField("n_kept").alias("n_kept"),
+        token_stats.getField("n_words").alias("n_words"),
+    )
 
 
 def histogram_lines(counts: DataFrame) -> DataFrame:
@@ -165,8 +180,8 @@ def corpus_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def vocabulary_size_estimate(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct kept words estimated by HyperLogLog++ (relative standard deviation 1%)."""
-    est = approx_distinct(kept_tokens(spread_lines(_lines(spark, folder))), "token", relative_sd=0.01)
+    """Distinct kept words estimated by HyperLogLog++ (relative standard error about 1.15%, so the 5% bound is over four standard errors)."""
+    est = approx_distinct(kept_tokens(spread_lines(_lines(spark, folder))), "token", relative_sd=0.015)
     return est.select(F.col("estimate").alias("n_words_estimate"))
 
 
