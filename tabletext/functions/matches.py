@@ -27,9 +27,13 @@ def normalize_key(text: Column | str) -> Column:
 
 
 def plays_in(team: Column | str, team_1: Column | str = "team_1", team_2: Column | str = "team_2") -> Column:
-    """The team is either side of the match, exact and case-sensitive; NULL never matches."""
+    """The team is either side of the match, exact and case-sensitive; NULL never matches.
+
+    Meant for filters, where a NULL result drops the row; kept a plain
+    comparison so that Parquet scans receive it as a pushed filter.
+    """
     t = F.lit(team) if isinstance(team, str) else team
-    return F.coalesce((_c(team_1) == t) | (_c(team_2) == t), F.lit(False))
+    return (_c(team_1) == t) | (_c(team_2) == t)
 
 
 def venue(team: Column | str, host: Column | str = "host_country", team_1: Column | str = "team_1", team_2: Column | str = "team_2") -> Column:

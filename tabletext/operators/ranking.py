@@ -22,8 +22,9 @@ _PID, _MID, _OFF = "_tt_pid", "_tt_mid", "_tt_off"
 def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Add a 1-based position in ``order`` (which should be a total order).
 
-    The result comes back sorted by position.  Ties in ``order`` get distinct
-    positions in an unspecified but stable order.
+    The result comes back in position order: partition ``i`` holds positions
+    below those of partition ``i + 1``, each sorted.  Ties in ``order`` get
+    distinct positions in an unspecified but stable order.
     """
     checkpoint_root(df.sparkSession)
     sorted_rows = df.orderBy(*order).select(
@@ -45,7 +46,10 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
         *[frozen[c] for c in df.columns],
         (F.col(_OFF) + inner_index + 1).alias(name),
     )
-    return ranked.orderBy(name)
+    # The frozen partitions hold consecutive position ranges in partition
+    # order, and the broadcast join keeps them, so sorting inside each
+    # partition yields the global position order without a second shuffle.
+    return ranked.sortWithinPartitions(name)
 
 
 def top_share(df: DataFrame, order: list[Column], fraction: float, name: str = "rank") -> DataFrame:

@@ -72,11 +72,20 @@ def test_hot_keys_of_other_side_that_are_absent_keep_padding(spark):
     assert sorted((tuple(r) for r in got.collect()), key=_key) == sorted([("a", 1, "a", 10)] * 5 + [("b", 2, None, None)], key=_key)
 
 
-def test_with_position_is_a_global_row_number(spark):
+@pytest.mark.parametrize("coalesce", [True, False])
+def test_with_position_is_a_global_row_number(spark, coalesce):
     rnd = random.Random(3)
     rows = [(rnd.choice(["x", "y", None]), rnd.randint(0, 50), i) for i in range(2000)]
     df = spark.createDataFrame(rows, "a string, b int, id int").repartition(5)
-    ranked = with_position(df, [F.asc_nulls_first("a"), F.desc("b"), F.asc("id")], "pos").collect()
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(key, str(coalesce).lower())
+    try:
+        ranked_df = with_position(df, [F.asc_nulls_first("a"), F.desc("b"), F.asc("id")], "pos")
+        ranked = ranked_df.collect()
+        if not coalesce:
+            assert ranked_df.rdd.getNumPartitions() > 1
+    finally:
+        spark.conf.unset(key)
     expected = sorted(rows, key=lambda r: (r[0] is not None, r[0] or "", -r[1], r[2]))
     assert [r.pos for r in ranked] == list(range(1, 2001))
     assert [(r.a, r.b, r.id) for r in ranked] == expected
