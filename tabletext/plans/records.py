@@ -41,14 +41,22 @@ class HotIds:
         self.health = hot_keys(health, "id")
         self.roster = hot_keys(roster, "id")
         self.policies = hot_keys(policies, "id") if policies is not None else []
-        hot_health_ids = [k for k, _ in self.health]
-        # Hot health ids that the roster also lists: these occur in the linked
-        # roster-health rows, so a policy join may salt them on that side.
-        self.linked_health = (
-            [r["id"] for r in roster.where(F.col("id").isin(hot_health_ids)).select("id").distinct().collect()]
-            if hot_health_ids
-            else []
-        )
+        self._roster_df = roster
+        self._linked_health: list | None = None
+
+    @property
+    def linked_health(self) -> list:
+        """Hot health ids that the roster also lists.
+
+        These occur in the linked roster-health rows, so a policy join may
+        salt them on that side.  Looked up once, with the ids as a pushed-down
+        filter on the roster scan.
+        """
+        if self._linked_health is None:
+            ids = [k for k, _ in self.health]
+            found = self._roster_df.where(F.col("id").isin(ids)).select("id").distinct().collect() if ids else []
+            self._linked_health = [r["id"] for r in found]
+        return self._linked_health
 
     def salts(self, *groups: list) -> int:
         return salt_count([s for g in groups for _, s in g], self.partitions)
