@@ -54,8 +54,7 @@ def test_charset_iso_8859_1(spark, scratch):
     df = spark.createDataFrame([("1", "Zoë Åström", ""), ("2", None, "ö")], SCHEMA)
     path = f"{scratch}/latin1"
     write_csv_text(df, path, encoding="ISO-8859-1")
-    part = [p for p in os.listdir(path) if p.startswith("part-")][0]
-    raw = open(f"{path}/{part}", "rb").read()
+    raw = b"".join(open(f"{path}/{p}", "rb").read() for p in sorted(os.listdir(path)) if p.startswith("part-"))
     assert "Zoë".encode("latin-1") in raw
     back = read_csv_text(spark, path, encoding="ISO-8859-1", null_token="null")
     assert _sorted(back.collect()) == _sorted(df.collect())
