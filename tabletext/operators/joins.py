@@ -28,35 +28,57 @@ from pyspark.sql import functions as F
 SALT = "_tt_salt"
 
 
-def hot_keys(
-    df: DataFrame,
-    key: str | Column,
+def hot_keys_of(
+    sides: dict[str, tuple[DataFrame, str | Column]],
     *,
     sample_fraction: float = 0.01,
     min_share: float = 0.001,
     min_sampled_rows: int = 20,
     seed: int = 17,
-) -> list[tuple[object, float]]:
-    """Keys that hold at least ``min_share`` of the rows, with their estimated share.
-
-    Estimated from a Bernoulli sample of the key column; every returned key
-    occurs in ``df``.  At most ``1 / min_share`` keys can qualify, which bounds
-    the result independently of the data size.  NULL keys never match in an
-    equi-join and are never returned.
+) -> dict[str, list[tuple[object, float]]]:
+    """Hot keys of several tables in one Spark job.
+
+    ``sides`` maps a name to ``(table, key column)``.  For each name, returns
+    the keys holding at least ``min_share`` of that table's rows, with their
+    estimated share, largest first.  Each table's key column is sampled
+    (Bernoulli, ``sample_fraction``); the samples are tagged and counted with a
+    rollup, whose per-table subtotal rows give each table's sample size in the
+    same aggregate.  Every returned key occurs in its table; NULL keys are
+    never returned.  At most ``1 / min_share`` keys per table can qualify, a
+    bound independent of the data size.
     """
-    k = F.col(key) if isinstance(key, str) else key
-    sampled = df.select(k.alias("_k")).where(F.col("_k").isNotNull()).sample(False, sample_fraction, seed)
-    counts = sampled.groupBy("_k").agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.select(F.sum("_n")).scalar()
-    max_keys = max(1, math.ceil(1.0 / min_share))
-    rows = (
-        counts.where((F.col("_n") >= total * F.lit(min_share)) & (F.col("_n") >= F.lit(min_sampled_rows)))
-        .select("_k", (F.col("_n") / total).alias("_share"))
-        .orderBy(F.desc("_share"), F.asc("_k"))
-        .limit(max_keys)
-        .collect()
+    names = list(sides)
+    samples = []
+    for i, name in enumerate(names):
+        df, key = sides[name]
+        k = F.col(key) if isinstance(key, str) else key
+        samples.append(
+            df.select(F.lit(i).alias("_t"), k.cast("string").alias("_k"))
+            .where(F.col("_k").isNotNull())
+            .sample(False, sample_fraction, seed + i)
+        )
+    tagged = samples[0]
+    for more in samples[1:]:
+        tagged = tagged.unionByName(more)
+    counts = tagged.rollup("_t", "_k").agg(F.count(F.lit(1)).alias("_n"), F.grouping_id().alias("_g"))
+    per_key = counts.where(F.col("_g") == 0)
+    totals = counts.where(F.col("_g") == 1).select("_t", F.col("_n").alias("_total"))
+    # One total row per table: broadcasting it is bounded by the table count.
+    shares = per_key.join(F.broadcast(totals), "_t").select(
+        "_t", "_k", (F.col("_n") / F.col("_total")).alias("_share"), "_n"
     )
-    return [(r["_k"], float(r["_share"])) for r in rows]
+    hot = shares.where((F.col("_share") >= F.lit(min_share)) & (F.col("_n") >= F.lit(min_sampled_rows)))
+    max_keys = max(1, math.ceil(1.0 / min_share))
+    rows = hot.orderBy(F.desc("_share"), F.asc("_k")).limit(max_keys * len(names)).collect()
+    found: dict[str, list[tuple[object, float]]] = {name: [] for name in names}
+    for r in rows:
+        found[names[r["_t"]]].append((r["_k"], float(r["_share"])))
+    return found
+
+
+def hot_keys(df: DataFrame, key: str | Column, **options) -> list[tuple[object, float]]:
+    """Keys that hold at least ``min_share`` of the rows of ``df`` (see :func:`hot_keys_of`)."""
+    return hot_keys_of({"t": (df, key)}, **options)["t"]
 
 
 def salt_count(shares: list[float], partitions: int, *, max_salts: int = 512) -> int:
@@ -143,16 +165,17 @@ def skew_safe_left_join(
         return preserved.join(other, preserved[left_on] == other[right_on], "left")
     spark = preserved.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shares: list[float] = []
+    sides = {"preserved": (preserved, left_on)}
+    if hot_other is None:
+        sides["other"] = (other, right_on)
+    found = hot_keys_of(sides, sample_fraction=sample_fraction, min_share=min_share)
+    shares: list[float] = [s for _, s in found["preserved"]]
     if hot_other is None:
-        found = hot_keys(other, right_on, sample_fraction=sample_fraction, min_share=min_share)
-        hot_other = [k for k, _ in found]
-        shares += [s for _, s in found]
+        hot_other = [k for k, _ in found["other"]]
+        shares += [s for _, s in found["other"]]
     else:
         shares += [min_share * 10] * bool(hot_other)
-    found_p = hot_keys(preserved, left_on, sample_fraction=sample_fraction, min_share=min_share)
-    hot_preserved = [k for k, _ in found_p]
-    shares += [s for _, s in found_p]
+    hot_preserved = [k for k, _ in found["preserved"]]
     return salted_left_join(
         preserved,
         other,

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tabletext.functions.numbers import decimal_text_to_double, numerically_below
 from tabletext.operators.aggregates import avg_by, percent_of_total, sum_by
-from tabletext.operators.joins import hot_keys, salt_count, salted_left_join
+from tabletext.operators.joins import hot_keys_of, salt_count, salted_left_join
 from tabletext.session import fresh_folder
 from tabletext.sources.csv import read_csv_text, write_csv_text
 from tabletext.sources.tables import read_table
@@ -38,9 +38,13 @@ class HotIds:
     def __init__(self, roster: DataFrame, health: DataFrame, policies: DataFrame | None = None):
         spark = roster.sparkSession
         self.partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        self.health = hot_keys(health, "id")
-        self.roster = hot_keys(roster, "id")
-        self.policies = hot_keys(policies, "id") if policies is not None else []
+        sides = {"health": (health, "id"), "roster": (roster, "id")}
+        if policies is not None:
+            sides["policies"] = (policies, "id")
+        found = hot_keys_of(sides)
+        self.health = found["health"]
+        self.roster = found["roster"]
+        self.policies = found.get("policies", [])
         self._roster_df = roster
         self._linked_health: list | None = None
 
