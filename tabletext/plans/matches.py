@@ -137,6 +137,11 @@ def head_to_head_all_teams(per_team: DataFrame) -> DataFrame:
     return grouped_rows(per_team, ["team", "other_team", "match_result"], "matches_played")
 
 
+def results_by_year(per_team: DataFrame) -> DataFrame:
+    """Every team's match counts per year of play and result, from its own viewpoint."""
+    return grouped_rows(per_team.withColumn("match_year", match_year("match_date")), ["team", "match_year", "match_result"], "matches_played")
+
+
 # Queries over a folder of tables.
 
 
@@ -184,6 +189,10 @@ def head_to_head_all_teams_query(spark: SparkSession, folder: str) -> DataFrame:
     return head_to_head_all_teams(every_team_matches(*_tables(spark, folder)))
 
 
+def team_results_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    return results_by_year(every_team_matches(*_tables(spark, folder)))
+
+
 def normalized_lookup_join(spark: SparkSession, folder: str) -> DataFrame:
     return with_host(*_tables(spark, folder))
 
@@ -368,3 +377,8 @@ FROM per_team GROUP BY team, match_result
 HEAD_TO_HEAD_ALL_TEAMS_SQL = _ALL_TEAMS_SQL + """
 SELECT team, other_team, match_result, count(*) AS matches_played FROM per_team GROUP BY team, other_team, match_result
 """
+
+TEAM_RESULTS_BY_YEAR_SQL = _ALL_TEAMS_SQL + """
+SELECT team, right(match_date, 4) AS match_year, match_result, count(*) AS matches_played
+FROM per_team GROUP BY 1, 2, 3
+"""

@@ -142,6 +142,58 @@ def vital_shares(health: DataFrame) -> DataFrame:
     return percent_of_total(health, ["vital"], "percent")
 
 
+# Validation date formats accepted as real dates: ISO and day/month/year.
+ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DMY_DATE_TEXT = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
+
+
+def validation_date(text: str = "datevalidation"):
+    """The policy's validation date, or NULL unless the text is a real calendar date."""
+    c = F.col(text)
+    return F.when(c.rlike(ISO_DATE_TEXT), F.try_to_date(c, "yyyy-MM-dd")).when(
+        c.rlike(DMY_DATE_TEXT), F.try_to_date(c, "dd/MM/yyyy")
+    )
+
+
+def valid_payer_totals(policies: DataFrame) -> DataFrame:
+    """Per payer, the number of policies with a real validation date and the sum of their numeric amounts."""
+    valid = policies.where(validation_date().isNotNull())
+    return valid.groupBy("payer").agg(
+        F.count(F.lit(1)).alias("n_policies"),
+        F.sum(decimal_text_to_double("amount")).alias("total_amount"),
+    )
+
+
+def unlinked_health(roster: DataFrame, health: DataFrame) -> DataFrame:
+    """Health records whose id names nobody in the roster, by likely cause.
+
+    Records are first counted per id, so a placeholder id holding a large
+    share of the records becomes one row before any join.  Each unlinked id
+    is then tried against the roster ids with outer spaces removed
+    (``padded``) and with leading zeros removed (``leading zeros``); the rest
+    have ``no roster entry``.  Columns: cause, n_records, n_ids.
+    """
+    per_id = health.groupBy("id").agg(F.count(F.lit(1)).alias("n"))
+    roster_ids = roster.select("id").distinct()
+    unlinked = per_id.join(roster_ids, "id", "left_anti")
+    trimmed = F.trim(F.col("id"))
+    stripped = F.regexp_replace(trimmed, "^0+([0-9])", "$1")
+    ids_a = roster_ids.select(F.col("id").alias("padded_match"))
+    ids_b = roster_ids.select(F.col("id").alias("zero_match"))
+    tried = (
+        unlinked.join(ids_a, trimmed == F.col("padded_match"), "left")
+        .join(ids_b, stripped == F.col("zero_match"), "left")
+    )
+    cause = (
+        F.when(F.col("padded_match").isNotNull(), "padded")
+        .when(F.col("zero_match").isNotNull(), "leading zeros")
+        .otherwise("no roster entry")
+    )
+    return tried.groupBy(cause.alias("cause")).agg(
+        F.sum("n").cast("bigint").alias("n_records"), F.count(F.lit(1)).alias("n_ids")
+    )
+
+
 def export_csv(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as one headed CSV folder (replacing it) and return the rows read back."""
     write_csv_text(df, path, mode="overwrite", null_token="null")
@@ -209,6 +261,15 @@ def payer_totals_export(spark: SparkSession, folder: str, out: str | None = None
     return back.select("payer", F.col("total_amount").cast("double").alias("total_amount"))
 
 
+def valid_payer_totals_query(spark: SparkSession, folder: str) -> DataFrame:
+    return valid_payer_totals(read_table(spark, folder, "person_insurance"))
+
+
+def unlinked_health_ids(spark: SparkSession, folder: str) -> DataFrame:
+    roster, health = _people(spark, folder)
+    return unlinked_health(roster, health)
+
+
 def csv_sink(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the roster as headed CSV (NULL as ``null``, values untrimmed) and read it back."""
     roster = read_table(spark, folder, "person_demo").select("id", "name", "age")
@@ -288,3 +349,29 @@ PERCENT_OF_TOTAL_SQL = """
 SELECT vital, CAST(count(*) AS DOUBLE) / (SELECT count(*) FROM person_health) * 100 AS percent
 FROM person_health GROUP BY vital
 """
+
+VALID_PAYER_TOTALS_SQL = f"""
+SELECT payer, count(*) AS n_policies, sum({_num_sql('amount')}) AS total_amount
+FROM person_insurance
+WHERE (regexp_matches(datevalidation, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$')
+       AND try_strptime(datevalidation, '%Y-%m-%d') IS NOT NULL)
+   OR (regexp_matches(datevalidation, '^[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}$')
+       AND try_strptime(datevalidation, '%d/%m/%Y') IS NOT NULL)
+GROUP BY payer
+"""
+
+UNLINKED_HEALTH_IDS_SQL = r"""
+WITH per_id AS (SELECT id, count(*) AS n FROM person_health GROUP BY id),
+roster_ids AS (SELECT DISTINCT id FROM person_demo),
+unlinked AS (SELECT * FROM per_id WHERE id NOT IN (SELECT id FROM roster_ids)),
+tried AS (
+  SELECT u.id, u.n, a.id AS padded_match, b.id AS zero_match
+  FROM unlinked u
+  LEFT JOIN roster_ids a ON trim(u.id, ' ') = a.id
+  LEFT JOIN roster_ids b ON regexp_replace(trim(u.id, ' '), '^0+([0-9])', '\1') = b.id)
+SELECT CASE WHEN padded_match IS NOT NULL THEN 'padded'
+            WHEN zero_match IS NOT NULL THEN 'leading zeros'
+            ELSE 'no roster entry' END AS cause,
+  CAST(sum(n) AS BIGINT) AS n_records, count(*) AS n_ids
+FROM tried GROUP BY 1
+"""
