@@ -103,6 +103,8 @@ def salted_left_join(
     hot_other: list | None = None,
     hot_preserved: list | None = None,
     salts: int = 2,
+    other_spread: list[str] | None = None,
+    preserved_spread: list[str] | None = None,
 ) -> DataFrame:
     """``preserved LEFT OUTER JOIN other ON preserved[left_on] = other[right_on]``.
 
@@ -111,6 +113,14 @@ def salted_left_join(
     to be matched in another one, and its NULL-padded row is dropped.  The
     result holds every preserved column followed by every ``other`` column,
     with exactly the rows of the plain outer join.
+
+    Rows of a hot key are spread over the salts by their position in the
+    input, which is stable when that side is read straight from files (a
+    retried task reads the same rows in the same order).  For a side that is
+    itself the output of a shuffle, pass ``other_spread`` /
+    ``preserved_spread``: columns whose values tell rows apart and were fixed
+    before the shuffle (for example positions taken at the scan); the salt
+    is then a hash of them, the same on every retry.
     """
     hot_other = list(hot_other or [])
     hot_preserved = [k for k in (hot_preserved or []) if k not in set(hot_other)]
@@ -118,7 +128,11 @@ def salted_left_join(
     if not hot_other and not hot_preserved:
         return preserved.join(other, cond_plain, "left")
 
-    spread = F.pmod(F.monotonically_increasing_id(), F.lit(salts))
+    def spread(columns: list[str] | None) -> Column:
+        if columns:
+            return F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(salts))
+        return F.pmod(F.monotonically_increasing_id(), F.lit(salts))
+
     every_salt = F.sequence(F.lit(0), F.lit(salts - 1))
     lkey, rkey = F.col(left_on), F.col(right_on)
 
@@ -126,14 +140,14 @@ def salted_left_join(
         SALT,
         F.explode(
             F.when(_member(lkey, hot_other), every_salt)
-            .when(_member(lkey, hot_preserved), F.array(spread))
+            .when(_member(lkey, hot_preserved), F.array(spread(preserved_spread)))
             .otherwise(F.array(F.lit(0)))
         ),
     )
     o = other.withColumn(
         SALT,
         F.explode(
-            F.when(_member(rkey, hot_other), F.array(spread))
+            F.when(_member(rkey, hot_other), F.array(spread(other_spread)))
             .when(_member(rkey, hot_preserved), every_salt)
             .otherwise(F.array(F.lit(0)))
         ),

@@ -66,16 +66,26 @@ class HotIds:
         return salt_count([s for g in groups for _, s in g], self.partitions)
 
 
-def health_links(roster: DataFrame, health: DataFrame, hot: HotIds | None = None) -> DataFrame:
+ROW_POSITIONS = ["_roster_pos", "_health_pos"]
+
+
+def health_links(roster: DataFrame, health: DataFrame, hot: HotIds | None = None, *, positions: bool = False) -> DataFrame:
     """Every roster row with each health row of the same id; unmatched people padded with NULL.
 
     Columns: ``id, name, age`` from the roster, then ``health_id`` and the
-    health fields.  Health rows naming nobody are dropped.
+    health fields.  Health rows naming nobody are dropped.  With
+    ``positions``, two more columns carry each side's row position taken at
+    the scan, which tell every output row apart (even copies) in a way that
+    is the same on every recomputation.
     """
     hot = hot or HotIds(roster, health)
+    people = roster.select("id", "name", "age")
     other = health.select(F.col("id").alias("health_id"), *HEALTH_COLUMNS)
+    if positions:
+        people = people.withColumn(ROW_POSITIONS[0], F.monotonically_increasing_id())
+        other = other.withColumn(ROW_POSITIONS[1], F.monotonically_increasing_id())
     return salted_left_join(
-        roster.select("id", "name", "age"),
+        people,
         other,
         "id",
         "health_id",
@@ -108,7 +118,9 @@ def policy_links(roster: DataFrame, health: DataFrame, policies: DataFrame, hot:
     appear, even when a policy names them.
     """
     hot = hot or HotIds(roster, health, policies)
-    linked = roster_health(roster, health, hot).withColumnRenamed("id", "linked_id")
+    linked = health_links(roster, health, hot, positions=True).select(
+        *LINKED_COLUMNS, *ROW_POSITIONS
+    ).withColumnRenamed("id", "linked_id")
     hot_linked = sorted(set(hot.linked_health) | {k for k, _ in hot.roster})
     joined = salted_left_join(
         policies.select("id", "payer", "datevalidation", "amount"),
@@ -118,6 +130,7 @@ def policy_links(roster: DataFrame, health: DataFrame, policies: DataFrame, hot:
         hot_other=hot_linked,
         hot_preserved=[k for k, _ in hot.policies],
         salts=hot.salts(hot.health, hot.roster, hot.policies),
+        other_spread=ROW_POSITIONS,
     )
     return joined.select(*POLICY_LINK_COLUMNS)
 

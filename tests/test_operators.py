@@ -145,3 +145,32 @@ def test_frequent_items_error_bound(spark):
             assert w in est
     n = approx_distinct(df, "token", 0.015).first().estimate
     assert abs(n - len(exact)) <= 0.05 * len(exact)
+
+
+def test_salted_join_spread_by_columns(spark, skewed):
+    left, right = skewed
+    ldf = spark.createDataFrame(left, "k string, lv string")
+    rdf = spark.createDataFrame(right, "rk string, rv string")
+    got = salted_left_join(ldf, rdf, "k", "rk", hot_other=["hotR", "both"], hot_preserved=["hotL"], salts=5,
+                           other_spread=["rv"], preserved_spread=["lv"])
+    assert sorted((tuple(r) for r in got.collect()), key=_key) == brute_left_join(left, right)
+
+
+def test_policy_links_with_hot_linked_ids(spark):
+    from tabletext.plans import records
+
+    # Made-up people: id "7" has many roster copies and many health rows, so it is
+    # hot on the linked side of the policy join.
+    demo = spark.createDataFrame([("7", "p7", "30")] * 30 + [("8", "p8", "40")], "id string, name string, age string")
+    health = spark.createDataFrame([("7", f"v{i}", "", "") for i in range(40)] + [("8", "Ok", "", "")],
+                                   "id string, vital string, diagnosis string, procedure string")
+    policies = spark.createDataFrame([("7", "x", "2020-01-01", "1"), ("7", "y", "2020-01-01", "2"), ("9", "z", "", "")],
+                                     "id string, payer string, datevalidation string, amount string")
+    hot = records.HotIds(demo, health, policies)
+    hot.health, hot.roster = [("7", 0.9)], [("7", 0.9)]
+    got = records.policy_links(demo, health, policies, hot)
+    plain = policies.join(
+        records.roster_health(demo, health, hot).withColumnRenamed("id", "lid"), policies.id == F.col("lid"), "left"
+    ).select(*records.POLICY_LINK_COLUMNS)
+    assert sorted((tuple(r) for r in got.collect()), key=_key) == sorted((tuple(r) for r in plain.collect()), key=_key)
+    assert got.count() == 2 * 30 * 40 + 1
