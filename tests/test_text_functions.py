@@ -88,3 +88,34 @@ def test_vocabulary_lines_round_trip(spark, scratch):
     word, count = corpus.parse_vocabulary_line()
     parsed = sorted(tuple(r) for r in back.select(word, count).collect())
     assert parsed == sorted([("", 5), ("a,b", 3), ("x\r", 3), ("(p)", 1)])
+
+
+def _jvm_split(text: str, pattern: str) -> list[str]:
+    """The JVM's String.split(regex) with limit 0, written out in Python."""
+    import re
+
+    if text == "":
+        return [""]
+    parts = re.split(pattern, text)
+    while parts and parts[-1] == "":
+        parts.pop()
+    return parts
+
+
+def test_tokenizers_match_a_model_of_jvm_split(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    alphabet = st.sampled_from(list("ab ,-A") + ["İ", "Σ", "\r", "ß", "\t"])
+    lines_strategy = st.lists(st.text(alphabet=alphabet, max_size=12), min_size=1, max_size=200)
+
+    @settings(max_examples=5, deadline=None)
+    @given(lines_strategy)
+    def check(lines):
+        df = spark.createDataFrame([(line,) for line in lines], "line string")
+        rows = df.select("line", space_tokens("line").alias("s"), dehyphenated_tokens("line").alias("d")).collect()
+        for r in rows:
+            assert r.s == _jvm_split(r.line.lower(), " ")
+            assert r.d == _jvm_split(r.line.lower().replace("-", ""), "[, ]")
+
+    check()
