@@ -10,6 +10,7 @@ from tabletext.sources.csv import read_csv_text, write_csv_text
 from tabletext.sources.files import load_table, save_table
 from tabletext.sources.text import read_lines, read_written_lines, write_lines
 
+# Made-up rows: the names and notes are invented for the test.
 ROWS = [
     ("1", "", None),
     ("2", None, " padded "),
@@ -41,6 +42,14 @@ def test_csv_overwrite_replaces_content(spark, scratch):
     assert _sorted(read_csv_text(spark, path, null_token="null").collect()) == _sorted(ROWS[:1])
 
 
+def test_multi_line_fields(spark, scratch):
+    df = spark.createDataFrame([("1", "two\nlines", "x"), ("2", "", None)], SCHEMA)
+    path = f"{scratch}/multi"
+    write_csv_text(df, path)
+    back = read_csv_text(spark, path, null_token="null", multi_line=True)
+    assert _sorted(back.collect()) == _sorted(df.collect())
+
+
 def test_plain_csv_without_null_token(spark, scratch):
     # "" is a quoted empty field, NULL an unquoted empty field.
     path = f"{scratch}/plain.csv"
