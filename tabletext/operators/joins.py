@@ -25,6 +25,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabletext.session import checkpoint_root
+
 SALT = "_tt_salt"
 
 
@@ -225,6 +227,11 @@ def lookup_left_join(
     left_k = left.withColumn(lk, left_key)
     lookup_k = lookup.withColumn(rk, lookup_key)
     if has_at_most(lookup_k, max_broadcast_rows):
+        if left.isStreaming:
+            # A stream re-plans the static side in every micro-batch; freeze the
+            # (size-checked) lookup once instead of recomputing it each time.
+            checkpoint_root(lookup_k.sparkSession)
+            lookup_k = lookup_k.checkpoint(eager=True)
         joined = left_k.join(F.broadcast(lookup_k), left_k[lk] == lookup_k[rk], "left")
     else:
         joined = skew_safe_left_join(left_k, lookup_k, lk, rk, hot_other=[])
