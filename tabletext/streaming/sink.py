@@ -1,41 +1,81 @@
 """A keyed table that streaming queries upsert into, one micro-batch at a time.
 
-Each micro-batch writes the rows whose totals changed into its own folder,
-``batch_id=<n>``.  A batch replayed after a failure carries the same id and
-rewrites the same folder, so every batch lands exactly once; together with
-the query's checkpoint (offsets and aggregation state) a stop and restart
-neither loses nor double-counts input.  Reading keeps, for every key, the row
-of the latest batch that changed it (NULL keys included), one grouped
-aggregate with a map-side combine.
+Layout under the table folder:
+
+* ``changes/batch_id=<n>/``: the rows whose totals changed in micro-batch ``n``.
+  A batch replayed after a failure carries the same id and rewrites the same
+  folder, so every batch lands exactly once; together with the query's
+  checkpoint (offsets and aggregation state) a stop and restart neither
+  loses nor double-counts input.
+* ``snapshots/upto=<n>/``: every ``compact_every`` batches, the whole current
+  table as of batch ``n``.
+
+Reading takes the latest snapshot and only the change folders after it
+(partition pruning skips the rest) and keeps, for every key, the row of the
+latest batch that changed it, NULL keys included.  The cost of a read is
+therefore bounded by the table size plus the recent changes, however long
+the stream has run.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_COLUMN = "batch_id"
+SNAPSHOT_COLUMN = "upto"
 
 
 class UpsertTable:
-    def __init__(self, path: str, keys: list[str], schema: str):
+    def __init__(self, path: str, keys: list[str], schema: str, *, compact_every: int = 20):
         self.path = path.rstrip("/")
         self.keys = keys
         self.schema = schema
+        self.compact_every = compact_every
+
+    @property
+    def changes(self) -> str:
+        return f"{self.path}/changes"
+
+    @property
+    def snapshots(self) -> str:
+        return f"{self.path}/snapshots"
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
         """Write the changed rows of micro-batch ``batch_id`` (idempotent per batch id)."""
-        changed.write.mode("overwrite").parquet(f"{self.path}/{BATCH_COLUMN}={batch_id}")
+        changed.write.mode("overwrite").parquet(f"{self.changes}/{BATCH_COLUMN}={batch_id}")
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            current = self.read(changed.sparkSession, upto=batch_id)
+            current.write.mode("overwrite").parquet(f"{self.snapshots}/{SNAPSHOT_COLUMN}={batch_id}")
+
+    def _latest_snapshot(self, spark: SparkSession, upto: int | None) -> int | None:
+        try:
+            files = spark.read.parquet(self.snapshots).inputFiles()
+        except AnalysisException:
+            return None
+        ids = {int(m.group(1)) for f in files if (m := re.search(rf"{SNAPSHOT_COLUMN}=(\d+)", f))}
+        ids = {i for i in ids if upto is None or i <= upto}
+        return max(ids) if ids else None
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The current table: per key, the values of its latest batch."""
+    def read(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        """The current table (or as of batch ``upto``): per key, the values of its latest change."""
         try:
-            raw = spark.read.parquet(self.path)
+            changes = spark.read.parquet(self.changes)
         except AnalysisException:
             return spark.createDataFrame([], self.schema)
-        values = [c for c in raw.columns if c not in self.keys and c != BATCH_COLUMN]
-        latest = raw.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v"))
+        values = [c for c in changes.columns if c not in self.keys and c != BATCH_COLUMN]
+        if upto is not None:
+            changes = changes.where(F.col(BATCH_COLUMN) <= upto)
+        base = self._latest_snapshot(spark, upto)
+        if base is not None:
+            snapshot = spark.read.parquet(f"{self.snapshots}/{SNAPSHOT_COLUMN}={base}")
+            changes = changes.where(F.col(BATCH_COLUMN) > base).unionByName(
+                snapshot.select(*self.keys, *values, F.lit(base).alias(BATCH_COLUMN))
+            )
+        latest = changes.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v"))
         return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 

@@ -85,3 +85,25 @@ def test_team_results_stream_counts_late_results(spark, scratch):
     expected = {r.match_result: r.match_result_percent for r in matches.result_share(matches.team_matches(all_rows, grounds, "A")).collect()}
     assert got == expected
     assert sum(got.values()) == 100.0
+
+
+def test_upsert_table_compaction(spark, scratch):
+    from tabletext.streaming.sink import UpsertTable
+
+    table = UpsertTable(f"{scratch}/t", ["k"], "k string, v long", compact_every=2)
+    batches = [
+        [("a", 1), ("b", 1)],
+        [("a", 2), (None, 5)],
+        [("c", 1)],
+        [("b", 7), (None, 6)],
+        [("a", 3)],
+    ]
+    expected = {}
+    for i, rows in enumerate(batches):
+        table.upsert(spark.createDataFrame(rows, "k string, v long"), i)
+        # A replayed batch rewrites its own folder and changes nothing.
+        table.upsert(spark.createDataFrame(rows, "k string, v long"), i)
+        expected.update(dict(rows))
+        assert {r.k: r.v for r in table.read(spark).collect()} == expected
+    assert os.path.isdir(f"{scratch}/t/snapshots/upto=3")
+    assert {r.k: r.v for r in table.read(spark, upto=2).collect()} == {"a": 2, "b": 1, None: 5, "c": 1}
