@@ -79,15 +79,27 @@ def top_vocabulary(counts: DataFrame, fraction: float = TOP_FRACTION) -> DataFra
     return top_share(counts, frequency_order(), fraction, "rank").select("word", "count", "rank")
 
 
-def summary(lines: DataFrame) -> DataFrame:
+def token_counts(lines: DataFrame) -> DataFrame:
+    """Occurrences of every distinct space-split token, stop words included: ``token``, ``n``."""
+    return line_tokens(lines).groupBy("token").agg(F.count(F.lit(1)).alias("n"))
+
+
+def kept_word_counts(per_token: DataFrame) -> DataFrame:
+    """Word counts derived from :func:`token_counts` by dropping the stop words."""
+    return per_token.where(~is_stop_word("token")).select(F.col("token").alias("word"), F.col("n").alias("count"))
+
+
+def summary(lines: DataFrame, per_token: DataFrame | None = None) -> DataFrame:
     """One row: lines, hash-sampled lines, tokens, tokens without stop words, distinct kept tokens.
 
     Lines are tokenized once: counting every distinct token (stop words
     included) gives the token total, the kept-token total and the number of
     distinct kept tokens in one grouped aggregate.  Line counts come from a
-    plain scan and the token figures join them as one scalar subquery.
+    plain scan and the token figures join them as one scalar subquery.  Pass
+    ``per_token`` (from :func:`token_counts`) to reuse counts already made.
     """
-    per_token = line_tokens(lines).groupBy("token").agg(F.count(F.lit(1)).alias("n"))
+    if per_token is None:
+        per_token = token_counts(lines)
     stop = is_stop_word("token")
     token_stats = per_token.select(
         F.struct(
@@ -246,16 +258,18 @@ def corpus_statistics_job(spark: SparkSession, folder: str, out: str | None = No
 
     Reads the lines, counts lines, sampled lines, tokens and distinct words,
     writes the frequency histogram and the top half of the vocabulary, and
-    returns the summary row with both output folders.  Word counts are
-    checkpointed once and shared by the histogram, the ranking and the summary.
+    returns the summary row with both output folders.  Lines are tokenized
+    once: the counts of every token (stop words included) are checkpointed
+    and shared by the histogram, the ranking and the summary.
     """
     out = out or fresh_folder(spark, "corpus_statistics_job")
     lines = spread_lines(_lines(spark, folder))
-    counts = word_counts(kept_tokens(lines)).checkpoint(eager=True)
+    per_token = token_counts(lines).checkpoint(eager=True)
+    counts = kept_word_counts(per_token)
     write_lines(histogram_lines(counts), "line", f"{out}/frequency_histogram", mode="errorifexists")
     top = vocabulary_lines(top_vocabulary(counts)).orderBy("rank")
     write_lines(top, "line", f"{out}/top_vocabulary", mode="errorifexists")
-    return summary(lines).select(
+    return summary(lines, per_token).select(
         "*",
         F.lit(f"{out}/frequency_histogram").alias("histogram_path"),
         F.lit(f"{out}/top_vocabulary").alias("top_vocabulary_path"),
