@@ -47,6 +47,3 @@ def avg_by(df: DataFrame, keys: list[str], value: Column, name: str) -> DataFram
     """Mean of ``value`` per group; NULL values count in neither sum nor count."""
     return df.groupBy(*keys).agg(F.avg(value).alias(name))
 
-
-def count_rows(df: DataFrame) -> Column:
-    return F.count(F.lit(1))

@@ -24,6 +24,7 @@ import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tabletext.session import checkpoint_root
 
@@ -51,9 +52,11 @@ def hot_keys_of(
     """
     names = list(sides)
     samples = []
+    key_types = []
     for i, name in enumerate(names):
         df, key = sides[name]
         k = F.col(key) if isinstance(key, str) else key
+        key_types.append(df.select(k).schema.fields[0].dataType)
         samples.append(
             df.select(F.lit(i).alias("_t"), k.cast("string").alias("_k"))
             .where(F.col("_k").isNotNull())
@@ -74,10 +77,20 @@ def hot_keys_of(
     rows = hot.orderBy(F.desc("_share"), F.asc("_k")).limit(max_keys * len(names)).collect()
     found: dict[str, list[tuple[object, float]]] = {name: [] for name in names}
     for r in rows:
-        found[names[r["_t"]]].append((r["_k"], float(r["_share"])))
+        t = r["_t"]
+        found[names[t]].append((_from_text(r["_k"], key_types[t]), float(r["_share"])))
     return found
 
 
+def _from_text(value: str, data_type: T.DataType):
+    """Give a key sampled as text back its column's type (keys are unioned as text)."""
+    if isinstance(data_type, T.IntegralType):
+        return int(value)
+    if isinstance(data_type, T.FractionalType) and not isinstance(data_type, T.DecimalType):
+        return float(value)
+    return value
+
+
 def hot_keys(df: DataFrame, key: str | Column, **options) -> list[tuple[object, float]]:
     """Keys that hold at least ``min_share`` of the rows of ``df`` (see :func:`hot_keys_of`)."""
     return hot_keys_of({"t": (df, key)}, **options)["t"]

@@ -1,7 +1,7 @@
 """Reproducible samples keyed by a row id.
 
-``DataFrame.sample`` draws per partition, so its result changes with the
-partitioning.  These samples decide per key with a hash, so the same keys
+Spark's own ``DataFrame.sample(False, fraction, seed)`` draws per partition,
+so its result changes with the partitioning.  These samples decide per key with a hash, so the same keys
 are kept on any cluster, and a fixed-size sample takes the keys with the
 smallest hashes (each task keeps its own best ``n`` before a final merge).
 """
@@ -23,7 +23,3 @@ def sample_fixed(df: DataFrame, key: str, n: int, seed: int) -> DataFrame:
     """The ``n`` rows with the smallest key hash, ties broken by the smaller key."""
     return df.orderBy(key_hash32(seed, key), F.col(key)).limit(n)
 
-
-def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Spark's own seeded sample: cheap, but tied to the partitioning."""
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)

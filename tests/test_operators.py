@@ -174,3 +174,13 @@ def test_policy_links_with_hot_linked_ids(spark):
     ).select(*records.POLICY_LINK_COLUMNS)
     assert sorted((tuple(r) for r in got.collect()), key=_key) == sorted((tuple(r) for r in plain.collect()), key=_key)
     assert got.count() == 2 * 30 * 40 + 1
+
+
+def test_hot_keys_keep_key_types(spark):
+    from tabletext.operators.joins import hot_keys_of
+
+    longs = spark.createDataFrame([(7,)] * 50 + [(i,) for i in range(50)], "k long")
+    texts = spark.createDataFrame([("7",)] * 50 + [(str(i),) for i in range(50)], "k string")
+    found = hot_keys_of({"longs": (longs, "k"), "texts": (texts, "k")}, sample_fraction=1.0, min_share=0.2, min_sampled_rows=1)
+    assert [k for k, _ in found["longs"]] == [7]
+    assert [k for k, _ in found["texts"]] == ["7"]
