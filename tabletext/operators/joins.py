@@ -72,13 +72,15 @@ def hot_keys_of(
     shares = per_key.join(F.broadcast(totals), "_t").select(
         "_t", "_k", (F.col("_n") / F.col("_total")).alias("_share"), "_n"
     )
+    # Shares within a table sum to 1, so at most 1 / min_share keys per table
+    # pass this filter: the collected rows are bounded whatever the data size.
     hot = shares.where((F.col("_share") >= F.lit(min_share)) & (F.col("_n") >= F.lit(min_sampled_rows)))
-    max_keys = max(1, math.ceil(1.0 / min_share))
-    rows = hot.orderBy(F.desc("_share"), F.asc("_k")).limit(max_keys * len(names)).collect()
     found: dict[str, list[tuple[object, float]]] = {name: [] for name in names}
-    for r in rows:
+    for r in hot.collect():
         t = r["_t"]
         found[names[t]].append((_from_text(r["_k"], key_types[t]), float(r["_share"])))
+    for keys in found.values():
+        keys.sort(key=lambda ks: (-ks[1], str(ks[0])))
     return found
 
 
