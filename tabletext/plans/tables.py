@@ -17,7 +17,7 @@ from tabletext.operators.ranking import with_position
 from tabletext.operators.setops import except_rows as except_rows_op
 from tabletext.operators.setops import table_diff as table_diff_op
 from tabletext.operators.setops import union_all as union_all_op
-from tabletext.sources.tables import ALL_TABLES, read_table
+from tabletext.sources.tables import ALL_TABLES, inclusive_range, read_table
 
 
 def _matches(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,6 +78,12 @@ def row_count(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def range_source(spark: SparkSession, folder: str) -> DataFrame:
+    """The integers 1 to n, both included, n being the roster's row count, as a distributed table."""
+    n = read_table(spark, folder, "person_demo").count()
+    return inclusive_range(spark, 1, n)
+
+
 def partition_listing(spark: SparkSession, folder: str, partitions: int | None = None) -> DataFrame:
     """Run a per-partition function over the corpus line ids split into contiguous ranges.
 
@@ -110,4 +116,5 @@ net AS (SELECT scorecard, team_1, team_2, sum(d) AS n FROM tagged GROUP BY ALL)
 SELECT scorecard, team_1, team_2, CASE WHEN n > 0 THEN 'left' ELSE 'right' END AS side, CAST(abs(n) AS BIGINT) AS n_extra
 FROM net WHERE n <> 0
 """
+RANGE_SOURCE_SQL = "SELECT range AS value FROM range(1, (SELECT count(*) FROM person_demo) + 1)"
 ROW_COUNT_SQL = " UNION ALL ".join(f"SELECT '{t}' AS table_name, count(*) AS n_rows FROM {t}" for t in ALL_TABLES)

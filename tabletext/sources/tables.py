@@ -51,3 +51,13 @@ def read_parquet_stream(spark: SparkSession, path: str, *, max_files_per_trigger
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(stream_glob(path))
+
+
+def inclusive_range(spark: SparkSession, first: int, last: int, partitions: int | None = None) -> DataFrame:
+    """A distributed table ``value`` of the integers ``first`` to ``last``, both included.
+
+    Generated on the executors in ``partitions`` slices (default: one per
+    core); nothing is built on the driver.
+    """
+    parts = partitions or spark.sparkContext.defaultParallelism
+    return spark.range(first, last + 1, 1, parts).withColumnRenamed("id", "value")
