@@ -230,18 +230,23 @@ def lookup_left_join(
     lookup_key: Column,
     *,
     max_broadcast_rows: int = 200_000,
+    derived_from: DataFrame | None = None,
 ) -> DataFrame:
     """Left outer join of ``left`` to a lookup table on computed keys.
 
     The lookup side is broadcast only when its row count is checked to be at
     most ``max_broadcast_rows``; otherwise both sides shuffle on the key, with
-    hot keys of ``left`` salted.  Output: ``left``'s columns, then
-    ``lookup``'s columns (the helper key columns are dropped).
+    hot keys of ``left`` salted.  When the lookup is derived from a table
+    that it cannot outgrow (``derived_from``, e.g. the table it deduplicates),
+    that table's plain row count, which Parquet answers from file footers,
+    is checked first.  Output: ``left``'s columns, then ``lookup``'s columns
+    (the helper key columns are dropped).
     """
     lk, rk = "_tt_lkey", "_tt_rkey"
     left_k = left.withColumn(lk, left_key)
     lookup_k = lookup.withColumn(rk, lookup_key)
-    if has_at_most(lookup_k, max_broadcast_rows):
+    small = derived_from is not None and derived_from.count() <= max_broadcast_rows
+    if small or has_at_most(lookup_k, max_broadcast_rows):
         if left.isStreaming:
             # A stream re-plans the static side in every micro-batch; freeze the
             # (size-checked) lookup once instead of recomputing it each time.

@@ -42,6 +42,7 @@ def with_host(matches: DataFrame, grounds: DataFrame) -> DataFrame:
         lookup,
         normalize_key("ground"),
         normalize_key("_lookup_ground"),
+        derived_from=grounds,
     )
     return joined.select(*MATCH_COLUMNS, "host_country")
 
