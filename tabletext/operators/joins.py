@@ -99,7 +99,12 @@ def hot_keys(df: DataFrame, key: str | Column, **options) -> list[tuple[object,
 
 
 def salt_count(shares: list[float], partitions: int, *, max_salts: int = 512) -> int:
-    """Salts needed so the hottest key's rows fill about one shuffle partition each."""
+    """Salts for the hottest key: its rows split into pieces of about half a shuffle partition.
+
+    A key holding ``share`` of the rows fills ``share * partitions`` shuffle
+    partitions' worth; twice that many salts (at least 2, at most
+    ``max_salts``) keeps every piece well below one partition.
+    """
     if not shares:
         return 1
     return max(2, min(max_salts, math.ceil(max(shares) * partitions * 2)))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-from collections import Counter
 
 from tabletext.plans import corpus, matches, records
 from tabletext.sources.tables import read_parquet_stream
