@@ -68,10 +68,19 @@ def result_share(base: DataFrame) -> DataFrame:
     return with_percent_of_total(counts, "_n", "match_result_percent").drop("_n")
 
 
-def result_share_by_venue(base: DataFrame) -> DataFrame:
-    """Result percentages per venue, each a share of all the team's matches."""
+def result_share_by_venue(base: DataFrame, *, within_venue: bool = False) -> DataFrame:
+    """Result percentages per venue, each a share of all the team's matches.
+
+    With ``within_venue`` each share is of that venue's matches instead, so
+    the percentages of every venue sum to 100 (a window over the few
+    aggregated rows of each venue).
+    """
     counts = grouped_rows(base, ["venue", "match_result"], "_n")
-    shares = with_percent_of_total(counts, "_n", "match_result_percent").drop("_n")
+    if within_venue:
+        venue_total = F.sum("_n").over(Window.partitionBy("venue"))
+        shares = counts.select("venue", "match_result", (F.col("_n") / venue_total * F.lit(100)).alias("match_result_percent"))
+    else:
+        shares = with_percent_of_total(counts, "_n", "match_result_percent").drop("_n")
     return shares.orderBy("venue", "match_result")
 
 
@@ -166,6 +175,10 @@ def result_share_by_venue_query(spark: SparkSession, folder: str) -> DataFrame:
     return result_share_by_venue(_base(spark, folder))
 
 
+def result_share_within_venue(spark: SparkSession, folder: str) -> DataFrame:
+    return result_share_by_venue(_base(spark, folder), within_venue=True)
+
+
 def matches_by_opponent_query(spark: SparkSession, folder: str) -> DataFrame:
     return matches_by_opponent(_base(spark, folder))
 
@@ -291,6 +304,12 @@ SELECT venue, match_result, CAST(count(*) AS DOUBLE) / (SELECT count(*) FROM bas
 FROM base GROUP BY venue, match_result ORDER BY venue, match_result
 """
 
+RESULT_SHARE_WITHIN_VENUE_SQL = _base_sql() + """
+SELECT venue, match_result,
+  CAST(count(*) AS DOUBLE) / sum(count(*)) OVER (PARTITION BY venue) * 100 AS match_result_percent
+FROM base GROUP BY venue, match_result ORDER BY venue, match_result
+"""
+
 MATCHES_BY_OPPONENT_SQL = _base_sql() + """
 SELECT other_team, count(other_team) AS matches_played FROM base GROUP BY other_team
 """
