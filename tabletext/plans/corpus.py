@@ -150,44 +150,54 @@ def _counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tokenize_spaces(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line's lower-cased tokens split at single spaces, with their positions."""
     return line_tokens(spread_lines(_lines(spark, folder)))
 
 
 def tokenize_dehyphenated(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line's lower-cased tokens after deleting hyphens, split at commas and spaces."""
     return line_tokens(spread_lines(_lines(spark, folder)), dehyphenated_tokens)
 
 
 def remove_stopwords(spark: SparkSession, folder: str) -> DataFrame:
+    """Space-split tokens without the stop words, with positions counted before removal."""
     return kept_tokens(spread_lines(_lines(spark, folder)))
 
 
 def word_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrences of each distinct word after space splitting, lower-casing and stop-word removal."""
     return _counts(spark, folder)
 
 
 def word_count_dehyphenated(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrences of each distinct dehyphenated token, stop words kept."""
     return word_counts(line_tokens(spread_lines(_lines(spark, folder)), dehyphenated_tokens))
 
 
 def word_count_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts per source file after stop-word removal."""
     lines = spread_lines(_lines(spark, folder))
     tokens = lines.select("source", F.explode(space_tokens("line")).alias("token")).where(~is_stop_word("token"))
     return tokens.groupBy("source", F.col("token").alias("word")).agg(F.count(F.lit(1)).alias("count"))
 
 
 def frequency_histogram_query(spark: SparkSession, folder: str) -> DataFrame:
+    """For each word count, the number of distinct words with exactly that count."""
     return frequency_histogram(_counts(spark, folder))
 
 
 def sort_by_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """Every word with its count and gap-free rank (count descending, then word)."""
     return ranked_words(_counts(spark, folder))
 
 
 def top_fraction(spark: SparkSession, folder: str) -> DataFrame:
+    """The most frequent half of the distinct words: floor(V / 2) of V."""
     return top_vocabulary(_counts(spark, folder)).select("word", "count")
 
 
 def corpus_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One row: lines, hash-sampled lines, tokens, kept tokens and distinct words."""
     return summary(spread_lines(_lines(spark, folder)))
 
 
@@ -214,19 +224,23 @@ def top_per_group_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def first_rows_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten lines with the smallest line ids."""
     return first_rows(_lines(spark, folder).select("line_id", "source", "line"), [F.col("line_id")], FIRST_N)
 
 
 def derive_column(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line's length in code points and the constant tag corpus."""
     return _lines(spark, folder).select("line_id", code_point_length("line").alias("n_chars"), F.lit(LINE_TAG).alias("tag"))
 
 
 def sample_fraction_query(spark: SparkSession, folder: str) -> DataFrame:
+    """A one-percent sample of lines by hash of seed and line id, the same on any partitioning."""
     lines = _lines(spark, folder).select("line_id", "source", "line")
     return sample_fraction(lines, "line_id", SAMPLE_FRACTION, SAMPLE_SEED)
 
 
 def sample_fixed_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten lines with the smallest hash of seed and line id."""
     lines = _lines(spark, folder).select("line_id", "source", "line")
     return sample_fixed(lines, "line_id", FIRST_N, SAMPLE_SEED)
 

@@ -164,82 +164,101 @@ def _base(spark: SparkSession, folder: str, team: str = FOCUS_TEAM) -> DataFrame
 
 
 def team_matches_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The focus team's matches with host country, venue, result and opponent."""
     return _base(spark, folder)
 
 
 def result_share_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The focus team's percentage of matches per result."""
     return result_share(_base(spark, folder))
 
 
 def result_share_by_venue_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The focus team's result percentages per venue, as shares of all its matches, in venue and result order."""
     return result_share_by_venue(_base(spark, folder))
 
 
 def result_share_within_venue(spark: SparkSession, folder: str) -> DataFrame:
+    """The focus team's result percentages within each venue, in venue and result order."""
     return result_share_by_venue(_base(spark, folder), within_venue=True)
 
 
 def matches_by_opponent_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Matches the focus team played against each opponent (the NULL opponent group counts 0)."""
     return matches_by_opponent(_base(spark, folder))
 
 
 def head_to_head_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The focus team's matches per opponent and result, in opponent (NULL first) and result order."""
     return head_to_head(_base(spark, folder))
 
 
 def top_ground_by_venue_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The ground (raw spelling) the focus team played at most per venue, ties to the smallest name."""
     return top_ground_by_venue(_base(spark, folder))
 
 
 def avg_margin_by_year_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The focus team's mean margin in runs per year and result, for margins ending in runs."""
     return avg_margin_by_year(_base(spark, folder))
 
 
 def result_share_all_teams_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Every team's result percentages from its own viewpoint, in one pass."""
     return result_share_all_teams(every_team_matches(*_tables(spark, folder)))
 
 
 def head_to_head_all_teams_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Match counts per team, opponent and result for all teams at once."""
     return head_to_head_all_teams(every_team_matches(*_tables(spark, folder)))
 
 
 def team_results_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Every team's match counts per year of play and result."""
     return results_by_year(every_team_matches(*_tables(spark, folder)))
 
 
 def normalized_lookup_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Every match with the host country of its ground, matched ignoring case and outer spaces."""
     return with_host(*_tables(spark, folder))
 
 
 def classify_venue(spark: SparkSession, folder: str) -> DataFrame:
+    """The focus team's matches labelled Home, Away or Neutral from the host country."""
     return _base(spark, folder).select("scorecard", "team_1", "team_2", "host_country", "venue")
 
 
 def classify_result(spark: SparkSession, folder: str) -> DataFrame:
+    """The focus team's matches labelled Win, Loss, Tie or No Result from the trimmed winner."""
     matches = read_table(spark, folder, "odi_matches")
     return matches.where(plays_in(FOCUS_TEAM)).select("scorecard", "winner", match_result(FOCUS_TEAM).alias("match_result"))
 
 
 def derive_opponent(spark: SparkSession, folder: str) -> DataFrame:
+    """The focus team's opponent in each of its matches."""
     matches = read_table(spark, folder, "odi_matches")
     return matches.where(plays_in(FOCUS_TEAM)).select("scorecard", "team_1", "team_2", opponent(FOCUS_TEAM).alias("other_team"))
 
 
 def filter_participant(spark: SparkSession, folder: str) -> DataFrame:
+    """Matches in which the focus team played, team names compared exactly."""
     return read_table(spark, folder, "odi_matches").where(plays_in(FOCUS_TEAM)).select(*MATCH_COLUMNS)
 
 
 def filter_suffix(spark: SparkSession, folder: str) -> DataFrame:
+    """Matches decided by runs: margin text ending in runs (case-sensitive, untrimmed)."""
     matches = read_table(spark, folder, "odi_matches")
     return matches.where(F.col("margin").endswith(RUNS_SUFFIX)).select(*MATCH_COLUMNS)
 
 
 def parse_margin(spark: SparkSession, folder: str) -> DataFrame:
+    """The number at the start of every match margin as a 32-bit integer, NULL if there is none."""
     matches = read_table(spark, folder, "odi_matches")
     return matches.select("scorecard", "margin", leading_int("margin").alias("run_abs"))
 
 
 def extract_year(spark: SparkSession, folder: str) -> DataFrame:
+    """The last four characters of every match date, the year, without parsing the date."""
     matches = read_table(spark, folder, "odi_matches")
     return matches.select("scorecard", "match_date", match_year("match_date").alias("match_year"))
 

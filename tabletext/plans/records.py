@@ -221,43 +221,52 @@ def _people(spark: SparkSession, folder: str):
 
 
 def left_outer_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Every roster row with each health row of its id, both id columns kept; people without records padded with NULL."""
     roster, health = _people(spark, folder)
     return health_links(roster, health)
 
 
 def right_outer_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Health fields joined to the roster, roster preserved, one id: vital, diagnosis, procedure, id, name, age."""
     roster, health = _people(spark, folder)
     return roster_health(roster, health)
 
 
 def drop_join_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Roster joined to health records keeping only the roster's id column: id, name, age, vital, diagnosis, procedure."""
     roster, health = _people(spark, folder)
     return health_links(roster, health).select("id", "name", "age", *HEALTH_COLUMNS)
 
 
 def chained_outer_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Every policy with its holder's roster and health rows, through two roster-then-policy preserving joins."""
     roster, health = _people(spark, folder)
     return policy_links(roster, health, read_table(spark, folder, "person_insurance"))
 
 
 def people_under_age(spark: SparkSession, folder: str) -> DataFrame:
+    """Linked health records of people whose age reads as a number below fifty, people without records included."""
     roster, health = _people(spark, folder)
     return people_under(roster, health)
 
 
 def filter_numeric(spark: SparkSession, folder: str) -> DataFrame:
+    """Roster rows whose age text reads as a decimal number below fifty."""
     return roster_under(read_table(spark, folder, "person_demo"))
 
 
 def sum_by_payer(spark: SparkSession, folder: str) -> DataFrame:
+    """Double total of the numeric amounts of every policy per payer (exact payer text)."""
     return payer_totals(read_table(spark, folder, "person_insurance"))
 
 
 def grouped_avg(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean of the numeric amounts per payer."""
     return payer_means(read_table(spark, folder, "person_insurance"))
 
 
 def percent_of_total_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vital-status value's share of all health records, in percent."""
     return vital_shares(read_table(spark, folder, "person_health"))
 
 
@@ -275,10 +284,12 @@ def payer_totals_export(spark: SparkSession, folder: str, out: str | None = None
 
 
 def valid_payer_totals_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Per payer, the count and numeric total of policies whose validation date is a real date."""
     return valid_payer_totals(read_table(spark, folder, "person_insurance"))
 
 
 def unlinked_health_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Health records naming nobody in the roster, by likely cause."""
     roster, health = _people(spark, folder)
     return unlinked_health(roster, health)
 

@@ -29,14 +29,17 @@ def _grounds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def project(spark: SparkSession, folder: str) -> DataFrame:
+    """The host listing as host_country then ground."""
     return _grounds(spark, folder).select("host_country", "ground")
 
 
 def distinct_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct raw (ground, host_country) pairs of the host listing."""
     return _grounds(spark, folder).select("ground", "host_country").distinct()
 
 
 def normalize_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct ground with its matching key: outer spaces trimmed, lower-cased."""
     grounds = _grounds(spark, folder).select("ground").distinct()
     return grounds.select("ground", normalize_key_col("ground").alias("ground_key"))
 
@@ -54,14 +57,17 @@ def sort_multi(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def union_all(spark: SparkSession, folder: str) -> DataFrame:
+    """Scorecard and ground of the match list followed by those of the host listing, repeats kept."""
     return union_all_op(_matches(spark, folder).select("scorecard", "ground"), _grounds(spark, folder).select("scorecard", "ground"))
 
 
 def except_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct (scorecard, ground) pairs of the match list that the host listing lacks."""
     return except_rows_op(_matches(spark, folder).select("scorecard", "ground"), _grounds(spark, folder).select("scorecard", "ground"))
 
 
 def table_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Surplus copies of each (scorecard, team_1, team_2) row on either side of match list versus host listing."""
     cols = ["scorecard", "team_1", "team_2"]
     return table_diff_op(_matches(spark, folder).select(*cols), _grounds(spark, folder).select(*cols))
 
