@@ -62,10 +62,9 @@ def test_skew_safe_join_finds_hot_keys(spark, skewed):
     assert sorted((tuple(r) for r in got.collect()), key=_key) == brute_left_join(left, right)
 
 
-def test_hot_keys_of_other_side_that_are_absent_keep_padding(spark):
-    # A key named hot that does not occur on the other side must not lose its row:
-    # callers only pass keys that occur, and the join trusts them, so check the
-    # contract the records module relies on: roster ids missing from health pad.
+def test_hot_key_rows_and_unmatched_rows_side_by_side(spark):
+    # A preserved row of a hot key is copied to every salt but appears once per
+    # partner; a preserved row of another key that has no partner is padded once.
     ldf = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
     rdf = spark.createDataFrame([("a", 10)] * 5, "rk string, w int")
     got = salted_left_join(ldf, rdf, "k", "rk", hot_other=["a"], salts=3)
