@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tabletext.functions.numbers import decimal_text_to_double, numerically_below
 from tabletext.operators.aggregates import avg_by, percent_of_total, sum_by
 from tabletext.operators.joins import hot_keys_of, salt_count, salted_left_join
-from tabletext.session import fresh_folder
+from tabletext.session import checkpoint_root, fresh_folder
 from tabletext.sources.csv import read_csv_text, write_csv_text
 from tabletext.sources.tables import read_table
 
@@ -110,21 +110,30 @@ def people_under(roster: DataFrame, health: DataFrame, bound: float = AGE_BOUND,
     return roster_health(young, health, hot)
 
 
-def policy_links(roster: DataFrame, health: DataFrame, policies: DataFrame, hot: HotIds | None = None) -> DataFrame:
+def policy_links(
+    roster: DataFrame,
+    health: DataFrame,
+    policies: DataFrame,
+    hot: HotIds | None = None,
+    *,
+    linked: DataFrame | None = None,
+) -> DataFrame:
     """Every policy with its holder's linked roster and health rows.
 
     Two outer joins: roster preserved against health, then policies preserved
     against that result.  Health rows of people missing from the roster never
-    appear, even when a policy names them.
+    appear, even when a policy names them.  Pass ``linked`` (from
+    :func:`health_links` with ``positions=True``) to reuse a roster-health
+    join already made.
     """
     hot = hot or HotIds(roster, health, policies)
-    linked = health_links(roster, health, hot, positions=True).select(
-        *LINKED_COLUMNS, *ROW_POSITIONS
-    ).withColumnRenamed("id", "linked_id")
+    if linked is None:
+        linked = health_links(roster, health, hot, positions=True)
+    other = linked.select(*LINKED_COLUMNS, *ROW_POSITIONS).withColumnRenamed("id", "linked_id")
     hot_linked = sorted(set(hot.linked_health) | {k for k, _ in hot.roster})
     joined = salted_left_join(
         policies.select("id", "payer", "datevalidation", "amount"),
-        linked,
+        other,
         "id",
         "linked_id",
         hot_other=hot_linked,
@@ -303,21 +312,26 @@ def csv_sink(spark: SparkSession, folder: str, out: str | None = None) -> DataFr
 def records_linkage_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The whole record-linking run.
 
-    Links roster and health records once (hot ids found once for all joins),
-    exports the records of people under fifty, links every policy to its
-    holder, and exports per-payer totals.  Returns one row per output with
-    its folder (empty for the in-memory policy linkage) and row count.
+    Finds hot ids once for all joins, links roster and health records once
+    (frozen with a checkpoint on the shared folder), exports from it the
+    records of people under fifty, links every policy to its holder from the
+    same linked rows, and exports per-payer totals.  Returns one row per
+    output with its folder (empty for the in-memory policy linkage) and row
+    count.
     """
     out = out or fresh_folder(spark, "records_linkage_job")
     roster, health = _people(spark, folder)
     policies = read_table(spark, folder, "person_insurance")
     hot = HotIds(roster, health, policies)
-    under = export_csv(people_under(roster, health, hot=hot), f"{out}/people_under_{AGE_BOUND}")
+    checkpoint_root(spark)
+    linked = health_links(roster, health, hot, positions=True).checkpoint(eager=True)
+    young = linked.where(numerically_below("age", AGE_BOUND)).select(*LINKED_COLUMNS)
+    under = export_csv(young, f"{out}/people_under_{AGE_BOUND}")
     totals = export_csv(payer_totals(policies), f"{out}/payer_totals")
-    linked = policy_links(roster, health, policies, hot)
+    policy_rows = policy_links(roster, health, policies, hot, linked=linked)
     counts = [
         ("people_under_age", f"{out}/people_under_{AGE_BOUND}", under.count()),
-        ("policy_links", "", linked.count()),
+        ("policy_links", "", policy_rows.count()),
         ("payer_totals", f"{out}/payer_totals", totals.count()),
     ]
     return spark.createDataFrame(counts, "output string, path string, n_rows long")
