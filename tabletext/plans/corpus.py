@@ -29,17 +29,18 @@ LINE_TAG = "corpus"
 
 
 def spread_lines(lines: DataFrame) -> DataFrame:
-    """Give tokenizing at least one task per core.
-
-    A table stored as a few large row groups arrives in fewer partitions than
-    there are cores; only then are its lines hashed on their unique id into
-    one partition per core (a hash spread needs no sort, unlike round-robin).
-    Inputs that already arrive in enough splits are left alone, so at scale
-    this adds no shuffle.
+    """Give tokenizing at least one task per core when the input is clearly under-split.
+
+    A table stored as a few large row groups can arrive in a handful of
+    partitions; only when it has fewer than half as many partitions as there
+    are cores are its lines hashed on their unique id into one partition per
+    core (a hash spread needs no sort, unlike round-robin).  A large input
+    arrives in many splits and is left alone, so at scale this adds no
+    shuffle.
     """
     spark = lines.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
+    if lines.rdd.getNumPartitions() * 2 <= cores:
         return lines.repartition(cores, "line_id")
     return lines
 
