@@ -1,20 +1,22 @@
 """A keyed table that streaming queries upsert into, one micro-batch at a time.
 
-Layout under the table folder:
-
-* ``changes/batch_id=<n>/``: the rows whose totals changed in micro-batch ``n``.
-  A batch replayed after a failure carries the same id and rewrites the same
-  folder, so every batch lands exactly once; together with the query's
-  checkpoint (offsets and aggregation state) a stop and restart neither
-  loses nor double-counts input.
-* ``snapshots/upto=<n>/``: every ``compact_every`` batches, the whole current
-  table as of batch ``n``.
-
-Reading takes the latest snapshot and only the change folders after it
-(partition pruning skips the rest) and keeps, for every key, the row of the
-latest batch that changed it, NULL keys included.  The cost of a read is
-therefore bounded by the table size plus the recent changes, however long
-the stream has run.
+Layout under the table folder, with batches grouped into epochs of
+``compact_every`` consecutive batch ids:
+
+* ``changes/epoch=<e>/batch_id=<n>/``: the rows whose totals changed in
+  micro-batch ``n`` (epoch ``e = n // compact_every``).  A batch replayed
+  after a failure carries the same id and rewrites the same folder, so every
+  batch lands exactly once; together with the query's checkpoint (offsets
+  and aggregation state) a stop and restart neither loses nor double-counts
+  input.
+* ``snapshots/upto=<n>/``: at the last batch of every epoch, the whole
+  current table as of batch ``n``.
+
+Reading takes the latest snapshot and lists and reads only the one epoch of
+changes after it, keeping for every key the row of the latest batch that
+changed it, NULL keys included.  Both the files listed and the rows read are
+bounded by the table size plus one epoch of changes, however long the stream
+has run.
 """
 
 from __future__ import annotations
@@ -26,11 +28,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_COLUMN = "batch_id"
+EPOCH_COLUMN = "epoch"
 SNAPSHOT_COLUMN = "upto"
 
 
 class UpsertTable:
     def __init__(self, path: str, keys: list[str], schema: str, *, compact_every: int = 20):
+        if compact_every < 1:
+            raise ValueError("compact_every must be at least 1")
         self.path = path.rstrip("/")
         self.keys = keys
         self.schema = schema
@@ -44,10 +49,14 @@ class UpsertTable:
     def snapshots(self) -> str:
         return f"{self.path}/snapshots"
 
+    def _epoch(self, batch_id: int) -> int:
+        return batch_id // self.compact_every
+
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
         """Write the changed rows of micro-batch ``batch_id`` (idempotent per batch id)."""
-        changed.write.mode("overwrite").parquet(f"{self.changes}/{BATCH_COLUMN}={batch_id}")
-        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+        folder = f"{self.changes}/{EPOCH_COLUMN}={self._epoch(batch_id)}/{BATCH_COLUMN}={batch_id}"
+        changed.write.mode("overwrite").parquet(folder)
+        if (batch_id + 1) % self.compact_every == 0:
             current = self.read(changed.sparkSession, upto=batch_id)
             current.write.mode("overwrite").parquet(f"{self.snapshots}/{SNAPSHOT_COLUMN}={batch_id}")
 
@@ -60,22 +69,33 @@ class UpsertTable:
         ids = {i for i in ids if upto is None or i <= upto}
         return max(ids) if ids else None
 
-    def read(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
-        """The current table (or as of batch ``upto``): per key, the values of its latest change."""
+    def _changes_of_epoch(self, spark: SparkSession, epoch: int) -> DataFrame | None:
         try:
-            changes = spark.read.parquet(self.changes)
+            return spark.read.option("basePath", self.changes).parquet(f"{self.changes}/{EPOCH_COLUMN}={epoch}")
         except AnalysisException:
-            return spark.createDataFrame([], self.schema)
-        values = [c for c in changes.columns if c not in self.keys and c != BATCH_COLUMN]
-        if upto is not None:
-            changes = changes.where(F.col(BATCH_COLUMN) <= upto)
+            return None
+
+    def read(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        """The current table (or as of batch ``upto``): per key, the values of its latest change."""
         base = self._latest_snapshot(spark, upto)
-        if base is not None:
-            snapshot = spark.read.parquet(f"{self.snapshots}/{SNAPSHOT_COLUMN}={base}")
-            changes = changes.where(F.col(BATCH_COLUMN) > base).unionByName(
-                snapshot.select(*self.keys, *values, F.lit(base).alias(BATCH_COLUMN))
-            )
-        latest = changes.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v"))
+        epoch = 0 if base is None else self._epoch(base) + 1
+        changes = self._changes_of_epoch(spark, epoch)
+        snapshot = None if base is None else spark.read.parquet(f"{self.snapshots}/{SNAPSHOT_COLUMN}={base}")
+        if changes is None and snapshot is None:
+            return spark.createDataFrame([], self.schema)
+        parts = []
+        if changes is not None:
+            changes = changes.drop(EPOCH_COLUMN)
+            if upto is not None:
+                changes = changes.where(F.col(BATCH_COLUMN) <= upto)
+            parts.append(changes)
+        if snapshot is not None:
+            parts.append(snapshot.withColumn(BATCH_COLUMN, F.lit(base)))
+        rows = parts[0]
+        for more in parts[1:]:
+            rows = rows.unionByName(more)
+        values = [c for c in rows.columns if c not in self.keys and c != BATCH_COLUMN]
+        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v"))
         return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
