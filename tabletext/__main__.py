@@ -4,6 +4,7 @@
     spark-submit --py-files tabletext.zip tabletext/__main__.py corpus --tables DIR --out DIR
     python -m tabletext matches --tables DIR --out DIR --team Pelora
 
+Tables are read as ``<name>.parquet`` or, failing that, headed ``<name>.csv``.
 Each job prints the summary table it returns (outputs, folders, row counts).
 """
 
@@ -22,13 +23,14 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--tables", required=True, help="folder holding one Parquet table per name")
     parser.add_argument("--out", required=True, help="output folder (a shared file system on a cluster)")
     parser.add_argument("--team", default=matches.FOCUS_TEAM, help="focus team of the match reports")
+    parser.add_argument("--corpus", help="text files (file, folder or glob) to use as the corpus instead of its table")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"tabletext-{args.job}").getOrCreate()
     if args.job == "records":
         summary = records.records_linkage_job(spark, args.tables, out=args.out)
     elif args.job == "corpus":
-        summary = corpus.corpus_statistics_job(spark, args.tables, out=args.out)
+        summary = corpus.corpus_statistics_job(spark, args.tables, out=args.out, corpus=args.corpus)
     else:
         summary = matches.team_match_report(spark, args.tables, out=args.out, team=args.team)
     summary.show(truncate=False)

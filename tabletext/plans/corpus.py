@@ -19,7 +19,7 @@ from tabletext.operators.sampling import sample_fixed, sample_fraction
 from tabletext.operators.sketches import approx_distinct, frequent_items
 from tabletext.session import fresh_folder
 from tabletext.sources.tables import read_table
-from tabletext.sources.text import read_written_lines, write_lines
+from tabletext.sources.text import corpus_lines, read_written_lines, write_lines
 
 SAMPLE_SEED = 123
 SAMPLE_FRACTION = 0.01
@@ -143,7 +143,9 @@ def parse_vocabulary_line(line: str = "line") -> tuple:
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "book_lines")
+    lines = read_table(spark, folder, "book_lines")
+    # A CSV corpus table holds its ids as text; order and hash them as numbers.
+    return lines.select(F.col("line_id").cast("bigint").alias("line_id"), "source", "line")
 
 
 def _counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -268,17 +270,18 @@ def top_vocabulary_export(spark: SparkSession, folder: str, out: str | None = No
     return with_position(parsed, frequency_order(), "rank").select("rank", "line")
 
 
-def corpus_statistics_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def corpus_statistics_job(spark: SparkSession, folder: str, out: str | None = None, corpus: str | None = None) -> DataFrame:
     """The whole corpus run.
 
     Reads the lines, counts lines, sampled lines, tokens and distinct words,
     writes the frequency histogram and the top half of the vocabulary, and
-    returns the summary row with both output folders.  Lines are tokenized
+    returns the summary row with both output folders.  ``corpus`` names
+    plain text files to use instead of the folder's corpus table.  Lines are tokenized
     once: the counts of every token (stop words included) are checkpointed
     and shared by the histogram, the ranking and the summary.
     """
     out = out or fresh_folder(spark, "corpus_statistics_job")
-    lines = spread_lines(_lines(spark, folder))
+    lines = spread_lines(corpus_lines(spark, corpus) if corpus else _lines(spark, folder))
     per_token = token_counts(lines).checkpoint(eager=True)
     counts = kept_word_counts(per_token)
     write_lines(histogram_lines(counts), "line", f"{out}/frequency_histogram", mode="errorifexists")

@@ -219,7 +219,7 @@ def unlinked_health(roster: DataFrame, health: DataFrame) -> DataFrame:
 def export_csv(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as one headed CSV folder (replacing it) and return the rows read back."""
     write_csv_text(df, path, mode="overwrite", null_token="null")
-    return read_csv_text(df.sparkSession, path, columns=df.columns, null_token="null")
+    return read_csv_text(df.sparkSession, path, columns=df.columns, null_token="null", multi_line=True)
 
 
 # Queries over a folder of tables.

@@ -1,9 +1,12 @@
-"""Parquet tables of a data folder, one file or folder per table name."""
+"""Tables of a data folder: ``<name>.parquet``, or else a headed ``<name>.csv``."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from tabletext.sources.csv import read_csv_text
+
 # The six raw inputs the jobs work on.
 PEOPLE_TABLES = ("person_demo", "person_health", "person_insurance")
 MATCH_TABLES = ("odi_matches", "ground_hosts")
@@ -15,13 +18,23 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<folder>/<name>.parquet``.
+def read_table(spark: SparkSession, folder: str, name: str, *, null_token: str | None = None) -> DataFrame:
+    """Read table ``name`` of ``folder``.
 
-    Projections and filters applied later reach the Parquet scan, so callers
-    select only the columns they need and Catalyst prunes the rest.
+    ``<folder>/<name>.parquet`` (a file or a folder of part files) is read when
+    it exists; projections and filters applied later reach the Parquet scan.
+    Otherwise ``<folder>/<name>.csv`` is read as headed CSV with every column
+    as text: an unquoted empty field is NULL (or ``null_token``, if given) and
+    a quoted empty field the empty string.  Quoted fields may hold line
+    breaks, so each CSV file is read by one task: store a large CSV table as a
+    folder of many part files.
     """
-    return spark.read.parquet(table_path(folder, name))
+    try:
+        return spark.read.parquet(table_path(folder, name))
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+    return read_csv_text(spark, f"{folder.rstrip('/')}/{name}.csv", null_token=null_token, multi_line=True)
 
 
 def stream_glob(path: str) -> str:

@@ -35,3 +35,19 @@ def write_lines(df: DataFrame, line: Column | str, path: str, *, mode: str = "er
 def read_written_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read back a folder written by :func:`write_lines`, byte for byte."""
     return read_lines(spark, path, line_sep="\n")
+
+
+def corpus_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text files (a file, folder or glob) as corpus lines: ``line_id``, ``source``, ``line``.
+
+    ``source`` is the file's path and ``line_id`` a unique id that increases
+    along each file split (consecutive ids are not promised); both are the
+    same on every read of the same files.  A carriage return before a line
+    feed ends the line and is not part of it.
+    """
+    lines = spark.read.text(path)
+    return lines.select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("_metadata.file_path").alias("source"),
+        F.col("value").alias("line"),
+    )
