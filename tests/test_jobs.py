@@ -66,3 +66,17 @@ def test_team_match_report(spark, sf001, scratch):
         cols, rows = duckdb_rows(sf001, sql)
         assert_same_rows(back, cols, rows)
         assert reports[name].n_rows == len(rows)
+
+
+def test_vocabulary_export_keeps_rank_order_across_part_files(spark, sf001, scratch):
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(key, "false")
+    try:
+        out = f"{scratch}/vocab"
+        corpus.top_vocabulary_export(spark, sf001, out=out)
+    finally:
+        spark.conf.unset(key)
+    parts = [p for p in os.listdir(out) if p.startswith("part-")]
+    assert len(parts) > 1
+    _, top = duckdb_rows(sf001, corpus.TOP_VOCABULARY_EXPORT_SQL)
+    assert _lines_in_file_order(out) == [r[1] for r in top]
