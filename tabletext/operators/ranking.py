@@ -19,13 +19,8 @@ from tabletext.session import checkpoint_root
 _PID, _MID, _OFF = "_tt_pid", "_tt_mid", "_tt_off"
 
 
-def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
-    """Add a 1-based position in ``order`` (which should be a total order).
-
-    The result comes back in position order: partition ``i`` holds positions
-    below those of partition ``i + 1``, each sorted.  Ties in ``order`` get
-    distinct positions in an unspecified but stable order.
-    """
+def _positions(df: DataFrame, order: list[Column], name: str) -> tuple[DataFrame, Column]:
+    """Rows of ``df`` with a 1-based position in ``order``, and their total as a scalar."""
     checkpoint_root(df.sparkSession)
     sorted_rows = df.orderBy(*order).select(
         "*", F.spark_partition_id().alias(_PID), F.monotonically_increasing_id().alias(_MID)
@@ -49,17 +44,27 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     # The frozen partitions hold consecutive position ranges in partition
     # order, and the broadcast join keeps them, so sorting inside each
     # partition yields the global position order without a second shuffle.
-    return ranked.sortWithinPartitions(name)
+    return ranked.sortWithinPartitions(name), sizes.select(F.sum("_n")).scalar()
+
+
+def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
+    """Add a 1-based position in ``order`` (which should be a total order).
+
+    The result comes back in position order: partition ``i`` holds positions
+    below those of partition ``i + 1``, each sorted.  Ties in ``order`` get
+    distinct positions in an unspecified but stable order.
+    """
+    return _positions(df, order, name)[0]
 
 
 def top_share(df: DataFrame, order: list[Column], fraction: float, name: str = "rank") -> DataFrame:
     """The first ``floor(n * fraction)`` rows of ``df`` in ``order``, with their rank.
 
-    ``n`` comes from the same frozen sort that assigns the ranks, so the cut
-    and the ranks always agree.
+    ``n`` is the sum of the per-partition row counts of the same frozen sort
+    that assigns the ranks, so the cut and the ranks always agree and no
+    extra pass counts the rows.
     """
-    ranked = with_position(df, order, name)
-    total = ranked.select(F.count(F.lit(1))).scalar()
+    ranked, total = _positions(df, order, name)
     return ranked.where(F.col(name) <= F.floor(total * F.lit(fraction)))
 
 
