@@ -98,16 +98,21 @@ def hot_keys(df: DataFrame, key: str | Column, **options) -> list[tuple[object,
     return hot_keys_of({"t": (df, key)}, **options)["t"]
 
 
-def salt_count(shares: list[float], partitions: int, *, max_salts: int = 512) -> int:
+def salt_count(shares: list[float], partitions: int, *, max_salts: int | None = None) -> int:
     """Salts for the hottest key: its rows split into pieces of about half a shuffle partition.
 
     A key holding ``share`` of the rows fills ``share * partitions`` shuffle
-    partitions' worth; twice that many salts (at least 2, at most
-    ``max_salts``) keeps every piece well below one partition.
+    partitions' worth; twice that many salts keeps every piece well below one
+    partition.  The count is at least 2 and at most ``max_salts`` (by default
+    the shuffle partition count), so it grows with the cluster's shuffle
+    rather than stopping at a fixed number.  Salting copies the other side's
+    rows of that key to every salt; those are few unless the key is hot on
+    both sides, where the join's own output is larger still.
     """
     if not shares:
         return 1
-    return max(2, min(max_salts, math.ceil(max(shares) * partitions * 2)))
+    cap = max(2, max_salts if max_salts is not None else partitions)
+    return max(2, min(cap, math.ceil(max(shares) * partitions * 2)))
 
 
 def _member(c: Column, keys: list) -> Column:
