@@ -11,6 +11,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
@@ -38,7 +39,7 @@ def tag_partition(pid: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
     """List every value of a partition with the partition's id."""
     for batch in batches:
         yield pa.record_batch(
-            [pa.array([pid] * batch.num_rows, pa.int32()), batch.column(0)],
+            [pa.array(np.full(batch.num_rows, pid, dtype=np.int32)), batch.column(0)],
             names=["partition_id", "value"],
         )
 
