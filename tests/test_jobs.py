@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from helpers import assert_same_rows, duckdb_rows
 from tabletext.plans import corpus, matches, records
 from tabletext.sources.csv import read_csv_text
@@ -17,7 +19,13 @@ def _lines_in_file_order(folder: str) -> list[str]:
     return out
 
 
-def test_corpus_statistics_job(spark, sf001, scratch):
+@pytest.fixture(params=["sf0.01", "odd"])
+def tables(request):
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+
+
+def test_corpus_statistics_job(spark, tables, scratch):
+    sf001 = tables
     row = corpus.corpus_statistics_job(spark, sf001, out=f"{scratch}/corpus").first()
     _, expected = duckdb_rows(sf001, corpus.CORPUS_SUMMARY_SQL)
     assert tuple(row)[:5] == expected[0]
@@ -27,7 +35,8 @@ def test_corpus_statistics_job(spark, sf001, scratch):
     assert _lines_in_file_order(row.top_vocabulary_path) == [r[1] for r in top]
 
 
-def test_records_linkage_job(spark, sf001, scratch):
+def test_records_linkage_job(spark, tables, scratch):
+    sf001 = tables
     summary = {r.output: r for r in records.records_linkage_job(spark, sf001, out=f"{scratch}/records").collect()}
     under = read_csv_text(spark, summary["people_under_age"].path, null_token="null")
     cols, rows = duckdb_rows(sf001, records.PEOPLE_UNDER_AGE_SQL)
@@ -40,7 +49,8 @@ def test_records_linkage_job(spark, sf001, scratch):
     assert summary["policy_links"].n_rows == len(linked)
 
 
-def test_team_match_report(spark, sf001, scratch):
+def test_team_match_report(spark, tables, scratch):
+    sf001 = tables
     reports = {r.report: r for r in matches.team_match_report(spark, sf001, out=f"{scratch}/matches").collect()}
     casts = {
         "result_share": ("match_result_percent", "double"),
