@@ -48,8 +48,8 @@ def read_csv_text(
     )
     if columns is not None:
         reader = reader.schema(T.StructType([T.StructField(c, T.StringType(), True) for c in columns]))
-        # The header still names the columns; enforcing it would reject a header
-        # whose names differ only in case.
+        # The declared names are applied by position; the header line is
+        # skipped, not checked against them.
         reader = reader.option("enforceSchema", True)
     df = reader.csv(path)
     if columns is None:
