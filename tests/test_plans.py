@@ -73,3 +73,12 @@ def test_no_python_evaluation(spark, sf001, fn):
 def test_python_only_in_arrow_partition_operators(spark, sf001):
     assert "MapInArrow" in plan_text(corpus.top_words_approx(spark, sf001))
     assert "MapInArrow" in plan_text(tables.partition_listing(spark, sf001))
+
+
+def test_ranks_need_no_second_global_sort(spark, sf001):
+    import re
+
+    plan = plan_text(corpus.sort_by_frequency(spark, sf001))
+    # The last sort orders each frozen partition by rank; it is not global.
+    assert re.search(r"Arguments: \[rank#\d+L ASC NULLS FIRST\], false", plan)
+    assert not re.search(r"Arguments: \[rank#\d+L ASC NULLS FIRST\], true", plan)
