@@ -44,6 +44,12 @@ PARTITION_FREE = [
     corpus.vocabulary_size_estimate,
     tables.sort_multi,
     tables.table_diff,
+    tables.except_rows,
+    matches.head_to_head_all_teams_query,
+    matches.team_results_by_year,
+    corpus.word_count_by_source,
+    corpus.frequency_histogram_query,
+    records.valid_payer_totals_query,
 ]
 
 
