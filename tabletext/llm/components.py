@@ -36,6 +36,7 @@ def components(links: DataFrame) -> DataFrame:
         mark = e.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()
         return e, tuple(mark)
 
+    links = links.checkpoint()
     nodes = links.select(F.explode(F.array("u", "v")).alias("node")).distinct()
     edges, mark = settled(oriented(links))
     while mark[0]:
