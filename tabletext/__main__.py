@@ -22,9 +22,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=["records", "corpus", "matches"])
     parser.add_argument("--tables", required=True, help="folder holding one Parquet table per name")
     parser.add_argument("--out", required=True, help="output folder (a shared file system on a cluster)")
-    parser.add_argument("--team", default=matches.FOCUS_TEAM, help="focus team of the match reports")
+    parser.add_argument("--team", help="focus team of the match reports (required for them)")
     parser.add_argument("--corpus", help="text files (file, folder or glob) to use as the corpus instead of its table")
     args = parser.parse_args(argv)
+    if args.job == "matches" and not args.team:
+        parser.error("the matches job needs --team")
 
     spark = SparkSession.builder.appName(f"tabletext-{args.job}").getOrCreate()
     if args.job == "records":

@@ -13,9 +13,7 @@ therefore salt hot keys themselves, in a single pass over each input:
 * every other key joins as usual on salt 0.
 
 Hot keys come from a small sample and are a plain Python list whose length is
-bounded by ``1 / min_share``, so shipping them in the plan is safe at any
-data size.  Lookup tables are broadcast only after their row count has been
-checked against a bound; larger ones fall back to the salted shuffle join.
+bounded by ``1 / min_share``, so shipping them in the plan is safe at any data size.
 """
 
 from __future__ import annotations
@@ -26,7 +24,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabletext.session import checkpoint_root
 
 SALT = "_tt_salt"
 
@@ -36,7 +33,6 @@ def hot_keys_of(
     *,
     sample_fraction: float = 0.01,
     min_share: float = 0.001,
-    min_sampled_rows: int = 20,
     seed: int = 17,
 ) -> dict[str, list[tuple[object, float]]]:
     """Hot keys of several tables in one Spark job.
@@ -74,7 +70,7 @@ def hot_keys_of(
     )
     # Shares within a table sum to 1, so at most 1 / min_share keys per table
     # pass this filter: the collected rows are bounded whatever the data size.
-    hot = shares.where((F.col("_share") >= F.lit(min_share)) & (F.col("_n") >= F.lit(min_sampled_rows)))
+    hot = shares.where(F.col("_share") >= F.lit(min_share))
     found: dict[str, list[tuple[object, float]]] = {name: [] for name in names}
     for r in hot.collect():
         t = r["_t"]
@@ -226,43 +222,3 @@ def skew_safe_left_join(
         hot_preserved=hot_preserved,
         salts=salt_count(shares, partitions),
     )
-
-
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads no more than needed."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def lookup_left_join(
-    left: DataFrame,
-    lookup: DataFrame,
-    left_key: Column,
-    lookup_key: Column,
-    *,
-    max_broadcast_rows: int = 200_000,
-    derived_from: DataFrame | None = None,
-) -> DataFrame:
-    """Left outer join of ``left`` to a lookup table on computed keys.
-
-    The lookup side is broadcast only when its row count is checked to be at
-    most ``max_broadcast_rows``; otherwise both sides shuffle on the key, with
-    hot keys of ``left`` salted.  When the lookup is derived from a table
-    that it cannot outgrow (``derived_from``, e.g. the table it deduplicates),
-    that table's plain row count, which Parquet answers from file footers,
-    is checked first.  Output: ``left``'s columns, then ``lookup``'s columns
-    (the helper key columns are dropped).
-    """
-    lk, rk = "_tt_lkey", "_tt_rkey"
-    left_k = left.withColumn(lk, left_key)
-    lookup_k = lookup.withColumn(rk, lookup_key)
-    small = derived_from is not None and derived_from.count() <= max_broadcast_rows
-    if small or has_at_most(lookup_k, max_broadcast_rows):
-        if left.isStreaming:
-            # A stream re-plans the static side in every micro-batch; freeze the
-            # (size-checked) lookup once instead of recomputing it each time.
-            checkpoint_root(lookup_k.sparkSession)
-            lookup_k = lookup_k.checkpoint(eager=True)
-        joined = left_k.join(F.broadcast(lookup_k), left_k[lk] == lookup_k[rk], "left")
-    else:
-        joined = skew_safe_left_join(left_k, lookup_k, lk, rk, hot_other=[])
-    return joined.drop(lk, rk)

@@ -19,6 +19,14 @@ def union_all(first: DataFrame, second: DataFrame) -> DataFrame:
     return first.union(second)
 
 
+def _same_columns(left: DataFrame, right: DataFrame) -> list[str]:
+    """The columns of both tables; an error names those that only one has."""
+    lacking = {"right": set(left.columns) - set(right.columns), "left": set(right.columns) - set(left.columns)}
+    if any(lacking.values()):
+        raise ValueError("; ".join(f"the {side} table lacks {sorted(names)}" for side, names in lacking.items() if names))
+    return left.columns
+
+
 def except_rows(x: DataFrame, y: DataFrame) -> DataFrame:
     """Distinct rows of ``x`` that equal no row of ``y`` (one-way, NULL equals NULL).
 
@@ -27,7 +35,7 @@ def except_rows(x: DataFrame, y: DataFrame) -> DataFrame:
     side's deduplication; a hot group of repeated left rows then sits on the
     anti join's left side, which adaptive execution may split across tasks.
     """
-    cols = x.columns
+    cols = _same_columns(x, y)
     xd = x.distinct()
     yd = y.select(*cols).distinct()
     cond = reduce(lambda a, b: a & b, [xd[c].eqNullSafe(yd[c]) for c in cols])
@@ -41,7 +49,7 @@ def table_diff(left: DataFrame, right: DataFrame, side: str = "side", extra: str
     ``side='left', n_extra=l-r`` if ``l > r``, ``side='right', n_extra=r-l`` if
     ``r > l``, and nothing if they are equal.
     """
-    cols = left.columns
+    cols = _same_columns(left, right)
     tagged = left.select(*cols, F.lit(1).alias("_d")).unionByName(right.select(*cols, F.lit(-1).alias("_d")))
     net = tagged.groupBy(*cols).agg(F.sum("_d").alias("_net")).where(F.col("_net") != 0)
     return net.select(

@@ -34,14 +34,15 @@ def approx_distinct(df: DataFrame, value: Column | str, relative_sd: float = 0.0
 
 
 def _reduce(counts: pa.Table, k: int) -> pa.Table:
-    """Merge equal values, then the Misra-Gries step: subtract the (k+1)-th largest count."""
+    """Merge equal values, then keep the ``k`` largest less the (k+1)-th largest count, never below 0."""
     grouped = counts.group_by("value").aggregate([("count", "sum")])
     counts = pa.table({"value": grouped.column("value"), "count": grouped.column("count_sum")})
     if counts.num_rows <= k:
         return counts
     top = pc.select_k_unstable(counts, k + 1, [("count", "descending")])
-    cut = pc.min(counts.column("count").take(top)).as_py()
-    kept = counts.filter(pc.greater(counts.column("count"), cut))
+    counts = counts.take(top)
+    cut = pc.min(counts.column("count")).as_py()
+    kept = counts.slice(0, k)
     return kept.set_column(1, "count", pc.subtract(kept.column("count"), cut))
 
 

@@ -28,23 +28,6 @@ FIRST_N = 10
 LINE_TAG = "corpus"
 
 
-def spread_lines(lines: DataFrame) -> DataFrame:
-    """Give tokenizing at least one task per core when the input is clearly under-split.
-
-    A table stored as a few large row groups can arrive in a handful of
-    partitions; only when it has fewer than half as many partitions as there
-    are cores are its lines hashed on their unique id into one partition per
-    core (a hash spread needs no sort, unlike round-robin).  A large input
-    arrives in many splits and is left alone, so at scale this adds no
-    shuffle.
-    """
-    spark = lines.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() * 2 <= cores:
-        return lines.repartition(cores, "line_id")
-    return lines
-
-
 def line_tokens(lines: DataFrame, tokens=space_tokens) -> DataFrame:
     """One row per token: ``line_id``, ``pos`` (0-based within the line), ``token``."""
     return lines.select("line_id", F.posexplode(tokens("line")).alias("pos", "token"))
@@ -149,22 +132,22 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _counts(spark: SparkSession, folder: str) -> DataFrame:
-    return word_counts(kept_tokens(spread_lines(_lines(spark, folder))))
+    return word_counts(kept_tokens(_lines(spark, folder)))
 
 
 def tokenize_spaces(spark: SparkSession, folder: str) -> DataFrame:
     """Every line's lower-cased tokens split at single spaces, with their positions."""
-    return line_tokens(spread_lines(_lines(spark, folder)))
+    return line_tokens(_lines(spark, folder))
 
 
 def tokenize_dehyphenated(spark: SparkSession, folder: str) -> DataFrame:
     """Every line's lower-cased tokens after deleting hyphens, split at commas and spaces."""
-    return line_tokens(spread_lines(_lines(spark, folder)), dehyphenated_tokens)
+    return line_tokens(_lines(spark, folder), dehyphenated_tokens)
 
 
 def remove_stopwords(spark: SparkSession, folder: str) -> DataFrame:
     """Space-split tokens without the stop words, with positions counted before removal."""
-    return kept_tokens(spread_lines(_lines(spark, folder)))
+    return kept_tokens(_lines(spark, folder))
 
 
 def word_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -174,12 +157,12 @@ def word_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def word_count_dehyphenated(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences of each distinct dehyphenated token, stop words kept."""
-    return word_counts(line_tokens(spread_lines(_lines(spark, folder)), dehyphenated_tokens))
+    return word_counts(line_tokens(_lines(spark, folder), dehyphenated_tokens))
 
 
 def word_count_by_source(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts per source file after stop-word removal."""
-    lines = spread_lines(_lines(spark, folder))
+    lines = _lines(spark, folder)
     tokens = lines.select("source", F.explode(space_tokens("line")).alias("token")).where(~is_stop_word("token"))
     return tokens.groupBy("source", F.col("token").alias("word")).agg(F.count(F.lit(1)).alias("count"))
 
@@ -201,12 +184,12 @@ def top_fraction(spark: SparkSession, folder: str) -> DataFrame:
 
 def corpus_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One row: lines, hash-sampled lines, tokens, kept tokens and distinct words."""
-    return summary(spread_lines(_lines(spark, folder)))
+    return summary(_lines(spark, folder))
 
 
 def vocabulary_size_estimate(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct kept words estimated by HyperLogLog++ (relative standard error about 1.15%, so the 5% bound is over four standard errors)."""
-    est = approx_distinct(kept_tokens(spread_lines(_lines(spark, folder))), "token", relative_sd=0.015)
+    est = approx_distinct(kept_tokens(_lines(spark, folder)), "token", relative_sd=0.015)
     return est.select(F.col("estimate").alias("n_words_estimate"))
 
 
@@ -216,7 +199,7 @@ def top_words_approx(spark: SparkSession, folder: str, n: int = 100, counters: i
     With ``counters = 1000`` every estimate is within ``N / 1001`` (below
     0.1% of the kept tokens) of the exact count.
     """
-    tokens = kept_tokens(spread_lines(_lines(spark, folder)))
+    tokens = kept_tokens(_lines(spark, folder))
     return frequent_items(tokens, "token", n, counters).select(F.col("value").alias("word"), "est_count")
 
 
@@ -270,7 +253,7 @@ def top_vocabulary_export(spark: SparkSession, folder: str, out: str | None = No
     return with_position(parsed, frequency_order(), "rank").select("rank", "line")
 
 
-def corpus_statistics_job(spark: SparkSession, folder: str, out: str | None = None, corpus: str | None = None) -> DataFrame:
+def corpus_statistics_job(spark: SparkSession, folder: str, out: str | None = None, corpus: str | None = None, tasks: int | None = None) -> DataFrame:
     """The whole corpus run.
 
     Reads the lines, counts lines, sampled lines, tokens and distinct words,
@@ -279,9 +262,14 @@ def corpus_statistics_job(spark: SparkSession, folder: str, out: str | None = No
     plain text files to use instead of the folder's corpus table.  Lines are tokenized
     once: the counts of every token (stop words included) are checkpointed
     and shared by the histogram, the ranking and the summary.
+
+    Pass ``tasks`` to spread the lines over that many tasks first, which helps
+    when the corpus lies in a few large pieces.
     """
     out = out or fresh_folder(spark, "corpus_statistics_job")
-    lines = spread_lines(corpus_lines(spark, corpus) if corpus else _lines(spark, folder))
+    lines = corpus_lines(spark, corpus) if corpus else _lines(spark, folder)
+    if tasks:
+        lines = lines.repartition(tasks, "line_id")
     checkpoint_root(spark)
     per_token = token_counts(lines).checkpoint(eager=True)
     counts = kept_word_counts(per_token)

@@ -18,10 +18,9 @@ from pyspark.sql import functions as F
 from tabletext.functions.matches import match_result, match_year, normalize_key, opponent, plays_in, venue
 from tabletext.functions.numbers import leading_int
 from tabletext.operators.aggregates import grouped_count, grouped_rows, with_percent_of_total
-from tabletext.operators.joins import lookup_left_join
 from tabletext.operators.ranking import top_per_group
 from tabletext.session import checkpoint_root, fresh_folder
-from tabletext.sources.csv import write_csv_text
+from tabletext.sources.csv import read_csv_text, write_csv_text
 from tabletext.sources.tables import read_table
 
 FOCUS_TEAM = "Varnesia"
@@ -37,13 +36,7 @@ def host_lookup(grounds: DataFrame) -> DataFrame:
 def with_host(matches: DataFrame, grounds: DataFrame) -> DataFrame:
     """Add ``host_country`` by normalized ground name, keeping the match's own spelling."""
     lookup = host_lookup(grounds).select(F.col("ground").alias("_lookup_ground"), "host_country")
-    joined = lookup_left_join(
-        matches.select(*MATCH_COLUMNS),
-        lookup,
-        normalize_key("ground"),
-        normalize_key("_lookup_ground"),
-        derived_from=grounds,
-    )
+    joined = matches.join(lookup, normalize_key("ground") == normalize_key("_lookup_ground"), "left")
     return joined.select(*MATCH_COLUMNS, "host_country")
 
 
@@ -119,15 +112,18 @@ def avg_margin_by_year(base: DataFrame, suffix: str = RUNS_SUFFIX) -> DataFrame:
     )
 
 
+def by_team(matches: DataFrame) -> DataFrame:
+    """Each row of ``matches`` once per team that played, named in ``team``."""
+    teams = F.filter(F.array_distinct(F.array("team_1", "team_2")), lambda t: t.isNotNull())
+    return matches.select("*", F.explode(teams).alias("team"))
+
+
 def every_team_matches(matches: DataFrame, grounds: DataFrame) -> DataFrame:
     """Each match once per team that played in it, with result and opponent from that team's side.
 
     The host lookup runs once per match, before the rows are doubled.
     """
-    hosted = with_host(matches, grounds)
-    teams = F.filter(F.array_distinct(F.array("team_1", "team_2")), lambda t: t.isNotNull())
-    per_team = hosted.select("*", F.explode(teams).alias("team"))
-    return per_team.select(
+    return by_team(with_host(matches, grounds)).select(
         "team",
         *MATCH_COLUMNS,
         "host_country",
@@ -147,9 +143,15 @@ def head_to_head_all_teams(per_team: DataFrame) -> DataFrame:
     return grouped_rows(per_team, ["team", "other_team", "match_result"], "matches_played")
 
 
-def results_by_year(per_team: DataFrame) -> DataFrame:
-    """Every team's match counts per year of play and result, from its own viewpoint."""
-    return grouped_rows(per_team.withColumn("match_year", match_year("match_date")), ["team", "match_year", "match_result"], "matches_played")
+def results_by_year(matches: DataFrame) -> DataFrame:
+    """Every team's match counts per year of play and result, from its own viewpoint.
+
+    Rows with the same scorecard are copies of one match, which counts once.
+    """
+    per_team = by_team(matches.select(*MATCH_COLUMNS).dropDuplicates(["scorecard"])).select(
+        "team", match_year("match_date").alias("match_year"), match_result(F.col("team")).alias("match_result")
+    )
+    return grouped_rows(per_team, ["team", "match_year", "match_result"], "matches_played")
 
 
 # Queries over a folder of tables.
@@ -215,7 +217,7 @@ def head_to_head_all_teams_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def team_results_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Every team's match counts per year of play and result."""
-    return results_by_year(every_team_matches(*_tables(spark, folder)))
+    return results_by_year(read_table(spark, folder, "odi_matches"))
 
 
 def normalized_lookup_join(spark: SparkSession, folder: str) -> DataFrame:
@@ -285,7 +287,7 @@ def team_match_report(spark: SparkSession, folder: str, out: str | None = None,
     for name, report in reports.items():
         path = f"{out}/{name}"
         write_csv_text(report, path, mode="overwrite")
-        rows.append((team, name, path, report.count()))
+        rows.append((team, name, path, read_csv_text(spark, path).count()))
     return spark.createDataFrame(rows, "team string, report string, path string, n_rows long")
 
 
@@ -418,7 +420,13 @@ HEAD_TO_HEAD_ALL_TEAMS_SQL = _ALL_TEAMS_SQL + """
 SELECT team, other_team, match_result, count(*) AS matches_played FROM per_team GROUP BY team, other_team, match_result
 """
 
-TEAM_RESULTS_BY_YEAR_SQL = _ALL_TEAMS_SQL + """
+TEAM_RESULTS_BY_YEAR_SQL = """
+WITH played AS (SELECT DISTINCT ON (scorecard) * FROM odi_matches),
+teams AS (SELECT *, team_1 AS team FROM played
+  UNION ALL SELECT *, team_2 FROM played WHERE team_2 IS NOT NULL AND team_2 IS DISTINCT FROM team_1),
+per_team AS (SELECT *,
+    CASE WHEN trim(winner, ' ') = team THEN 'Win' WHEN trim(winner, ' ') = 'no result' THEN 'No Result'
+         WHEN trim(winner, ' ') = 'tied' THEN 'Tie' ELSE 'Loss' END AS match_result FROM teams)
 SELECT team, right(match_date, 4) AS match_year, match_result, count(*) AS matches_played
 FROM per_team GROUP BY 1, 2, 3
 """

@@ -30,9 +30,11 @@ AGE_BOUND = 50
 
 
 class HotIds:
-    """Ids that hold a large share of the roster, health or policy rows.
+    """Ids that hold more rows of a table than an average shuffle partition.
 
-    Found once from small samples and reused by every join of a run.
+    Found once from small samples and reused by every join of a run.  Common
+    health ids that the roster lacks, such as a placeholder, can match nobody:
+    ``unlisted`` names them, and their rows are dropped before the join.
     """
 
     def __init__(self, roster: DataFrame, health: DataFrame, policies: DataFrame | None = None):
@@ -42,25 +44,16 @@ class HotIds:
         if policies is not None:
             sides["policies"] = (policies, "id")
         found = hot_keys_of(sides)
-        self.health = found["health"]
-        self.roster = found["roster"]
-        self.policies = found.get("policies", [])
-        self._roster_df = roster
-        self._linked_health: list | None = None
-
-    @property
-    def linked_health(self) -> list:
-        """Hot health ids that the roster also lists.
-
-        These occur in the linked roster-health rows, so a policy join may
-        salt them on that side.  Looked up once, with the ids as a pushed-down
-        filter on the roster scan.
-        """
-        if self._linked_health is None:
-            ids = [k for k, _ in self.health]
-            found = self._roster_df.where(F.col("id").isin(ids)).select("id").distinct().collect() if ids else []
-            self._linked_health = [r["id"] for r in found]
-        return self._linked_health
+        common = [k for k, _ in found["health"]]
+        listed = roster.where(F.col("id").isin(common)).select("id").distinct().collect() if common else []
+        known = {r["id"] for r in listed}
+        self.unlisted = [k for k in common if k not in known]
+        self.health = self._hot([(k, s) for k, s in found["health"] if k in known])
+        self.roster = self._hot(found["roster"])
+        self.policies = self._hot(found.get("policies", []))
+
+    def _hot(self, ids: list) -> list:
+        return [(k, share) for k, share in ids if share > 1 / self.partitions]
 
     def salts(self, *groups: list) -> int:
         return salt_count([s for g in groups for _, s in g], self.partitions)
@@ -80,7 +73,8 @@ def health_links(roster: DataFrame, health: DataFrame, hot: HotIds | None = None
     """
     hot = hot or HotIds(roster, health)
     people = roster.select("id", "name", "age")
-    other = health.select(F.col("id").alias("health_id"), *HEALTH_COLUMNS)
+    listed = health.where(~F.col("id").isin(hot.unlisted)) if hot.unlisted else health
+    other = listed.select(F.col("id").alias("health_id"), *HEALTH_COLUMNS)
     if positions:
         people = people.withColumn(ROW_POSITIONS[0], F.monotonically_increasing_id())
         other = other.withColumn(ROW_POSITIONS[1], F.monotonically_increasing_id())
@@ -130,7 +124,7 @@ def policy_links(
     if linked is None:
         linked = health_links(roster, health, hot, positions=True)
     other = linked.select(*LINKED_COLUMNS, *ROW_POSITIONS).withColumnRenamed("id", "linked_id")
-    hot_linked = sorted(set(hot.linked_health) | {k for k, _ in hot.roster})
+    hot_linked = sorted({k for k, _ in hot.health + hot.roster})
     joined = salted_left_join(
         policies.select("id", "payer", "datevalidation", "amount"),
         other,
@@ -309,15 +303,21 @@ def csv_sink(spark: SparkSession, folder: str, out: str | None = None) -> DataFr
     return export_csv(roster, out or fresh_folder(spark, "csv_sink"))
 
 
+def linked_policies_export(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Export every policy with its holder's roster and health rows as headed CSV; return them read back."""
+    roster, health = _people(spark, folder)
+    links = policy_links(roster, health, read_table(spark, folder, "person_insurance"))
+    return export_csv(links, out or fresh_folder(spark, "linked_policies_export"))
+
+
 def records_linkage_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The whole record-linking run.
 
     Finds hot ids once for all joins, links roster and health records once
     (frozen with a checkpoint on the shared folder), exports from it the
     records of people under fifty, links every policy to its holder from the
-    same linked rows, and exports per-payer totals.  Returns one row per
-    output with its folder (empty for the in-memory policy linkage) and row
-    count.
+    same linked rows, exports those too, and exports per-payer totals.  Returns
+    one row per output with its folder and row count.
     """
     out = out or fresh_folder(spark, "records_linkage_job")
     roster, health = _people(spark, folder)
@@ -328,10 +328,10 @@ def records_linkage_job(spark: SparkSession, folder: str, out: str | None = None
     young = linked.where(numerically_below("age", AGE_BOUND)).select(*LINKED_COLUMNS)
     under = export_csv(young, f"{out}/people_under_{AGE_BOUND}")
     totals = export_csv(payer_totals(policies), f"{out}/payer_totals")
-    policy_rows = policy_links(roster, health, policies, hot, linked=linked)
+    policy_rows = export_csv(policy_links(roster, health, policies, hot, linked=linked), f"{out}/policy_links")
     counts = [
         ("people_under_age", f"{out}/people_under_{AGE_BOUND}", under.count()),
-        ("policy_links", "", policy_rows.count()),
+        ("policy_links", f"{out}/policy_links", policy_rows.count()),
         ("payer_totals", f"{out}/payer_totals", totals.count()),
     ]
     return spark.createDataFrame(counts, "output string, path string, n_rows long")

@@ -51,10 +51,7 @@ def read_csv_text(
         # The declared names are applied by position; the header line is
         # skipped, not checked against them.
         reader = reader.option("enforceSchema", True)
-    df = reader.csv(path)
-    if columns is None:
-        df = df.select([df[c].cast("string").alias(c) for c in df.columns])
-    return df
+    return reader.csv(path)
 
 
 def write_csv_text(

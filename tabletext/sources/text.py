@@ -9,15 +9,18 @@ from pyspark.sql import functions as F
 def read_lines(spark: SparkSession, path: str, *, line_sep: str | None = None) -> DataFrame:
     """Read text files (a file, folder or glob) as one ``line`` row per line.
 
-    Blank lines are kept.  By default ``\\n``, ``\\r\\n`` and ``\\r`` all end a
-    line, so a carriage return before the line feed is not part of the line.
-    Pass ``line_sep="\\n"`` to keep carriage returns inside lines, as when
-    reading back text this library wrote.  Large files are split across tasks.
+    Blank lines are kept.  By default a line ends at ``\\n``, and one carriage
+    return before it is not part of the line; others stay.  Pass
+    ``line_sep="\\n"`` to keep that one too, as when reading back text this
+    library wrote.  Large files are split across tasks.
     """
-    reader = spark.read
-    if line_sep is not None:
-        reader = reader.option("lineSep", line_sep)
-    return reader.text(path).withColumnRenamed("value", "line")
+    lines = spark.read.option("lineSep", line_sep or "\n").text(path)
+    return lines.select((F.col("value") if line_sep else _without_return("value")).alias("line"))
+
+
+def _without_return(line: str) -> Column:
+    """``line`` without one carriage return at its end."""
+    return F.when(F.endswith(F.col(line), F.lit("\r")), F.expr(f"left({line}, length({line}) - 1)")).otherwise(F.col(line))
 
 
 def write_lines(df: DataFrame, line: Column | str, path: str, *, mode: str = "errorifexists") -> None:
@@ -45,9 +48,9 @@ def corpus_lines(spark: SparkSession, path: str) -> DataFrame:
     same on every read of the same files.  A carriage return before a line
     feed ends the line and is not part of it.
     """
-    lines = spark.read.text(path)
+    lines = spark.read.option("lineSep", "\n").text(path)
     return lines.select(
         F.monotonically_increasing_id().alias("line_id"),
         F.col("_metadata.file_path").alias("source"),
-        F.col("value").alias("line"),
+        _without_return("value").alias("line"),
     )

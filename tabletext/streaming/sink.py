@@ -11,17 +11,19 @@ Layout under the table folder, with batches grouped into epochs of
   input.
 * ``snapshots/upto=<n>/``: at the last batch of every epoch, the whole
   current table as of batch ``n``.
-
-Reading takes the latest snapshot and lists and reads only the one epoch of
-changes after it, keeping for every key the row of the latest batch that
-changed it, NULL keys included.  Both the files listed and the rows read are
-bounded by the table size plus one epoch of changes, however long the stream
-has run.
+* ``complete/upto=<n>/``: one row, written after that snapshot.  A snapshot
+  without it was interrupted and is never read; the replayed batch writes it
+  anew from the snapshot before.
+
+Reading takes the latest complete snapshot and only the one epoch of changes
+after it, keeping for every key the row of the latest batch that changed it,
+NULL keys included.  A running stream removes what it wrote itself once two
+newer snapshots make it useless.
 """
 
 from __future__ import annotations
 
-import re
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +34,16 @@ EPOCH_COLUMN = "epoch"
 SNAPSHOT_COLUMN = "upto"
 
 
+def _if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` returns, or None if nothing was written there yet."""
+    try:
+        return read()
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return None
+
+
 class UpsertTable:
     def __init__(self, path: str, keys: list[str], schema: str, *, compact_every: int = 20):
         if compact_every < 1:
@@ -40,6 +52,7 @@ class UpsertTable:
         self.keys = keys
         self.schema = schema
         self.compact_every = compact_every
+        self._written: dict[str, int] = {}
 
     @property
     def changes(self) -> str:
@@ -54,26 +67,41 @@ class UpsertTable:
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
         """Write the changed rows of micro-batch ``batch_id`` (idempotent per batch id)."""
-        folder = f"{self.changes}/{EPOCH_COLUMN}={self._epoch(batch_id)}/{BATCH_COLUMN}={batch_id}"
-        changed.write.mode("overwrite").parquet(folder)
-        if (batch_id + 1) % self.compact_every == 0:
-            current = self.read(changed.sparkSession, upto=batch_id)
-            current.write.mode("overwrite").parquet(f"{self.snapshots}/{SNAPSHOT_COLUMN}={batch_id}")
+        spark = changed.sparkSession
+        epoch = self._epoch(batch_id)
+        self._write(changed, f"{self.changes}/{EPOCH_COLUMN}={epoch}/{BATCH_COLUMN}={batch_id}", epoch)
+        if (batch_id + 1) % self.compact_every or batch_id in self._complete(spark):
+            return
+        current = self.read(spark, upto=batch_id)
+        self._write(current, f"{self.snapshots}/{SNAPSHOT_COLUMN}={batch_id}", epoch + 1)
+        done = spark.range(1).select(F.lit(batch_id).alias("done"))
+        self._write(done, f"{self.path}/complete/{SNAPSHOT_COLUMN}={batch_id}", epoch + 1)
+        self._remove_older(spark, epoch)
+
+    def _write(self, rows: DataFrame, folder: str, last_use: int) -> None:
+        """Write a folder that no reader needs once the snapshot of an epoch after ``last_use`` is complete."""
+        rows.write.mode("overwrite").parquet(folder)
+        self._written[folder] = last_use
+
+    def _remove_older(self, spark: SparkSession, epoch: int) -> None:
+        """Delete folders that this object wrote and that the last two snapshots replace."""
+        jvm = spark.sparkContext._jvm
+        for folder in [f for f, last_use in self._written.items() if last_use < epoch]:
+            path = jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+            del self._written[folder]
+
+    def _complete(self, spark: SparkSession) -> set[int]:
+        """Batch ids of the complete snapshots."""
+        found = _if_present(lambda: spark.read.parquet(f"{self.path}/complete"))
+        return set() if found is None else {r["done"] for r in found.select("done").collect()}
 
     def _latest_snapshot(self, spark: SparkSession, upto: int | None) -> int | None:
-        try:
-            files = spark.read.parquet(self.snapshots).inputFiles()
-        except AnalysisException:
-            return None
-        ids = {int(m.group(1)) for f in files if (m := re.search(rf"{SNAPSHOT_COLUMN}=(\d+)", f))}
-        ids = {i for i in ids if upto is None or i <= upto}
-        return max(ids) if ids else None
+        return max((i for i in self._complete(spark) if upto is None or i <= upto), default=None)
 
     def _changes_of_epoch(self, spark: SparkSession, epoch: int) -> DataFrame | None:
-        try:
-            return spark.read.option("basePath", self.changes).parquet(f"{self.changes}/{EPOCH_COLUMN}={epoch}")
-        except AnalysisException:
-            return None
+        folder = f"{self.changes}/{EPOCH_COLUMN}={epoch}"
+        return _if_present(lambda: spark.read.option("basePath", self.changes).parquet(folder))
 
     def read(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
         """The current table (or as of batch ``upto``): per key, the values of its latest change."""

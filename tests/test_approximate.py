@@ -61,3 +61,13 @@ def test_partition_listing_lists_every_value_once(spark, folder):
         spans[r.partition_id] = (min(lo, r.value), max(hi, r.value))
     ordered = sorted(spans.values())
     assert all(a[1] < b[0] for a, b in zip(ordered, ordered[1:]))
+
+
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_equally_frequent_words_still_give_a_full_list(spark, partitions):
+    from tabletext.operators.sketches import frequent_items
+
+    words = spark.range(15_000).selectExpr("concat('w', id % 5000) AS word").repartition(partitions)
+    rows = frequent_items(words, "word", 100, 1000).collect()
+    assert len(rows) == 100
+    assert all(3 - 15_000 / 1001 <= r.est_count <= 3 for r in rows)

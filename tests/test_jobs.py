@@ -45,8 +45,9 @@ def test_records_linkage_job(spark, tables, scratch):
     totals = totals.select("payer", totals.total_amount.cast("double").alias("total_amount"))
     cols, rows = duckdb_rows(sf001, records.SUM_BY_PAYER_SQL)
     assert_same_rows(totals, cols, rows)
-    _, linked = duckdb_rows(sf001, records.CHAINED_OUTER_JOIN_SQL)
+    cols, linked = duckdb_rows(sf001, records.CHAINED_OUTER_JOIN_SQL)
     assert summary["policy_links"].n_rows == len(linked)
+    assert_same_rows(read_csv_text(spark, summary["policy_links"].path, null_token="null", multi_line=True), cols, linked)
 
 
 def test_team_match_report(spark, tables, scratch):

@@ -88,15 +88,12 @@ def test_all_teams_agree_with_single_team(spark):
         assert h_single == h_multi
 
 
-def test_lookup_join_fallback_matches_broadcast(spark):
-    m = spark.createDataFrame(MATCHES, MATCH_SCHEMA)
-    g = spark.createDataFrame([("x", *r, "t1", "t2") for r in GROUNDS], "scorecard string, ground string, host_country string, team_1 string, team_2 string")
-    from tabletext.functions.matches import normalize_key
-    from tabletext.operators.joins import lookup_left_join
-
-    lookup = matches.host_lookup(g).withColumnRenamed("ground", "lg")
-    wide = lookup_left_join(m, lookup, normalize_key("ground"), normalize_key("lg"))
-    narrow = lookup_left_join(m, lookup, normalize_key("ground"), normalize_key("lg"), max_broadcast_rows=0)
-    key = lambda r: tuple("" if v is None else v for v in r)
-    assert sorted(wide.collect(), key=key) == sorted(narrow.collect(), key=key)
-    assert wide.count() == 12
+def test_results_by_year_count_every_match_once(spark):
+    # Made-up matches: the second row is a copy, and the ground has two spellings in the listing.
+    rows = [("S1", "Pelora", "Varnesia", "Pelora ", "5 runs", "Oval", "Mar 3, 1999")] * 2
+    rows += [("S2", "Pelora", None, "tied", "", "oval", "Mar 4, 1999"), ("S3", "Varnesia", "Pelora", "no result", "", "x", None)]
+    got = {tuple(r) for r in matches.results_by_year(spark.createDataFrame(rows, MATCH_SCHEMA)).collect()}
+    assert got == {
+        ("Pelora", "1999", "Win", 1), ("Varnesia", "1999", "Loss", 1), ("Pelora", "1999", "Tie", 1),
+        ("Pelora", None, "No Result", 1), ("Varnesia", None, "No Result", 1),
+    }

@@ -56,7 +56,7 @@ def test_skew_safe_join_finds_hot_keys(spark, skewed):
     left, right = skewed
     ldf = spark.createDataFrame(left, "k string, lv string")
     rdf = spark.createDataFrame(right, "rk string, rv string")
-    found = dict(hot_keys(rdf, "rk", sample_fraction=1.0, min_share=0.1, min_sampled_rows=1))
+    found = dict(hot_keys(rdf, "rk", sample_fraction=1.0, min_share=0.1))
     assert "hotR" in found and None not in found
     got = skew_safe_left_join(ldf, rdf, "k", "rk", sample_fraction=1.0, min_share=0.05)
     assert sorted((tuple(r) for r in got.collect()), key=_key) == brute_left_join(left, right)
@@ -180,6 +180,16 @@ def test_hot_keys_keep_key_types(spark):
 
     longs = spark.createDataFrame([(7,)] * 50 + [(i,) for i in range(50)], "k long")
     texts = spark.createDataFrame([("7",)] * 50 + [(str(i),) for i in range(50)], "k string")
-    found = hot_keys_of({"longs": (longs, "k"), "texts": (texts, "k")}, sample_fraction=1.0, min_share=0.2, min_sampled_rows=1)
+    found = hot_keys_of({"longs": (longs, "k"), "texts": (texts, "k")}, sample_fraction=1.0, min_share=0.2)
     assert [k for k, _ in found["longs"]] == [7]
     assert [k for k, _ in found["texts"]] == ["7"]
+
+
+def test_comparisons_name_columns_that_one_table_lacks(spark):
+    from tabletext.operators.setops import except_rows, table_diff
+
+    one, two = spark.range(1).selectExpr("id AS a", "id AS b"), spark.range(1).selectExpr("id AS a", "id AS c")
+    for compare in (except_rows, table_diff):
+        for left, right in ((one, two), (one, one.drop("b")), (one.drop("b"), one)):
+            with pytest.raises(ValueError, match="table lacks"):
+                compare(left, right)

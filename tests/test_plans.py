@@ -30,7 +30,7 @@ def test_word_count_combines_before_the_shuffle(spark, sf001):
     # Formatted plans number nodes from the scan upwards: the partial count must
     # come before the exchange that hashes on the token.
     assert plan.index("partial_count(1)") < plan.index("hashpartitioning(token")
-    assert "ReadSchema: struct<line_id:bigint,line:string>" in plan
+    assert "ReadSchema: struct<line:string>" in plan
 
 
 def test_projection_prunes_columns(spark, sf001):
@@ -38,10 +38,26 @@ def test_projection_prunes_columns(spark, sf001):
     assert "ReadSchema: struct<ground:string,host_country:string>" in plan
 
 
-def test_roster_health_join_is_salted(spark, sf001):
-    plan = plan_text(records.left_outer_join(spark, sf001))
-    assert plan.count("explode(") >= 2
-    assert "_tt_salt" in plan
+def people(spark, roster_ids, health_ids):
+    """Made-up roster and health rows for the given ids."""
+    roster = spark.createDataFrame([(i, "n", "30") for i in roster_ids], "id string, name string, age string")
+    rows = [(i, "Ok", "1", "2") for i in health_ids]
+    return roster, spark.createDataFrame(rows, "id string, vital string, diagnosis string, procedure string")
+
+
+def test_a_common_id_outside_the_roster_is_dropped_before_a_plain_join(spark):
+    roster, health = people(spark, map(str, range(1, 3000)), ["0"] * 6000 + [str(i) for i in range(1, 3000)])
+    hot = records.HotIds(roster, health)
+    assert hot.unlisted == ["0"] and not hot.health
+    plan = plan_text(records.health_links(roster, health, hot))
+    assert "_tt_salt" not in plan
+
+
+def test_a_common_id_of_the_roster_is_salted(spark):
+    roster, health = people(spark, map(str, range(1, 3000)), ["7"] * 6000 + [str(i) for i in range(1, 3000)])
+    hot = records.HotIds(roster, health)
+    assert [k for k, _ in hot.health] == ["7"] and "_tt_salt" in plan_text(records.health_links(roster, health, hot))
+    assert records.health_links(roster, health, hot).count() == 6000 + 2999
 
 
 def test_shares_use_a_scalar_subquery_not_a_window(spark, sf001):

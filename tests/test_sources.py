@@ -122,3 +122,15 @@ def test_apply_partitions_runs_per_partition(spark):
     assert len(by_part) == 3
     spans = sorted((min(v), max(v)) for v in by_part.values())
     assert all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
+
+
+def test_header_names_with_dots_and_returns_inside_lines(spark, scratch):
+    from pathlib import Path
+
+    from tabletext.sources.csv import read_csv_text
+    from tabletext.sources.text import read_lines
+
+    Path(scratch, "dots.csv").write_text("Match.Date,a b\n1,2\n")
+    assert [r.asDict() for r in read_csv_text(spark, f"{scratch}/dots.csv").collect()] == [{"Match.Date": "1", "a b": "2"}]
+    Path(scratch, "lines.txt").write_bytes(b"a\rb\r\n\r\r\n\nend")
+    assert [r.line for r in read_lines(spark, f"{scratch}/lines.txt").collect()] == ["a\rb", "\r", "", "end"]

@@ -106,3 +106,23 @@ def test_upsert_table_compaction(spark, scratch):
         assert {r.k: r.v for r in table.read(spark).collect()} == expected
     assert os.path.isdir(f"{scratch}/t/snapshots/upto=3")
     assert {r.k: r.v for r in table.read(spark, upto=2).collect()} == {"a": 2, "b": 1, None: 5, "c": 1}
+
+
+def test_interrupted_snapshot_is_ignored_and_written_anew(spark, scratch):
+    from tabletext.streaming.sink import UpsertTable
+
+    def batch(i):
+        return spark.createDataFrame([(f"k{i}", i)], "k string, v long")
+
+    table = UpsertTable(f"{scratch}/t", ["k"], "k string, v long", compact_every=2)
+    for i in range(3):
+        table.upsert(batch(i), i)
+    # What a crash in the middle of the next snapshot leaves: some rows and no completion row.
+    batch(3).write.parquet(f"{scratch}/t/changes/epoch=1/batch_id=3")
+    batch(3).write.parquet(f"{scratch}/t/snapshots/upto=3")
+    again = UpsertTable(f"{scratch}/t", ["k"], "k string, v long", compact_every=2)
+    assert {r.k: r.v for r in again.read(spark).collect()} == {f"k{i}": i for i in range(2)} | {"k2": 2, "k3": 3}
+    for i in range(3, 9):
+        again.upsert(batch(i), i)
+        assert {r.k: r.v for r in again.read(spark).collect()} == {f"k{j}": j for j in range(i + 1)}
+    assert not os.path.exists(f"{scratch}/t/snapshots/upto=3") and os.path.exists(f"{scratch}/t/snapshots/upto=7")
