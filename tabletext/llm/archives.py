@@ -86,7 +86,7 @@ def arc_records(data: bytes) -> Iterator[dict]:
         record = dict(zip(names, fields))
         headers, payload = split_http(content)
         digest = sha1_digest(payload)
-        name = hashlib.md5("\n".join([*fields, sha1_digest(content)]).encode()).hexdigest()
+        name = hashlib.md5("\n".join([*fields, digest]).encode() + headers).hexdigest()
         yield {
             "type": "response" if headers else "resource",
             "record_id": f"<urn:uuid:{name[:8]}-{name[8:12]}-{name[12:16]}-{name[16:20]}-{name[20:]}>",
