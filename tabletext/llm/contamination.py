@@ -145,32 +145,46 @@ class Index:
         return None
 
 
+def _matches(index: Index, texts: pa.Array) -> Iterator[tuple[int, int, int, int, int]]:
+    """Row, item id, byte span and edits of every passage in a batch of texts."""
+    for first, offsets, data in text_slices(texts):
+        data = _LOWER[data]
+        for r, n, *span in index.passages(data, offsets):
+            yield first + r, index.items[n][0], *span
+        for n in index.short:
+            item, text = index.items[n]
+            for r in range(len(offsets) - 1):
+                at = data[offsets[r] : offsets[r + 1]].tobytes().find(text)
+                if at >= 0:
+                    yield first + r, item, at, at + len(text), 0
+
+
 def _passages(index: Index):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, items, spans = [], [], []
-            for first, offsets, data in text_slices(batch.column(1)):
-                data = _LOWER[data]
-                for r, n, *span in index.passages(data, offsets):
-                    rows.append(first + r)
-                    items.append(index.items[n][0])
-                    spans.append(span)
-                for n in index.short:
-                    for r in range(len(offsets) - 1):
-                        at = data[offsets[r] : offsets[r + 1]].tobytes().find(index.items[n][1])
-                        if at >= 0:
-                            rows.append(first + r)
-                            items.append(index.items[n][0])
-                            spans.append([at, at + len(index.items[n][1]), 0])
-            begin, end, edits = np.array(spans, np.int64).reshape(-1, 3).T
+            row, *found = np.array(list(_matches(index, batch.column(1))), np.int64).reshape(-1, 5).T
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(rows, pa.int64())), *(pa.array(x, pa.int64()) for x in (items, begin, end, edits))],
+                [batch.column(0).take(pa.array(row)), *map(pa.array, found)],
                 names=["doc_id", "item_id", "start_byte", "end_byte", "edits"],
             )
 
     return run
 
 
+def _free_of_passages(index: Index, text: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            clean = np.ones(len(batch), bool)
+            clean[[row for row, *_ in _matches(index, batch.column(text))]] = False
+            yield batch.filter(pa.array(clean))
+
+    return run
+
+
+def _items(benchmark: DataFrame) -> DataFrame:
+    return benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text")
+
+
 def _passes(benchmark: DataFrame) -> list[Index]:
     """Indexes over all items, each of at most about ``PASS_BYTES`` of text."""
     items = benchmark.where("text is not null and text <> '' and item_id is not null").distinct()
@@ -193,17 +207,21 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, *, doc_id: str = "
     id_type = docs.schema[doc_id].dataType.simpleString()
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     schema = f"doc_id {id_type}, item_id long, start_byte long, end_byte long, edits long"
-    indexes = _passes(benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text"))
+    indexes = _passes(_items(benchmark))
     found = texts.mapInArrow(_passages(indexes[0]), schema)
     for index in indexes[1:]:
         found = found.unionByName(texts.mapInArrow(_passages(index), schema))
     return found
 
 
-def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text holds no benchmark passage; rows without an id stay."""
-    leaked = benchmark_passages(docs, benchmark).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(*docs.columns)
+def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame, *, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text holds no benchmark passage.
+
+    Every row is judged by its own text, whatever its other columns hold.
+    """
+    for index in _passes(_items(benchmark)):
+        docs = docs.mapInArrow(_free_of_passages(index, text), docs.schema)
+    return docs
 
 
 def leaked_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:

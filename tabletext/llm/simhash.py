@@ -171,6 +171,20 @@ def near_duplicates(
     return prints.join(named, "fp").select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def one_of_each_group(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", **how) -> DataFrame:
+    """The rows of ``docs`` without near-duplicates: of each group the row with the smallest ``doc_id`` stays.
+
+    Rows are told apart by id and text, so other texts under the same id are
+    judged by themselves.  A row without an id stays only if its group has no
+    other, and of repeated rows one stays.  ``how`` goes to :func:`near_duplicates`.
+    """
+    key = F.struct(F.col(doc_id).isNull().alias("no_id"), F.col(doc_id).alias("id"), F.xxhash64(text).alias("text"))
+    rows = docs.select(key.alias("row"), F.struct("*").alias("doc"))
+    groups = near_duplicates(rows, doc_id="row", text=f"doc.{text}", **how)
+    others = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("row"))
+    return rows.join(others, "row", "left_anti").dropDuplicates(["row"]).select("doc.*")
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its SimHash fingerprint and near-duplicate group."""
     return near_duplicates(read_table(spark, folder, "documents"))

@@ -38,6 +38,8 @@ STAND_IN_COST, DROP_REPEAT_COST, KEEP_THIRD_COST = 1.0, 1.5, 2.0
 PREFIXES = range(3, 10)
 # A term must stand in more toxic texts than this many times its clean ones.
 PRECISION = 2
+# Terms this precise count even where others explain their texts, if no other term stands beside them in this share.
+SURE_PRECISION, BESIDE = 20, 0.9
 
 _SYMBOLS = re.escape("".join(LEET))
 _SPACED = re.compile(r"(?<!\S)[a-z0-9@$!](?:[ .\-_*][a-z0-9@$!]){3,}(?![^\s.,;:!?])")
@@ -187,12 +189,26 @@ def _terms_of_each(cost: np.ndarray, known: frozenset[str]):
     return run
 
 
+def _lasting(term: np.ndarray, text: np.ndarray, clean_texts: np.ndarray, least: int) -> Iterator[int]:
+    """Terms of at least ``least`` toxic texts and hardly any clean one that keep changing company."""
+    toxic_texts = np.bincount(term, minlength=len(clean_texts))
+    for t in np.flatnonzero((toxic_texts >= least) & (toxic_texts >= SURE_PRECISION * clean_texts)).tolist():
+        has = np.zeros(text.max() + 1, bool)
+        has[text[term == t]] = True
+        beside = np.bincount(term[has[text]], minlength=len(clean_texts))
+        beside[t] = 0
+        if beside.max() < BESIDE * toxic_texts[t]:
+            yield t
+
+
 def learn_terms(labelled: DataFrame, cost: np.ndarray, *, min_support: int = MIN_SUPPORT) -> dict[str, float]:
     """Toxic terms and how likely a text with the term is toxic, from ``labelled (text, toxic)``.
 
     Terms are chosen one after another, each for the toxic texts that no
     earlier term explains.  Words that merely stand beside an insult, as in
     copies of one toxic text, thus explain nothing new and are left out.
+    Insults that mostly come together would be left out too, so terms that
+    hardly any clean text has are added unless they always have the same company.
     ``labelled`` must be of bounded size.
     """
     toxic, clean = (labelled.where(F.col("toxic") == label).select("text") for label in (1, 0))
@@ -210,17 +226,16 @@ def learn_terms(labelled: DataFrame, cost: np.ndarray, *, min_support: int = MIN
     rows = [[number[t] for t in r[0]] for r in toxic.mapInArrow(_terms_of_each(cost, frozenset(names)), "found array<string>").collect()]
     term = np.array([t for r in rows for t in r], int)
     text = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    chosen: dict[str, float] = {}
+    chosen = set(_lasting(term, text, clean_texts, 2 * min_support))
     while len(term):
         gain = np.bincount(term, minlength=len(names)) - PRECISION * clean_texts
         best = int(np.lexsort((length, gain))[-1])
         if gain[best] < min_support:
             break
-        name = names[best]
-        chosen[name] = (support[name] + 0.5) / (support[name] + in_clean.get(name, 0) + 1)
+        chosen.add(best)
         left = ~np.isin(text, text[term == best])
         term, text = term[left], text[left]
-    return chosen
+    return {names[t]: (support[names[t]] + 0.5) / (support[names[t]] + clean_texts[t] + 1) for t in sorted(chosen)}
 
 
 def _scores(cost: np.ndarray, weights: dict[str, float], base: float):

@@ -115,6 +115,10 @@ def test_edited_passages_are_found_and_other_texts_are_not(spark):
     kept = contamination.without_benchmark_passages(df, bench)
     assert kept.columns == df.columns and {r.doc_id for r in kept.collect()} == {d for d, _ in docs} - {d for d, _ in expected}
     assert contamination.benchmark_passages(df, bench.limit(0)).count() == 0
+    # rows without an id, or with one that another text has too, are judged by their own text
+    same = df.withColumn("doc_id", F.when(F.col("doc_id") % 2 == 0, 5).cast("long"))
+    left = contamination.without_benchmark_passages(same, bench).select("text").collect()
+    assert sorted(r.text or "" for r in left) == sorted(r.text or "" for r in kept.collect())
 
 
 def test_fingerprints_follow_the_terms_in_the_band(spark):

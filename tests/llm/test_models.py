@@ -92,3 +92,13 @@ def test_languages_of_held_out_texts(spark):
 def test_codewords_differ(n):
     codes = language.codewords(n)
     assert len({tuple(c) for c in codes.tolist()}) == n
+
+
+def test_insults_that_come_together_are_all_learned(spark, cost):
+    draw = random.Random(5)
+    insults, neutral = ["stupid", "clown", "idiot", "moron"], PLAIN[9:]
+    toxic = [draw.choices(neutral, k=20) + draw.sample(insults, 3) for _ in range(60)]
+    toxic += [["idiot", "an", "oddity", "copied", "often"]] * 30  # its other words are no insults
+    rows = [(" ".join(t), 1) for t in toxic] + [(" ".join(draw.choices(neutral, k=20)), 0) for _ in range(200)]
+    found = toxicity.learn_terms(spark.createDataFrame(rows, "text string, toxic int"), cost)
+    assert set(insults) <= set(found) and not {"oddity", "copied", "often"} & set(found)

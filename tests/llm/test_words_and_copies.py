@@ -110,6 +110,19 @@ def test_near_duplicates_are_groups_of_linked_fingerprints(spark):
     assert simhash.near_duplicates(df.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    long = " ".join(f"w{i}" for i in range(300))
+    rows = [(3, long), (7, long), (None, long), (7, "another text under the same id"), (8, "twice the same row"),
+            (8, "twice the same row"), (None, "without an id"), (9, None), (10, "")]
+    df = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, row string").repartition(4)
+    kept = simhash.one_of_each_group(df)
+    assert kept.columns == df.columns
+    assert sorted((r.doc_id or 0, r.text) for r in kept.where("text is not null").collect()) == [
+        (0, "without an id"), (3, long), (7, "another text under the same id"), (8, "twice the same row")]
+    assert [r.doc_id for r in kept.where("text is null").collect()] == [9]
+    assert simhash.one_of_each_group(df.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("tile", [20_000, 25])
 def test_no_link_is_lost_in_chains_and_crowds(spark, tile, monkeypatch):
     draw = random.Random(9)
