@@ -107,7 +107,11 @@ def fit(labelled: DataFrame, *, max_per_language: int = MAX_PER_LANGUAGE) -> Mod
     """
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
     usable = labelled.where("doc_id is not null and lang is not null and text is not null")
-    chosen = usable.select("doc_id", "lang").withColumn("_n", rank).where(F.col("_n") <= max_per_language)
+    # Of a large language only the lowest hashes, about twice as many as needed, are ranked: ranking takes one task each.
+    sizes = usable.groupBy("lang").agg(F.count(F.lit(1)).alias("_size"))
+    place = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    near = usable.select("doc_id", "lang").join(F.broadcast(sizes), "lang").where(place * F.col("_size") < 2 * max_per_language)
+    chosen = near.withColumn("_n", rank).where(F.col("_n") <= max_per_language)
     texts = usable.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id", "left_semi")  # bounded by the sample
     rows = texts.select("lang", "text").mapInArrow(_sample_features, "lang string, x binary").collect()
     if not rows:
