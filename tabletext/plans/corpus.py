@@ -19,7 +19,7 @@ from tabletext.operators.sampling import sample_fixed, sample_fraction
 from tabletext.operators.sketches import approx_distinct, frequent_items
 from tabletext.session import checkpoint_root, fresh_folder
 from tabletext.sources.tables import read_table
-from tabletext.sources.text import corpus_lines, read_written_lines, write_lines
+from tabletext.sources.text import corpus_lines, read_numbered_lines, read_written_lines, write_lines
 
 SAMPLE_SEED = 123
 SAMPLE_FRACTION = 0.01
@@ -241,16 +241,13 @@ def frequency_histogram_export(spark: SparkSession, folder: str, out: str | None
 def top_vocabulary_export(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the top half of the vocabulary as ``(word,count)`` lines in rank order; read back with rank.
 
-    The ranked rows are sorted by rank across partitions, and part files are
-    numbered in partition order, so the files read in name order keep the
-    rank order.  The returned rank is recomputed from the lines read back.
+    The ranked rows already lie in rank order across partitions, and part
+    files are numbered in partition order, so the files read in name order
+    keep it.  The returned rank is each line's place in those files.
     """
     out = out or fresh_folder(spark, "top_vocabulary")
-    write_lines(vocabulary_lines(top_vocabulary(_counts(spark, folder))).orderBy("rank"), "line", out, mode="errorifexists")
-    back = read_written_lines(spark, out)
-    word, count = parse_vocabulary_line()
-    parsed = back.select("line", word.alias("word"), count.alias("count"))
-    return with_position(parsed, frequency_order(), "rank").select("rank", "line")
+    write_lines(vocabulary_lines(top_vocabulary(_counts(spark, folder))), "line", out, mode="errorifexists")
+    return read_numbered_lines(spark, out, "rank").orderBy("rank")
 
 
 def corpus_statistics_job(spark: SparkSession, folder: str, out: str | None = None, corpus: str | None = None, tasks: int | None = None) -> DataFrame:
@@ -274,7 +271,7 @@ def corpus_statistics_job(spark: SparkSession, folder: str, out: str | None = No
     per_token = token_counts(lines).checkpoint(eager=True)
     counts = kept_word_counts(per_token)
     write_lines(histogram_lines(counts), "line", f"{out}/frequency_histogram", mode="errorifexists")
-    top = vocabulary_lines(top_vocabulary(counts)).orderBy("rank")
+    top = vocabulary_lines(top_vocabulary(counts))
     write_lines(top, "line", f"{out}/top_vocabulary", mode="errorifexists")
     return summary(lines, per_token).select(
         "*",

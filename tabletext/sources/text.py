@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tabletext.session import checkpoint_root
+
 
 def read_lines(spark: SparkSession, path: str, *, line_sep: str | None = None) -> DataFrame:
     """Read text files (a file, folder or glob) as one ``line`` row per line.
@@ -40,6 +42,25 @@ def read_written_lines(spark: SparkSession, path: str) -> DataFrame:
     return read_lines(spark, path, line_sep="\n")
 
 
+def read_numbered_lines(spark: SparkSession, path: str, name: str = "place") -> DataFrame:
+    """Like :func:`read_written_lines`, with each line's 1-based place ``name`` in the files read in name order.
+
+    Nothing is sorted but one small row per file split, which says how many
+    lines lie before it.
+    """
+    checkpoint_root(spark)
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("value").alias("line"),
+        F.struct("_metadata.file_name", "_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_id"),
+    ).checkpoint()  # the ids must be the same for the counts and the lines
+    splits = lines.groupBy("_split").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    starts = splits.select("_split", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    place = F.col("_before") + F.col("_id") - F.col("_first") + 1
+    return lines.join(F.broadcast(starts), "_split").select(place.alias(name), "line")
+
+
 def corpus_lines(spark: SparkSession, path: str) -> DataFrame:
     """Text files (a file, folder or glob) as corpus lines: ``line_id``, ``source``, ``line``.
 

@@ -8,7 +8,7 @@ import pytest
 
 from tabletext.sources.csv import read_csv_text, write_csv_text
 from tabletext.sources.files import load_table, save_table
-from tabletext.sources.text import read_lines, read_written_lines, write_lines
+from tabletext.sources.text import read_lines, read_numbered_lines, read_written_lines, write_lines
 
 # Made-up rows: the names and notes are invented for the test.
 ROWS = [
@@ -134,3 +134,16 @@ def test_header_names_with_dots_and_returns_inside_lines(spark, scratch):
     assert [r.asDict() for r in read_csv_text(spark, f"{scratch}/dots.csv").collect()] == [{"Match.Date": "1", "a b": "2"}]
     Path(scratch, "lines.txt").write_bytes(b"a\rb\r\n\r\r\n\nend")
     assert [r.line for r in read_lines(spark, f"{scratch}/lines.txt").collect()] == ["a\rb", "\r", "", "end"]
+
+
+def test_numbered_lines_follow_the_files_in_name_order(spark, scratch):
+    lines = [f"line {i}" if i % 7 else "" for i in range(500)]
+    rows = spark.createDataFrame(list(enumerate(lines)), "n long, line string").repartitionByRange(5, "n").sortWithinPartitions("n")
+    write_lines(rows, "line", f"{scratch}/numbered")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300b")  # several splits a file
+    try:
+        got = read_numbered_lines(spark, f"{scratch}/numbered", "n").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert sorted((r.n, r.line) for r in got) == list(enumerate(lines, 1))
