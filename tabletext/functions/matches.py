@@ -65,6 +65,13 @@ def opponent(team: Column | str, team_1: Column | str = "team_1", team_2: Column
     return F.when(F.trim(_c(team_1)) == t, _c(team_2)).otherwise(_c(team_1))
 
 
+def match_day(date_text: Column | str) -> Column:
+    """The first day of ``Mon D, YYYY`` or ``Mon D-E, YYYY`` as a date, NULL if that is no real date."""
+    parts = r"^([A-Z][a-z]{2} [0-9]{1,2})(?:-[0-9]+)?(, [0-9]{4})$"
+    day = F.regexp_replace(_c(date_text), parts, "$1$2")
+    return F.when(_c(date_text).rlike(parts), F.try_to_date(day, "MMM d, yyyy"))
+
+
 def match_year(date_text: Column | str) -> Column:
     """The last four characters of the date text, the whole value if shorter; no parsing."""
     return F.right(_c(date_text), F.lit(4))

@@ -20,10 +20,11 @@ def union_all(first: DataFrame, second: DataFrame) -> DataFrame:
 
 
 def _same_columns(left: DataFrame, right: DataFrame) -> list[str]:
-    """The columns of both tables; an error names those that only one has."""
+    """The columns of both tables; an error names those that only one has, and lists both tables' columns."""
     lacking = {"right": set(left.columns) - set(right.columns), "left": set(right.columns) - set(left.columns)}
     if any(lacking.values()):
-        raise ValueError("; ".join(f"the {side} table lacks {sorted(names)}" for side, names in lacking.items() if names))
+        told = [f"the {side} table lacks {sorted(names)}" for side, names in lacking.items() if names]
+        raise ValueError("; ".join([*told, f"left columns: {left.columns}", f"right columns: {right.columns}"]))
     return left.columns
 
 
@@ -57,3 +58,34 @@ def table_diff(left: DataFrame, right: DataFrame, side: str = "side", extra: str
         F.when(F.col("_net") > 0, F.lit("left")).otherwise(F.lit("right")).alias(side),
         F.abs(F.col("_net")).cast("bigint").alias(extra),
     )
+
+
+def compare_columns(left: DataFrame, right: DataFrame, key: str, *, strict: bool = False) -> DataFrame:
+    """One row per column name of either table: who has the column, and where shared ones disagree.
+
+    ``side`` is ``both``, ``left`` or ``right``.  For a column of both tables,
+    ``n_left_only`` and ``n_right_only`` count the distinct (key, value) pairs,
+    as text, that only one table has; NULL equals NULL.  Both are NULL for other
+    columns.  All columns are compared in one aggregate.  With ``strict``,
+    differing column names are an error that lists both tables' names.
+    """
+    if strict:
+        _same_columns(left, right)
+    shared = [c for c in left.columns if c in right.columns]
+    if key not in shared:
+        raise ValueError(f"both tables need the key column {key!r}; left columns: {left.columns}, right columns: {right.columns}")
+
+    def pairs(table: DataFrame, on_left: bool) -> DataFrame:
+        values = [F.struct(F.lit(c).alias("column_name"), table[c].cast("string").alias("value")) for c in shared]
+        return table.select(table[key].cast("string").alias("key"), F.lit(on_left).alias("on_left"), F.inline(F.array(*values)))
+
+    found = pairs(left, True).unionByName(pairs(right, False)).groupBy("column_name", "key", "value").agg(
+        F.bool_and("on_left").alias("left_only"), F.bool_and(~F.col("on_left")).alias("right_only")
+    )
+    counts = found.groupBy("column_name").agg(
+        F.count_if("left_only").alias("n_left_only"), F.count_if("right_only").alias("n_right_only")
+    )
+    sides = [(c, "both" if c in shared else "left") for c in left.columns] + [(c, "right") for c in right.columns if c not in shared]
+    names = left.sparkSession.createDataFrame(sides, "column_name string, side string")
+    in_both = [F.when(F.col("side") == "both", F.coalesce(n, F.lit(0))).alias(n) for n in ("n_left_only", "n_right_only")]
+    return names.join(counts, "column_name", "left").select("column_name", "side", *in_both)

@@ -9,7 +9,7 @@ a distributed sort plus per-partition offsets rather than a one-task window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabletext.functions.sampling import in_hash_sample
@@ -25,6 +25,7 @@ SAMPLE_SEED = 123
 SAMPLE_FRACTION = 0.01
 TOP_FRACTION = 0.5
 FIRST_N = 10
+DISTINCTIVE_WORDS = 10
 LINE_TAG = "corpus"
 
 
@@ -43,6 +44,28 @@ def word_counts(tokens: DataFrame) -> DataFrame:
     return tokens.groupBy(F.col("token").alias("word")).agg(F.count(F.lit(1)).alias("count"))
 
 
+def word_counts_by_source(lines: DataFrame) -> DataFrame:
+    """Occurrences of each distinct kept token per source: ``source``, ``word``, ``count``."""
+    tokens = lines.select("source", F.explode(space_tokens("line")).alias("token")).where(~is_stop_word("token"))
+    return tokens.groupBy("source", F.col("token").alias("word")).agg(F.count(F.lit(1)).alias("count"))
+
+
+def distinctive_words(lines: DataFrame, n: int = DISTINCTIVE_WORDS) -> DataFrame:
+    """The ``n`` words that set each source apart: ``source``, ``rank``, ``word``, ``count``, ``score``.
+
+    A word scores its count in the source times the logarithm of all sources
+    over those that have the word, so a word of every source scores 0.  Ties
+    go to the smaller word.
+    """
+    sources = lines.agg(F.count_distinct("source")).scalar()
+    counts = word_counts_by_source(lines)
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("having"))
+    score = F.round(F.col("count") * F.log(sources / F.col("having")), 6)
+    scored = counts.join(spread, "word").select("source", "word", "count", score.alias("score"))
+    best = F.row_number().over(Window.partitionBy("source").orderBy(F.desc("score"), "word"))
+    return scored.withColumn("rank", best).where(F.col("rank") <= n).select("source", "rank", "word", "count", "score")
+
+
 def frequency_histogram(counts: DataFrame) -> DataFrame:
     """For each word count, the number of distinct words having it."""
     return counts.groupBy("count").agg(F.count(F.lit(1)).alias("n_words"))
@@ -162,9 +185,12 @@ def word_count_dehyphenated(spark: SparkSession, folder: str) -> DataFrame:
 
 def word_count_by_source(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts per source file after stop-word removal."""
-    lines = _lines(spark, folder)
-    tokens = lines.select("source", F.explode(space_tokens("line")).alias("token")).where(~is_stop_word("token"))
-    return tokens.groupBy("source", F.col("token").alias("word")).agg(F.count(F.lit(1)).alias("count"))
+    return word_counts_by_source(_lines(spark, folder))
+
+
+def distinctive_words_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten words that set each source file apart from the others."""
+    return distinctive_words(_lines(spark, folder))
 
 
 def frequency_histogram_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -310,6 +336,15 @@ WORD_COUNT_SQL = _SPACE_TOKENS_SQL + "SELECT word, count FROM counts"
 
 WORD_COUNT_BY_SOURCE_SQL = _SPACE_TOKENS_SQL + "SELECT source, token AS word, count(*) AS count FROM kept GROUP BY source, token"
 
+DISTINCTIVE_WORDS_SQL = _SPACE_TOKENS_SQL + """
+, per_source AS (SELECT source, token AS word, count(*) AS count FROM kept GROUP BY source, token),
+scored AS (
+  SELECT *, round(count * ln((SELECT count(DISTINCT source) FROM book_lines) / count(*) OVER (PARTITION BY word)), 6) AS score
+  FROM per_source)
+SELECT source, CAST(row_number() OVER (PARTITION BY source ORDER BY score DESC, word) AS INTEGER) AS rank, word, count, score
+FROM scored QUALIFY rank <= 10
+"""
+
 FREQUENCY_HISTOGRAM_SQL = _SPACE_TOKENS_SQL + 'SELECT count, count(*) AS n_words FROM counts GROUP BY count'
 
 FREQUENCY_HISTOGRAM_EXPORT_SQL = _SPACE_TOKENS_SQL + """

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabletext.functions.matches import match_result, match_year, normalize_key, opponent, plays_in, venue
+from tabletext.functions.matches import match_day, match_result, match_year, normalize_key, opponent, plays_in, venue
 from tabletext.functions.numbers import leading_int
 from tabletext.operators.aggregates import grouped_count, grouped_rows, with_percent_of_total
 from tabletext.operators.ranking import top_per_group
@@ -154,6 +154,55 @@ def results_by_year(matches: DataFrame) -> DataFrame:
     return grouped_rows(per_team, ["team", "match_year", "match_result"], "matches_played")
 
 
+def winning_streaks(matches: DataFrame) -> DataFrame:
+    """Each team's longest run of consecutive wins, with the dates of its first and last match.
+
+    Matches without a real date are left out, and rows with the same
+    scorecard are one match.  A win belongs to the run numbered by the matches
+    not won before it.  Those are counted inside a year and added up over the
+    few yearly sums, so no task has to sort all matches of a team.  The
+    earliest of equally long runs counts; a team without wins has 0 and no dates.
+    """
+    dated = matches.dropDuplicates(["scorecard"]).select(
+        "scorecard", F.trim("team_1").alias("team_1"), F.trim("team_2").alias("team_2"), F.trim("winner").alias("winner"),
+        match_day("match_date").alias("day"),
+    ).where(F.col("day").isNotNull())
+    won = F.coalesce(F.col("winner") == F.col("team"), F.lit(False))
+    played = by_team(dated).select("team", F.year("day").alias("year"), "day", "scorecard", won.alias("won"))
+    not_won = F.count_if(~F.col("won"))
+    earlier = Window.partitionBy("team").orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    yearly = played.groupBy("team", "year").agg(not_won.alias("n")).select(
+        "team", "year", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")
+    )
+    in_year = Window.partitionBy("team", "year").orderBy("day", "scorecard").rowsBetween(Window.unboundedPreceding, 0)
+    numbered = played.withColumn("in_year", not_won.over(in_year)).join(yearly, ["team", "year"])
+    day = F.when(F.col("won"), F.col("day"))
+    runs = numbered.groupBy("team", (F.col("before") + F.col("in_year")).alias("run")).agg(
+        F.count_if("won").alias("n_wins"), F.min(day).alias("first_date"), F.max(day).alias("last_date")
+    )
+    return top_per_group(runs, ["team"], [-F.col("n_wins"), F.col("run")], ["n_wins", "first_date", "last_date"])
+
+
+def ground_directory(matches: DataFrame, grounds: DataFrame) -> DataFrame:
+    """One row per ground, whatever its spelling, with the host country that most listing rows name.
+
+    ``n_hosts`` above 1 shows conflicting hosts, 0 a missing one; ``n_spellings``
+    counts the listing's spellings and ``n_matches`` the matches played there.
+    Ties go to the smallest host name.
+    """
+    key = normalize_key("ground").alias("ground_key")
+    listed = grounds.where("ground is not null").select(key, "ground", F.trim("host_country").alias("host"))
+    spellings = listed.groupBy("ground_key").agg(F.count_distinct("ground").alias("n_spellings"))
+    votes = listed.where("host <> ''").groupBy("ground_key", "host").agg(F.count(F.lit(1)).alias("votes"))
+    hosts = votes.groupBy("ground_key").agg(
+        F.min(F.struct(-F.col("votes"), "host"))["host"].alias("host_country"), F.count(F.lit(1)).alias("n_hosts")
+    )
+    played = matches.where("ground is not null").groupBy(key).agg(F.count_distinct("scorecard").alias("n_matches"))
+    joined = spellings.join(played, "ground_key", "full").join(hosts, "ground_key", "left")
+    counts = ["n_hosts", "n_spellings", "n_matches"]
+    return joined.fillna(0, counts).select("ground_key", "host_country", *counts)
+
+
 # Queries over a folder of tables.
 
 
@@ -220,6 +269,16 @@ def team_results_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return results_by_year(read_table(spark, folder, "odi_matches"))
 
 
+def winning_streaks_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Every team's longest run of consecutive wins."""
+    return winning_streaks(read_table(spark, folder, "odi_matches"))
+
+
+def ground_directory_query(spark: SparkSession, folder: str) -> DataFrame:
+    """One host country per ground, with signs of conflicting or missing hosts."""
+    return ground_directory(*_tables(spark, folder))
+
+
 def normalized_lookup_join(spark: SparkSession, folder: str) -> DataFrame:
     """Every match with the host country of its ground, matched ignoring case and outer spaces."""
     return with_host(*_tables(spark, folder))
@@ -430,3 +489,37 @@ per_team AS (SELECT *,
 SELECT team, right(match_date, 4) AS match_year, match_result, count(*) AS matches_played
 FROM per_team GROUP BY 1, 2, 3
 """
+
+WINNING_STREAKS_SQL = r"""
+WITH played AS (
+  SELECT DISTINCT scorecard, trim(team_1, ' ') AS team_1, trim(team_2, ' ') AS team_2, trim(winner, ' ') AS winner,
+    CAST(try_strptime(regexp_replace(match_date, '-[0-9]+,', ','), '%b %d, %Y') AS DATE) AS day
+  FROM odi_matches),
+teams AS (
+  SELECT team_1 AS team, * FROM played UNION SELECT team_2, * FROM played WHERE team_2 IS NOT NULL),
+numbered AS (
+  SELECT team, day, coalesce(winner = team, false) AS won,
+    count(*) FILTER (WHERE winner IS DISTINCT FROM team) OVER (PARTITION BY team ORDER BY day, scorecard) AS run
+  FROM teams WHERE day IS NOT NULL),
+runs AS (
+  SELECT team, run, count(*) FILTER (WHERE won) AS n_wins, min(day) FILTER (WHERE won) AS first_date,
+    max(day) FILTER (WHERE won) AS last_date
+  FROM numbered GROUP BY team, run)
+SELECT team, n_wins, first_date, last_date FROM runs
+QUALIFY row_number() OVER (PARTITION BY team ORDER BY n_wins DESC, run) = 1
+"""
+
+GROUND_DIRECTORY_SQL = """
+WITH listed AS (
+  SELECT lower(trim(ground, ' ')) AS ground_key, ground, nullif(trim(host_country, ' '), '') AS host
+  FROM ground_hosts WHERE ground IS NOT NULL),
+played AS (SELECT lower(trim(ground, ' ')) AS ground_key, scorecard FROM odi_matches WHERE ground IS NOT NULL),
+keys AS (SELECT ground_key FROM listed UNION SELECT ground_key FROM played)
+SELECT ground_key,
+  (SELECT host FROM listed l WHERE l.ground_key = k.ground_key AND host IS NOT NULL
+    GROUP BY host ORDER BY count(*) DESC, host LIMIT 1) AS host_country,
+  (SELECT count(DISTINCT host) FROM listed l WHERE l.ground_key = k.ground_key) AS n_hosts,
+  (SELECT count(DISTINCT ground) FROM listed l WHERE l.ground_key = k.ground_key) AS n_spellings,
+  (SELECT count(DISTINCT scorecard) FROM played p WHERE p.ground_key = k.ground_key) AS n_matches
+FROM keys k
+"""

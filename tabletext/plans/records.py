@@ -210,6 +210,36 @@ def unlinked_health(roster: DataFrame, health: DataFrame) -> DataFrame:
     )
 
 
+def person_summary(roster: DataFrame, health: DataFrame, policies: DataFrame) -> DataFrame:
+    """One row per roster id: health records, policies and insured amount, each counted by itself.
+
+    Records and policies are reduced to one row per id before they meet the
+    roster, so neither multiplies the other and a very common id stays cheap.
+    Counts are 0 and the amount NULL where there is nothing to count.
+    """
+    records = health.groupBy("id").agg(F.count(F.lit(1)).alias("n_records"))
+    bought = policies.groupBy("id").agg(
+        F.count(F.lit(1)).alias("n_policies"), F.sum(decimal_text_to_double("amount")).alias("total_amount")
+    )
+    people = roster.select("id", "name", "age").dropDuplicates(["id"])
+    joined = people.join(records, "id", "left").join(bought, "id", "left")
+    return joined.fillna(0, ["n_records", "n_policies"]).select("id", "name", "age", "n_records", "n_policies", "total_amount")
+
+
+def repaired_ids(roster: DataFrame, health: DataFrame) -> DataFrame:
+    """``(id, person_id, link)`` for every distinct health id that names somebody in the roster.
+
+    An id is tried as it is (``exact``), then without outer spaces and then
+    also without leading zeros (``repaired``); the first that the roster has counts.
+    """
+    trimmed = F.trim("id")
+    tries = F.array("id", trimmed, F.regexp_replace(trimmed, "(?s)^0+(.)", "$1"))
+    tried = health.select("id").distinct().select("id", F.posexplode(tries).alias("step", "person_id"))
+    known = tried.join(roster.select(F.col("id").alias("person_id")).distinct(), "person_id", "left_semi")
+    first = known.groupBy("id").agg(F.min(F.struct("step", "person_id")).alias("first"))
+    return first.select("id", "first.person_id", F.when(F.col("first.step") == 0, "exact").otherwise("repaired").alias("link"))
+
+
 def export_csv(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as one headed CSV folder (replacing it) and return the rows read back."""
     write_csv_text(df, path, mode="overwrite", null_token="null")
@@ -297,6 +327,26 @@ def unlinked_health_ids(spark: SparkSession, folder: str) -> DataFrame:
     return unlinked_health(roster, health)
 
 
+def person_summary_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Health records, policies and insured amount of every person of the roster."""
+    return person_summary(*_people(spark, folder), read_table(spark, folder, "person_insurance"))
+
+
+def relinked_health_records(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Every health record with the person it names, spoilt ids repaired.
+
+    Records that still name nobody are written unchanged to the new folder
+    ``out`` as a Parquet table of their own.
+    """
+    roster, health = _people(spark, folder)
+    checkpoint_root(spark)
+    people = repaired_ids(roster, health).checkpoint()
+    columns = ["id", *HEALTH_COLUMNS]
+    unlinked = health.select(*columns).join(people, "id", "left_anti")
+    unlinked.write.parquet(out or fresh_folder(spark, "unlinked_health_records"))
+    return health.join(people, "id").select("person_id", *columns, "link")
+
+
 def csv_sink(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the roster as headed CSV (NULL as ``null``, values untrimmed) and read it back."""
     roster = read_table(spark, folder, "person_demo").select("id", "name", "age")
@@ -398,6 +448,25 @@ WHERE (regexp_matches(datevalidation, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$')
 GROUP BY payer
 """
 
+PERSON_SUMMARY_SQL = f"""
+SELECT DISTINCT id, name, age,
+  (SELECT count(*) FROM person_health h WHERE h.id = d.id) AS n_records,
+  (SELECT count(*) FROM person_insurance i WHERE i.id = d.id) AS n_policies,
+  (SELECT sum({_num_sql('amount')}) FROM person_insurance i WHERE i.id = d.id) AS total_amount
+FROM person_demo d
+"""
+
+RELINKED_HEALTH_RECORDS_SQL = r"""
+WITH people AS (SELECT DISTINCT id FROM person_demo)
+SELECT coalesce(a.id, b.id, c.id) AS person_id, h.id, h.vital, h.diagnosis, h.procedure,
+  CASE WHEN a.id IS NULL THEN 'repaired' ELSE 'exact' END AS link
+FROM person_health h
+LEFT JOIN people a ON a.id = h.id
+LEFT JOIN people b ON b.id = trim(h.id, ' ')
+LEFT JOIN people c ON c.id = regexp_replace(trim(h.id, ' '), '^0+(.)', '\1')
+WHERE coalesce(a.id, b.id, c.id) IS NOT NULL
+"""
+
 UNLINKED_HEALTH_IDS_SQL = r"""
 WITH per_id AS (SELECT id, count(*) AS n FROM person_health GROUP BY id),
 roster_ids AS (SELECT DISTINCT id FROM person_demo),

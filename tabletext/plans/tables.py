@@ -14,6 +14,7 @@ from tabletext.functions.matches import normalize_key as normalize_key_col
 from tabletext.operators.aggregates import grouped_count as grouped_count_op
 from tabletext.operators.partitions import apply_partitions, range_partitions, tag_partition
 from tabletext.operators.ranking import with_position
+from tabletext.operators.setops import compare_columns
 from tabletext.operators.setops import except_rows as except_rows_op
 from tabletext.operators.setops import table_diff as table_diff_op
 from tabletext.operators.setops import union_all as union_all_op
@@ -72,6 +73,11 @@ def table_diff(spark: SparkSession, folder: str) -> DataFrame:
     return table_diff_op(_matches(spark, folder).select(*cols), _grounds(spark, folder).select(*cols))
 
 
+def table_comparison_report(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """Match list against host listing, column by column: names that one lacks, and values that disagree per match."""
+    return compare_columns(_matches(spark, folder), _grounds(spark, folder), "scorecard", strict=strict)
+
+
 def row_count(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of every input table; Parquet answers a bare count from file footers."""
     counts = [
@@ -122,5 +128,16 @@ net AS (SELECT scorecard, team_1, team_2, sum(d) AS n FROM tagged GROUP BY ALL)
 SELECT scorecard, team_1, team_2, CASE WHEN n > 0 THEN 'left' ELSE 'right' END AS side, CAST(abs(n) AS BIGINT) AS n_extra
 FROM net WHERE n <> 0
 """
+_SHARED_COLUMNS = ("scorecard", "team_1", "team_2", "ground")
+TABLE_COMPARISON_REPORT_SQL = " UNION ALL ".join(
+    f"""
+SELECT '{c}' AS column_name, 'both' AS side,
+  (SELECT count(*) FROM (SELECT scorecard, {c} AS v FROM odi_matches EXCEPT SELECT scorecard, {c} FROM ground_hosts)) AS n_left_only,
+  (SELECT count(*) FROM (SELECT scorecard, {c} AS v FROM ground_hosts EXCEPT SELECT scorecard, {c} FROM odi_matches)) AS n_right_only"""
+    for c in _SHARED_COLUMNS
+) + """
+UNION ALL SELECT unnest(['winner', 'margin', 'match_date']), 'left', NULL, NULL
+UNION ALL SELECT 'host_country', 'right', NULL, NULL
+"""
 RANGE_SOURCE_SQL = "SELECT range AS value FROM range(1, (SELECT count(*) FROM person_demo) + 1)"
 ROW_COUNT_SQL = " UNION ALL ".join(f"SELECT '{t}' AS table_name, count(*) AS n_rows FROM {t}" for t in ALL_TABLES)

@@ -97,3 +97,21 @@ def test_results_by_year_count_every_match_once(spark):
         ("Pelora", "1999", "Win", 1), ("Varnesia", "1999", "Loss", 1), ("Pelora", "1999", "Tie", 1),
         ("Pelora", None, "No Result", 1), ("Varnesia", None, "No Result", 1),
     }
+
+
+def test_winning_streaks_span_years_and_skip_undated_matches(spark):
+    # Made-up matches: A wins four in a row over New Year, B never wins, one row is a copy and one has no real date.
+    days = ["Dec 1, 1999", "Dec 30-31, 1999", "Jan 2, 2000", "Jan 3, 2000", "Feb 30, 2000", "Mar 1, 2000", "Mar 2, 2000"]
+    winners = ["tied", "A", " A ", "A", "B", "A", None]
+    rows = [(f"s{i}", "A", "B ", w, "", "x", d) for i, (w, d) in enumerate(zip(winners, days))]
+    df = spark.createDataFrame([*rows, rows[2], ("s9", "C", None, "C", "", "x", "")], MATCH_SCHEMA)
+    got = {r.team: (r.n_wins, str(r.first_date), str(r.last_date)) for r in matches.winning_streaks(df).collect()}
+    assert got == {"A": (4, "1999-12-30", "2000-03-01"), "B": (0, "None", "None")}
+
+
+def test_ground_directory_takes_the_host_most_rows_name(spark):
+    listing = [("Oval", "A"), ("oval ", " A"), ("Oval", "B"), ("Park", ""), ("Twin", "D"), ("Twin", "C"), (None, "A")]
+    grounds = spark.createDataFrame(listing, "ground string, host_country string")
+    played = spark.createDataFrame([("s1", "OVAL"), ("s1", "OVAL"), ("s2", " oval"), ("s3", "New"), ("s4", None)], "scorecard string, ground string")
+    got = {tuple(r) for r in matches.ground_directory(played, grounds).collect()}
+    assert got == {("oval", "A", 2, 2, 2), ("park", None, 0, 1, 0), ("twin", "C", 2, 1, 0), ("new", None, 0, 0, 1)}

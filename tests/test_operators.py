@@ -193,3 +193,16 @@ def test_comparisons_name_columns_that_one_table_lacks(spark):
         for left, right in ((one, two), (one, one.drop("b")), (one.drop("b"), one)):
             with pytest.raises(ValueError, match="table lacks"):
                 compare(left, right)
+
+
+def test_column_comparison_mirrors_when_tables_are_exchanged(spark):
+    from tabletext.operators.setops import compare_columns
+
+    left = spark.createDataFrame([("a", 1, None), ("a", 1, None), ("b", 2, "x")], "k string, v int, only string")
+    right = spark.createDataFrame([("a", "1", 0), ("b", None, 0), ("c", None, 0)], "k string, v string, other int")
+    got = {tuple(r) for r in compare_columns(left, right, "k").collect()}
+    assert got == {("k", "both", 0, 1), ("v", "both", 1, 2), ("only", "left", None, None), ("other", "right", None, None)}
+    swapped = {(c, {"left": "right", "right": "left"}.get(s, s), b, a) for c, s, a, b in map(tuple, compare_columns(right, left, "k").collect())}
+    assert swapped == got
+    with pytest.raises(ValueError, match="left columns: .*only.* right columns: .*other"):
+        compare_columns(left, right, "k", strict=True)

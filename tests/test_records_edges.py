@@ -78,3 +78,23 @@ def test_vital_shares_sum_to_100(spark):
     shares = records.vital_shares(health).collect()
     assert abs(sum(r.percent for r in shares) - 100.0) < 1e-9
     assert {r.vital: r.percent for r in shares} == {"Ok": 60.0, "": 20.0, "Bad": 20.0}
+
+
+def test_person_summary_counts_sides_separately(spark):
+    demo, health, policies = _tables(spark)
+    got = {r.id: (r.n_records, r.n_policies, r.total_amount) for r in records.person_summary(demo.union(demo), health, policies).collect()}
+    assert got == {"1": (2, 1, 100.0), "2": (1, 1, 50.5), "3": (0, 1, 7.0), "4": (0, 0, None), "5": (0, 0, None), "6": (0, 0, None)}
+
+
+def test_spoilt_ids_are_repaired_only_where_needed(spark):
+    roster = spark.createDataFrame([("7",), ("07",), ("0",), ("0",)], "id string")
+    health = spark.createDataFrame([("7",), ("07",), (" 07 ",), ("007",), ("000",), ("x",), ("",)], "id string")
+    got = {tuple(r) for r in records.repaired_ids(roster, health).collect()}
+    assert got == {("7", "7", "exact"), ("07", "07", "exact"), (" 07 ", "07", "repaired"), ("007", "7", "repaired"), ("000", "0", "repaired")}
+
+
+def test_relinked_and_set_aside_records_are_all_records(spark, odd, scratch):
+    linked = records.relinked_health_records(spark, odd, f"{scratch}/rest").select("id", "vital", "diagnosis", "procedure")
+    rest = spark.read.parquet(f"{scratch}/rest")
+    health = spark.read.parquet(f"{odd}/person_health.parquet").select(*rest.columns)
+    assert rest.count() and linked.unionByName(rest).exceptAll(health).isEmpty() and linked.count() + rest.count() == health.count()
