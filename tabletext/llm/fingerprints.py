@@ -68,14 +68,15 @@ def with_fingerprint(docs: DataFrame, terms: DataFrame, text: str = "text", name
     the band is taken with all its terms, so that it too can be told apart.
     Equal texts have equal fingerprints; an empty or NULL text has no terms.
     """
-    all_terms = docs.withColumn("_cells", term_cells(F.col(text)))
-    found = all_terms.withColumn("_found", F.array_intersect(terms.scalar(), F.col("_cells")))
-    chosen = found.withColumn("_terms", F.when(F.size("_found") > 0, F.col("_found")).otherwise(F.array_sort("_cells")))
+    all_terms = docs.select(F.struct("*").alias("doc"), term_cells(F.col(text)).alias("cells"))
+    found = all_terms.withColumn("found", F.array_intersect(terms.scalar(), F.col("cells")))
+    chosen = found.withColumn("terms", F.when(F.size("found") > 0, F.col("found")).otherwise(F.array_sort("cells")))
 
     draw = Random(5)
     factors = F.array(*[F.lit(draw.getrandbits(40) | 1).cast("long") for _ in range(FAMILIES)])
-    hashes = F.flatten(F.transform(factors, lambda factor: _family(F.col("_terms"), factor)))
-    return chosen.withColumn(name, hashes).drop("_cells", "_found", "_terms")
+    hashes = F.flatten(F.transform(factors, lambda factor: _family(F.col("terms"), factor)))
+    made = chosen.select("doc", hashes.alias("made"))
+    return made.select(*[F.col("doc")[c].alias(c) for c in docs.columns if c != name], F.col("made").alias(name))
 
 
 def likeness(a: Column, b: Column) -> Column:

@@ -45,11 +45,13 @@ def boilerplate_lines(
 
 
 def drop_boilerplate(
-    docs: DataFrame, *, host: str = "source", text: str = "text", ratio: float = BOILERPLATE_RATIO, min_pages: int = MIN_PAGES
+    docs: DataFrame, *, host: str = "source", text: str = "text", ratio: float = BOILERPLATE_RATIO, min_pages: int = MIN_PAGES,
+    counted: str | None = "dropped_lines",
 ) -> DataFrame:
-    """``docs`` with boilerplate lines cut from ``text``; ``dropped_lines`` counts them.
+    """``docs`` with boilerplate lines cut from ``text``; the column ``counted`` tells how many.
 
-    Every row stays, also one whose lines all go.  A NULL text stays NULL.
+    It takes the place of a column of that name; without a name there is no
+    such column.  Every row stays, also one whose lines all go.  A NULL text stays NULL.
     """
     spark = docs.sparkSession
     found = boilerplate_lines(docs, host=host, text=text, ratio=ratio, min_pages=min_pages)
@@ -58,12 +60,16 @@ def drop_boilerplate(
     # Written and read back, the lists have a known size: Spark broadcasts them only if that is small.
     folder = fresh_folder(spark, "boilerplate")
     per_host.write.parquet(folder)
-    joined = docs.join(spark.read.parquet(folder), F.col(host).eqNullSafe(F.col("_host")), "left")
-    lines = F.split(F.col(text), "\n")
+    whole = docs.select(F.struct("*").alias("_doc"))
+    joined = whole.join(spark.read.parquet(folder), F.col("_doc")[host].eqNullSafe(F.col("_host")), "left")
+    old = F.col("_doc")[text]
+    lines = F.split(old, "\n")
     kept = F.filter(lines, lambda line: ~F.array_contains("_lines", line_key(line)))
-    cut = F.when(F.col("_lines").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))
-    dropped = F.when(F.col("_lines").isNull() | F.col(text).isNull(), F.lit(0)).otherwise(F.size(lines) - F.size(kept))
-    return joined.select(*[cut.alias(c) if c == text else docs[c] for c in docs.columns], dropped.alias("dropped_lines"))
+    cut = F.when(F.col("_lines").isNull(), old).otherwise(F.array_join(kept, "\n"))
+    dropped = F.when(F.col("_lines").isNull() | old.isNull(), F.lit(0)).otherwise(F.size(lines) - F.size(kept))
+    done = joined.select("_doc", cut.alias("_cut"), dropped.alias("_dropped"))
+    columns = [(F.col("_cut") if c == text else F.col("_doc")[c]).alias(c) for c in docs.columns if c != counted]
+    return done.select(*columns, *([F.col("_dropped").alias(counted)] if counted else []))
 
 
 def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:

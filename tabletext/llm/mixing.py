@@ -98,10 +98,10 @@ def mix(
     weights = source_weights(source_tokens(own), **target).checkpoint()
     blocks = F.greatest(F.ceil(weights.agg(F.sum("quota")).scalar() / block_tokens), F.lit(1))
     known = weights.select(F.col("source").alias("_source"), "documents", F.col("tokens").alias("_all"), "quota")
-    epochs = F.greatest(F.ceil(F.col("quota") / F.col("_all")), F.lit(1))
+    epochs = F.greatest(F.ceil(F.try_divide("quota", "_all")), F.lit(1))  # sources without words have one
     copies = (
         own.join(known, F.col("source").eqNullSafe(F.col("_source")))
-        .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.coalesce(epochs, F.lit(1)) - 1)))
+        .withColumn("epoch", F.explode(F.sequence(F.lit(0), epochs - 1)))
         .withColumn("_order", F.xxhash64(F.lit(seed), "epoch", "doc_id", "_key"))
         # chunks of a source in random order; their token sums give each chunk's start
         .withColumn("_chunk", F.floor(F.pmod("_order", F.lit(1 << 32)) / (1 << 32) * F.ceil(F.col("documents") / CHUNK_DOCUMENTS)))
@@ -118,7 +118,7 @@ def mix(
         .withColumn("_offset", F.col("_start") + F.col("_upto") - F.col("tokens"))
         .where((F.col("_offset") < F.col("quota")) | ((F.col("epoch") == 0) & (F.col("tokens") == 0)))
     )
-    block = F.least(F.floor(F.coalesce(F.col("_offset") / F.col("quota"), F.lit(0)) * blocks), blocks - 1)
+    block = F.least(F.floor(F.coalesce(F.try_divide("_offset", "quota"), F.lit(0)) * blocks), blocks - 1)
     shuffled = Window.partitionBy("block").orderBy(F.xxhash64(F.lit(seed), "_order", "source"), "doc_id")
     return placed.withColumn("block", block).select(
         "block", F.row_number().over(shuffled).alias("position"), "doc_id", "source", "epoch", "tokens"

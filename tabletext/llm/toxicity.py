@@ -244,7 +244,7 @@ def _scores(cost: np.ndarray, weights: dict[str, float], base: float):
         starts = {k: {b for t in weights if t[-1] == "*" and len(b := t.rstrip("*")) == k} for k in PREFIXES}
         for batch in batches:
             score, evidence = [], []
-            for words in restored_words(batch.column("_text"), cost):
+            for words in restored_words(batch.column("text"), cost):
                 found = words & whole
                 for k, known in starts.items():
                     if known:
@@ -255,15 +255,15 @@ def _scores(cost: np.ndarray, weights: dict[str, float], base: float):
                 score.append(1 - clean)
                 evidence.append(sorted(found))
             yield pa.RecordBatch.from_arrays(
-                [*batch.drop_columns(["_text"]).columns, pa.array(score, pa.float64()), pa.array(evidence, pa.list_(pa.string()))],
-                names=[*(n for n in batch.schema.names if n != "_text"), "_score", "_evidence"],
+                [batch.column("doc"), pa.array(score, pa.float64()), pa.array(evidence, pa.list_(pa.string()))],
+                names=["doc", "score", "evidence"],
             )
 
     return run
 
 
 def scored(docs: DataFrame, labels: DataFrame, *, doc_id: str = "doc_id", text: str = "text", max_labelled: int = MAX_LABELLED) -> DataFrame:
-    """``docs`` with ``_score``, how toxic a text is from 0 to 1, and ``_evidence``, the terms that say so.
+    """Each row of ``docs`` as struct ``doc``, ``score``, how toxic its text is from 0 to 1, and ``evidence``, the terms that say so.
 
     ``labels (doc_id, toxic)`` are the ones to learn from; NULLs are ignored and
     a document labelled twice is toxic if either label says so.  At most
@@ -279,13 +279,14 @@ def scored(docs: DataFrame, labels: DataFrame, *, doc_id: str = "doc_id", text:
     checkpoint_root(docs.sparkSession)
     labelled = labelled.checkpoint()  # read three times
     weights = learn_terms(labelled, cost)
-    schema = T.StructType([*docs.schema.fields, T.StructField("_score", T.DoubleType()), T.StructField("_evidence", T.ArrayType(T.StringType()))])
-    return docs.withColumn("_text", F.col(text)).mapInArrow(_scores(cost, weights, base=0.02), schema)
+    whole = docs.select(F.struct("*").alias("doc"), F.col(text).alias("text"))
+    schema = T.StructType([whole.schema["doc"], T.StructField("score", T.DoubleType()), T.StructField("evidence", T.ArrayType(T.StringType()))])
+    return whole.mapInArrow(_scores(cost, weights, base=0.02), schema)
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, *, threshold: float = 0.5) -> DataFrame:
     """The rows of ``docs`` that score below ``threshold``."""
-    return scored(docs, labels).where(F.col("_score") < threshold).select(*docs.columns)
+    return scored(docs, labels).where(F.col("score") < threshold).select("doc.*")
 
 
 def held_out(share: int = 5, rest: int = 0) -> Column:
@@ -297,7 +298,6 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity, learned from the labels of documents that are not held out."""
     labels = read_table(spark, folder, "labels").where(~held_out())
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return scored(docs, labels).select(
-        "doc_id", held_out().alias("held_out"), F.col("_score").alias("score"),
-        (F.col("_score") >= 0.5).cast("int").alias("predicted"), F.col("_evidence").alias("evidence"),
+    return scored(docs, labels).select("doc.doc_id", "score", "evidence").select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence"
     )

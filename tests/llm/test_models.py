@@ -57,13 +57,13 @@ def test_held_out_insults_are_caught_and_clean_texts_left_alone(spark):
     rows = made_up_labelled(400, 3)
     docs = spark.createDataFrame([(i, t, "x") for i, t, _ in rows] + [(900, None, "x"), (901, "", "x"), (None, "idiot", "x")], "doc_id long, text string, score string")
     labels = spark.createDataFrame([(i, y) for i, _, y in rows if i % 5] + [(1, None), (None, 1)], "doc_id long, toxic int")
-    got = {r.doc_id: r._score for r in toxicity.scored(docs.repartition(4), labels).collect()}
+    got = {r.doc.doc_id: r.score for r in toxicity.scored(docs.repartition(4), labels).collect()}
     assert all((got[i] >= 0.5) == bool(y) for i, _, y in rows)
     assert 0 <= got[900] == got[901] < 0.5 <= got[None] <= 1
     kept = toxicity.without_toxic(docs, labels)
     assert kept.columns == docs.columns and kept.count() == 302
     assert toxicity.scored(docs.limit(0), labels).count() == 0
-    assert toxicity.scored(docs, labels.limit(0)).where("_score >= 0.5").count() == 0
+    assert toxicity.scored(docs, labels.limit(0)).where("score >= 0.5").count() == 0
 
 
 SYLLABLES = {"xa": ["ka", "lo", "mi", "tu"], "xb": ["schr", "ein", "ung", "ber"], "xc": ["qué", "ción", "ar", "os"], "xd": ["th", "ing", "ea", "ow"]}
