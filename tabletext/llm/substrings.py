@@ -10,6 +10,10 @@ into maximal removal intervals per document.
 Each slice of text first marks the repeats inside itself and sends on one
 occurrence of every window.  A passage that a third of all documents share thus
 reaches its group once per slice, not once per document.
+
+A short run that very many different windows hold would make a large group.  Such
+runs are found in a share of the documents beforehand, and their windows are
+spread over the groups by their own hash, which equal windows share too.
 """
 
 from __future__ import annotations
@@ -27,6 +31,9 @@ from tabletext.sources.tables import read_table
 WINDOW_WORDS = 20
 ANCHOR_WORDS = 8
 GROUP_CHARS = 2_000_000
+# Windows that one anchor may bring to a group, and the share of documents (one in so many) that tells.
+ANCHOR_WINDOWS = 200_000
+COUNTED_SHARE = 16
 
 _RUNS = pa.schema([
     ("bucket", pa.int64()),
@@ -34,10 +41,10 @@ _RUNS = pa.schema([
     ("place", pa.list_(pa.int64())),
     ("n", pa.list_(pa.int32())),
     ("anchor", pa.list_(pa.int64())),
-    ("hash", pa.list_(pa.int32())),
+    ("hash", pa.list_(pa.int64())),
 ])
 _SPANS = pa.schema([("_doc", pa.int64()), ("_text_key", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
-_SPARK_RUNS = "bucket long, doc array<long>, place array<long>, n array<int>, anchor array<long>, hash array<int>"
+_SPARK_RUNS = "bucket long, doc array<long>, place array<long>, n array<int>, anchor array<long>, hash array<long>"
 _SPARK_SPANS = "_doc long, _text_key long, start long, end long"
 
 
@@ -69,7 +76,42 @@ def _earliest(key: np.ndarray, doc: np.ndarray, place: np.ndarray) -> np.ndarray
     return first
 
 
-def _sent_runs(width: int, anchor_width: int, buckets: int):
+def _windows(batch: pa.RecordBatch, width: int, anchor_width: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Per slice of text: each window's document, place, hash and anchor, and whether it occurs first there."""
+    ids, keys = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
+    for first, offsets, data in text_slices(batch.column(2)):
+        starts, ends, row = words(data, offsets)
+        codes = word_hashes(data, starts, ends)
+        inside = np.flatnonzero(row[: max(0, len(row) - width + 1)] == row[width - 1 :])
+        if not len(inside):
+            continue
+        hashes = window_hashes(codes, width)[inside]
+        anchors = sliding_min(window_hashes(codes, anchor_width), width - anchor_width + 1)[inside]
+        doc = ids[first + row[inside]]
+        word = inside - np.searchsorted(row, row[inside])
+        place = (keys[first + row[inside]] << 32) | word
+        yield doc, place, hashes, anchors, _earliest(hashes, doc, place)
+
+
+def _anchor_sizes(width: int, anchor_width: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for *_, anchors, kept in _windows(batch, width, anchor_width):
+                anchor, n = np.unique(anchors[kept], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(anchor.view(np.int64)), pa.array(n)], names=["anchor", "n"])
+
+    return run
+
+
+def common_anchors(texts: DataFrame, width: int, anchor_width: int) -> np.ndarray:
+    """Anchors of more than about ``ANCHOR_WINDOWS`` windows, so there is at most one for so many words of the corpus."""
+    counted = texts.where(F.pmod(F.xxhash64("_doc", "_text_key"), F.lit(COUNTED_SHARE)) == 0)
+    sizes = counted.mapInArrow(_anchor_sizes(width, anchor_width), "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
+    found = sizes.where(F.col("n") * COUNTED_SHARE > ANCHOR_WINDOWS).select("anchor").collect()
+    return np.array([r[0] for r in found], np.int64).view(np.uint64)
+
+
+def _sent_runs(width: int, anchor_width: int, buckets: int, common: np.ndarray):
     """Per slice of text: the windows that occur first in it, as runs by bucket.
 
     Repeats inside the slice are already decided; their runs carry no hashes
@@ -78,22 +120,11 @@ def _sent_runs(width: int, anchor_width: int, buckets: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, keys = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
-            for first, offsets, data in text_slices(batch.column(2)):
-                starts, ends, row = words(data, offsets)
-                codes = word_hashes(data, starts, ends)
-                inside = np.flatnonzero(row[: max(0, len(row) - width + 1)] == row[width - 1 :])
-                if not len(inside):
-                    continue
-                hashes = window_hashes(codes, width)[inside]
-                anchors = sliding_min(window_hashes(codes, anchor_width), width - anchor_width + 1)[inside]
-                doc = ids[first + row[inside]]
-                word = inside - np.searchsorted(row, row[inside])
-                place = (keys[first + row[inside]] << 32) | word
-                kept = _earliest(hashes, doc, place)
-                begin = _breaks(doc, place - np.arange(len(place)), anchors, kept)
+            for doc, place, hashes, anchors, kept in _windows(batch, width, anchor_width):
+                spread = np.where(kept & np.isin(anchors, common), hashes, np.uint64(0))
+                begin = _breaks(doc, place - np.arange(len(place)), anchors, kept, spread)
                 n = np.diff(np.append(begin, len(place)))
-                meet = np.where(kept[begin], anchors[begin], doc[begin].view(np.uint64))
+                meet = np.where(kept[begin], anchors[begin] ^ spread[begin], doc[begin].view(np.uint64))
                 bucket = (mix(meet) % np.uint64(buckets)).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
                 # the kept windows of the runs in bucket order
@@ -107,7 +138,7 @@ def _sent_runs(width: int, anchor_width: int, buckets: int):
                     _lists(place[begin][order], runs),
                     _lists(np.where(kept[begin], n, -n)[order].astype(np.int32), runs),
                     _lists(anchors[begin][order].view(np.int64), runs),
-                    _lists(hashes[source].astype(np.uint32).view(np.int32), np.add.reduceat(sent, cuts)),
+                    _lists(hashes[source].view(np.int64), np.add.reduceat(sent, cuts)),
                 ], schema=_RUNS)
 
     return run
@@ -121,7 +152,7 @@ def _repeated_spans(width: int):
         sent = np.maximum(flat["n"], 0)
         of = np.repeat(np.arange(len(sent)), sent)
         step = np.arange(len(of)) - np.repeat(np.cumsum(sent) - sent, sent)
-        key = mix(flat["anchor"].view(np.uint64))[of] ^ mix(flat["hash"].view(np.uint32).astype(np.uint64))
+        key = mix(flat["anchor"].view(np.uint64))[of] ^ flat["hash"].view(np.uint64)
         doc, place = flat["doc"][of], flat["place"][of] + step
         late = ~_earliest(key, doc, place)
         decided = flat["n"] < 0
@@ -181,9 +212,9 @@ def remove_repeated_windows(
         F.coalesce(F.xxhash64(text).bitwiseAND(0x7FFFFF), F.lit(0)).alias("_text_key"), F.col(text).alias("_text"),
     )
     chars = docs.agg(F.sum(F.length(text))).first()[0] or 0
-    runs = own.select("_doc", "_text_key", "_text").mapInArrow(
-        _sent_runs(width, anchor_width, 1 + chars // GROUP_CHARS), _SPARK_RUNS
-    )
+    texts = own.select("_doc", "_text_key", "_text")
+    common = common_anchors(texts, width, anchor_width)
+    runs = texts.mapInArrow(_sent_runs(width, anchor_width, 1 + chars // GROUP_CHARS, common), _SPARK_RUNS)
     spans = runs.groupBy("bucket").applyInArrow(_repeated_spans(width), _SPARK_SPANS)
     per_doc = spans.groupBy("_doc", "_text_key").agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
     joined = own.join(per_doc, ["_doc", "_text_key"], "left").select(F.col("_id").alias("doc_id"), "_text", "_spans")

@@ -60,12 +60,13 @@ def removed_by_definition(docs: list[tuple[int, str | None]], width: int) -> dic
     return {d: (len(w), sum(covered[d]), b" ".join(x for x, c in zip(w, covered[d]) if not c).decode()) for d, w in split.items()}
 
 
-@pytest.mark.parametrize("seed", [3, 4])
-def test_repeated_windows_are_cut_as_defined(spark, seed, monkeypatch):
+@pytest.mark.parametrize("seed, anchor_windows", [(3, 200_000), (4, 200_000), (4, 20)])
+def test_repeated_windows_are_cut_as_defined(spark, seed, anchor_windows, monkeypatch):
     texts = made_up_texts(seed, 60)
     ids = random.Random(seed).sample(range(-50, 1000), len(texts))
     docs = list(zip(ids, texts))
     monkeypatch.setattr(substrings, "GROUP_CHARS", 500)
+    monkeypatch.setattr(substrings, "ANCHOR_WINDOWS", anchor_windows)
     df = spark.createDataFrame([(i, t, "kept out") for i, t in docs], "doc_id long, text string, n_words string").repartition(5)
     got = {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in substrings.remove_repeated_windows(df, width=9, anchor_width=4).collect()}
     assert got == removed_by_definition(docs, 9)
