@@ -34,6 +34,8 @@ GROUP_CHARS = 2_000_000
 # Windows that one anchor may bring to a group, and the share of documents (one in so many) that tells.
 ANCHOR_WINDOWS = 200_000
 COUNTED_SHARE = 16
+# Bytes of a window's hash that are sent; windows are compared within their anchor only.
+HASH_BYTES = 6
 
 _RUNS = pa.schema([
     ("bucket", pa.int64()),
@@ -41,10 +43,10 @@ _RUNS = pa.schema([
     ("place", pa.list_(pa.int64())),
     ("n", pa.list_(pa.int32())),
     ("anchor", pa.list_(pa.int64())),
-    ("hash", pa.list_(pa.int64())),
+    ("hash", pa.binary()),
 ])
 _SPANS = pa.schema([("_doc", pa.int64()), ("_text_key", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
-_SPARK_RUNS = "bucket long, doc array<long>, place array<long>, n array<int>, anchor array<long>, hash array<long>"
+_SPARK_RUNS = "bucket long, doc array<long>, place array<long>, n array<int>, anchor array<long>, hash binary"
 _SPARK_SPANS = "_doc long, _text_key long, start long, end long"
 
 
@@ -61,6 +63,18 @@ def _lists(values: np.ndarray, counts: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32), pa.array(values))
 
 
+def _packed(hashes: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """The first bytes of so many hashes each, one after another."""
+    offsets = np.concatenate([[0], np.cumsum(counts * HASH_BYTES)]).astype(np.int32)
+    data = hashes.view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes()
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def _unpacked(column: pa.ChunkedArray) -> np.ndarray:
+    data = np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, HASH_BYTES)
+    return np.pad(data, ((0, 0), (0, 8 - HASH_BYTES))).view(np.uint64).ravel()
+
+
 def _earliest(key: np.ndarray, doc: np.ndarray, place: np.ndarray) -> np.ndarray:
     """True for the earliest (doc, place) of each key, and for exact repeats of it."""
     order = np.argsort(key, kind="stable")
@@ -138,7 +152,7 @@ def _sent_runs(width: int, anchor_width: int, buckets: int, common: np.ndarray):
                     _lists(place[begin][order], runs),
                     _lists(np.where(kept[begin], n, -n)[order].astype(np.int32), runs),
                     _lists(anchors[begin][order].view(np.int64), runs),
-                    _lists(hashes[source].view(np.int64), np.add.reduceat(sent, cuts)),
+                    _packed(hashes[source], np.add.reduceat(sent, cuts)),
                 ], schema=_RUNS)
 
     return run
@@ -148,11 +162,11 @@ def _repeated_spans(width: int):
     """Per bucket: word spans covered by windows that also start earlier."""
 
     def run(table: pa.Table) -> pa.Table:
-        flat = {c: table.column(c).combine_chunks().flatten().to_numpy(zero_copy_only=False) for c in _RUNS.names[1:]}
+        flat = {c: table.column(c).combine_chunks().flatten().to_numpy(zero_copy_only=False) for c in _RUNS.names[1:-1]}
         sent = np.maximum(flat["n"], 0)
         of = np.repeat(np.arange(len(sent)), sent)
         step = np.arange(len(of)) - np.repeat(np.cumsum(sent) - sent, sent)
-        key = mix(flat["anchor"].view(np.uint64))[of] ^ flat["hash"].view(np.uint64)
+        key = mix(flat["anchor"].view(np.uint64))[of] ^ _unpacked(table.column("hash"))
         doc, place = flat["doc"][of], flat["place"][of] + step
         late = ~_earliest(key, doc, place)
         decided = flat["n"] < 0
