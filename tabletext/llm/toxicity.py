@@ -4,15 +4,18 @@ Disguised words (``1d10t``, ``s t u p i d``, ``stuuupid``) are restored first.
 Every suspicious word becomes a lattice of the letters each character may stand
 for, and the Viterbi path under a character trigram model of the whole corpus is
 the restored word.  The restored text is then scored by terms (words, and beginnings
-that several words share) learned from labelled texts.
+that several words share) learned from labelled texts.  A word with letters written
+twice (``stuupid``) also counts as the term it becomes without them, unless clean texts
+spell it so.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
+from collections import Counter, defaultdict
+from collections.abc import Callable, Collection, Iterable, Iterator
 from functools import lru_cache
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -44,10 +47,12 @@ SURE_PRECISION, BESIDE = 20, 0.9
 _SYMBOLS = re.escape("".join(LEET))
 _SPACED = re.compile(r"(?<!\S)[a-z0-9@$!](?:[ .\-_*][a-z0-9@$!]){3,}(?![^\s.,;:!?])")
 _SUSPECT = re.compile(
-    rf"[a-z][{_SYMBOLS}]+[a-z]|(?<!\S)[{_SYMBOLS}]+[a-z]{{2}}|[a-z]{{2}}[0-9]+(?![^\s.,;:!?])|aaa|bbb|ccc|ddd|eee|fff|ggg|hhh|"
+    rf"[a-z][{_SYMBOLS}]|[{_SYMBOLS}][a-z]|[a-z]{{2}}[0-9]+(?![^\s.,;:!?])|aaa|bbb|ccc|ddd|eee|fff|ggg|hhh|"
     r"iii|jjj|kkk|lll|mmm|nnn|ooo|ppp|qqq|rrr|sss|ttt|uuu|vvv|www|xxx|yyy|zzz"
 )
 _WORD = re.compile(r"[^\W\d_]+")
+# Letters that no digit or symbol joins to others: plain words beside a disguised one, or before a price or footnote sign.
+_PLAIN = re.compile(rf"(?<![^\W_])(?<![{_SYMBOLS.replace('!', '')}])[^\W\d_]+(?![^\W\d_]|[{_SYMBOLS}0-9]+[^\W\d_])")
 # ASCII characters other than letters, as spaces.
 _GAPS = bytes(b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in range(256))
 
@@ -89,7 +94,12 @@ def restore(word: str, cost: np.ndarray) -> str:
     stand for, or nothing for a repeated letter.  Paths that end in the same two
     letters compete; only the cheapest goes on.
     """
-    paths = {(0, 0): (0.0, "")}
+    return _restored(word, cost)[0]
+
+
+def _restored(word: str, cost: np.ndarray) -> tuple[str, str]:
+    """The likeliest plain spelling, and the same with every repeated letter kept."""
+    paths = {(0, 0): (0.0, "", "")}
     run = 0
     for i, ch in enumerate(word):
         run = run + 1 if i and word[i - 1] == ch else 1
@@ -98,16 +108,21 @@ def restore(word: str, cost: np.ndarray) -> str:
             readings = [(ch, KEEP_THIRD_COST if run > 2 else 0.0)]
             if run > 1:
                 readings.append(("", DROP_REPEAT_COST if run == 2 else 0.0))
-        following: dict[tuple[int, int], tuple[float, str]] = {}
-        for (a, b), (so_far, spelled) in paths.items():
+        following: dict[tuple[int, int], tuple[float, str, str]] = {}
+        for (a, b), (so_far, spelled, whole) in paths.items():
             for letter, extra in readings or [("", 0.0)]:
                 c = (ord(letter) - 96 if "a" <= letter <= "z" else 27) if letter else b
                 price = so_far + extra + (cost[a, b, c] if letter else 0.0)
                 state = (b, c) if letter else (a, b)
                 if state not in following or price < following[state][0]:
-                    following[state] = (price, spelled + letter)
+                    following[state] = (price, spelled + letter, whole + (letter or (ch if ch.isalpha() else "")))
         paths = following
-    return min((so_far + cost[a, b, 0], spelled) for (a, b), (so_far, spelled) in paths.items())[1]
+    return min((so_far + cost[a, b, 0], *spellings) for (a, b), (so_far, *spellings) in paths.items())[1:]
+
+
+def spellings(word: str, cost: np.ndarray) -> str:
+    """What a suspicious word may say, as words with spaces between."""
+    return " ".join(dict.fromkeys([*_restored(word, cost), *_PLAIN.findall(word)]))
 
 
 # Kinds of bytes, to find the few texts with a disguised word.
@@ -129,6 +144,7 @@ def maybe_disguised(column: pa.Array) -> np.ndarray:
         letter = (kind & (_LETTER | _STAND_IN | _DIGIT)) > 0
         gap = (kind & _GAP) > 0
         mark = (kind[:n] & _STAND_IN > 0) & (kind[1 : n + 1] & _LETTER > 0)
+        mark |= (kind[:n] & _LETTER > 0) & (kind[1 : n + 1] & _STAND_IN > 0)
         mark |= (kind[:n] & _LETTER > 0) & (kind[1 : n + 1] & _DIGIT > 0)
         mark |= (low[:n] == low[1 : n + 1]) & (low[:n] == low[2 : n + 2]) & (kind[:n] & _LETTER > 0)
         single = letter[:-1] & gap[1:]
@@ -140,12 +156,13 @@ def maybe_disguised(column: pa.Array) -> np.ndarray:
 def restored_text(text: str, restored: Callable[[str], str]) -> str:
     """Lower-case ``text`` with every suspicious word replaced by ``restored(word)``."""
     text = _SPACED.sub(lambda m: re.sub(r"[ .\-_*]", "", m[0]), text.lower())
-    return " ".join(restored(w.strip(".,;:!?")) if _SUSPECT.search(w) else w for w in text.split())
+    words = (w.lstrip(".,;:?").rstrip(".,;:!?") for w in text.split())
+    return " ".join(restored(w) if _SUSPECT.search(w) else w for w in words)
 
 
 def restored_words(column: pa.Array, cost: np.ndarray) -> Iterator[set[str]]:
     """The distinct words of each text after restoring."""
-    restored = lru_cache(1 << 16)(lambda word: restore(word, cost))
+    restored = lru_cache(1 << 16)(lambda word: spellings(word, cost))
     for text, disguised in zip(column, maybe_disguised(column)):
         text = text.as_py() or ""
         text = restored_text(text, restored) if disguised else text.lower()
@@ -167,6 +184,47 @@ def shared_beginnings(beginnings: Iterable[str]) -> set[str]:
     return {b + "**" for b, n in count.items() if n > 1} | {b + "***" for b, n in count.items() if n > 2}
 
 
+def without_repeats(known: Iterable[str], everyday: Collection[str] = ()) -> Callable[[str], list[str]]:
+    """Tells which ``known`` words a word becomes when some of its repeated letters go; ``everyday`` words are left as they are."""
+    same_letters = defaultdict(list)
+    for term in known:
+        letters, times = _runs(term)
+        same_letters[letters].append((times, term))
+
+    @lru_cache(1 << 16)
+    def found(word: str) -> list[str]:
+        letters, times = _runs(word)
+        if len(letters) == len(word) or word in everyday:
+            return []
+        return [term for fewer, term in same_letters.get(letters, ()) if term != word and all(a <= b for a, b in zip(fewer, times))]
+
+    return found
+
+
+def _runs(word: str) -> tuple[str, list[int]]:
+    """The letters of a word without repeats, and how often each is written."""
+    runs = [(letter, len(list(same))) for letter, same in groupby(word)]
+    return "".join(letter for letter, _ in runs), [n for _, n in runs]
+
+
+def _repeating_words(cost: np.ndarray, known: frozenset[str]):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        plain = without_repeats(known)
+        for batch in batches:
+            found = [[w for w in words if plain(w)] for words in restored_words(batch.column("text"), cost)]
+            yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(found, pa.list_(pa.string()))], names=["toxic", "words"])
+
+    return run
+
+
+def everyday_spellings(labelled: DataFrame, cost: np.ndarray, terms: Iterable[str]) -> frozenset[str]:
+    """Words like ``looser`` that only look like a term with a letter too many: more clean than toxic texts have them."""
+    known = frozenset(t for t in terms if t[-1] != "*")
+    found = labelled.select("text", F.col("toxic").cast("long").alias("toxic")).mapInArrow(_repeating_words(cost, known), "toxic long, words array<string>")
+    more_clean = found.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(F.sum(1 - 2 * F.col("toxic")).alias("n"))
+    return frozenset(r[0] for r in more_clean.where("n > 0").select("word").collect())
+
+
 def _term_counts(cost: np.ndarray, known: frozenset[str] | None = None):
     """How many texts have each term, per batch; only of ``known`` terms if given."""
 
@@ -238,14 +296,15 @@ def learn_terms(labelled: DataFrame, cost: np.ndarray, *, min_support: int = MIN
     return {names[t]: (support[names[t]] + 0.5) / (support[names[t]] + clean_texts[t] + 1) for t in sorted(chosen)}
 
 
-def _scores(cost: np.ndarray, weights: dict[str, float], base: float):
+def _scores(cost: np.ndarray, weights: dict[str, float], everyday: frozenset[str], base: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         whole = {t for t in weights if t[-1] != "*"}
+        plain = without_repeats(whole, everyday)
         starts = {k: {b for t in weights if t[-1] == "*" and len(b := t.rstrip("*")) == k} for k in PREFIXES}
         for batch in batches:
             score, evidence = [], []
             for words in restored_words(batch.column("text"), cost):
-                found = words & whole
+                found = (words & whole).union(*map(plain, words))
                 for k, known in starts.items():
                     if known:
                         found |= shared_beginnings(w[:k] for w in words if w[:k] in known) & weights.keys()
@@ -277,11 +336,12 @@ def scored(docs: DataFrame, labels: DataFrame, *, doc_id: str = "doc_id", text:
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
     labelled = texts.join(F.broadcast(sample), "doc_id").select("text", "toxic")  # at most max_labelled small rows
     checkpoint_root(docs.sparkSession)
-    labelled = labelled.checkpoint()  # read three times
+    labelled = labelled.checkpoint()  # read several times
     weights = learn_terms(labelled, cost)
+    everyday = everyday_spellings(labelled, cost, weights)
     whole = docs.select(F.struct("*").alias("doc"), F.col(text).alias("text"))
     schema = T.StructType([whole.schema["doc"], T.StructField("score", T.DoubleType()), T.StructField("evidence", T.ArrayType(T.StringType()))])
-    return whole.mapInArrow(_scores(cost, weights, base=0.02), schema)
+    return whole.mapInArrow(_scores(cost, weights, everyday, base=0.02), schema)
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, *, threshold: float = 0.5) -> DataFrame:

@@ -66,6 +66,22 @@ def test_held_out_insults_are_caught_and_clean_texts_left_alone(spark):
     assert toxicity.scored(docs, labels.limit(0)).where("score >= 0.5").count() == 0
 
 
+def test_insults_disguised_at_their_end_or_by_a_doubled_letter_are_caught(spark):
+    """Made-up texts: the insults are learned in plain spelling only."""
+    draw = random.Random(5)
+    plain = ["worthless", "stupid", "moron", "loser"]
+    neutral = lambda: draw.choices(PLAIN[9:], k=20)
+    rows = [(i, " ".join([*neutral(), plain[i % 4]]), 1) for i in range(80)] + [(i, " ".join(neutral()), 0) for i in range(80, 200)]
+    rows += [(i, " ".join([*neutral(), "looser"]), 0) for i in range(200, 210)]
+    toxic = ["worthle$$", "stuupid", "morron", "w0rthless", "worthlless", "worthlesss", "(worthle$$)", "stupid$", "stupid/good$", "STUPID1"]
+    clean = ["looser", "summer!", "good$", "book1", "a!"]
+    asked = [(1000 + i, f"the garden is warm {word} in summer") for i, word in enumerate(toxic + clean)]
+    docs = spark.createDataFrame([r[:2] for r in rows] + asked, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, y) for i, _, y in rows], "doc_id long, toxic int")
+    kept = {r.doc_id for r in toxicity.without_toxic(docs, labels).where("doc_id >= 1000").collect()}
+    assert {word for (i, _), word in zip(asked, toxic + clean) if i in kept} == set(clean)
+
+
 SYLLABLES = {"xa": ["ka", "lo", "mi", "tu"], "xb": ["schr", "ein", "ung", "ber"], "xc": ["qué", "ción", "ar", "os"], "xd": ["th", "ing", "ea", "ow"]}
 
 
