@@ -21,7 +21,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def cut_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut lines that over a tenth of a source's documents repeat; ``n_chars`` follows the text."""
+    """Cut lines that over a fiftieth of a source's documents repeat; ``n_chars`` follows the text."""
     cut = lines.drop_boilerplate(docs, counted=None)
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 

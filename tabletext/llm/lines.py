@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tabletext.session import fresh_folder
 from tabletext.sources.tables import read_table
 
-BOILERPLATE_RATIO = 0.1
+# One page in fifty: a notice may stand in one section of a site only, but a line written for its page hardly recurs that often.
+BOILERPLATE_RATIO = 0.02
 # A line must be on this many different pages of a host, so that small hosts keep their text.
 MIN_PAGES = 5
 
@@ -73,5 +74,5 @@ def drop_boilerplate(
 
 
 def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the lines that over a tenth of its source's documents repeat."""
+    """Every document without the lines that over a fiftieth of its source's documents repeat."""
     return drop_boilerplate(read_table(spark, folder, "documents"))

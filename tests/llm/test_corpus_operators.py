@@ -25,6 +25,17 @@ def test_lines_go_where_their_own_host_repeats_them(spark):
     assert lines.drop_boilerplate(df.limit(0)).count() == 0
 
 
+def test_notices_on_a_small_part_of_a_large_host_go_and_sentences_stay(spark):
+    notices = {"Subscribe to our letter": 10, "All offers end on Sunday": 20}  # on every 10th and every 20th page
+    rows = []
+    for i in range(1000):
+        own = [f"This is story {i}.", f"It was told {i % 100} times."]  # the second is on 10 pages
+        rows.append((i, "large", "\n".join([*own, *(line for line, step in notices.items() if i % step == 1)])))
+    rows += [(1000 + i, "small", f"Page {i}\n" + "Thank you." * (i < 4)) for i in range(20)]
+    got = {r.doc_id: r.text for r in lines.drop_boilerplate(spark.createDataFrame(rows, "doc_id int, source string, text string")).collect()}
+    assert got == {i: "\n".join(line for line in text.split("\n") if line not in notices) for i, _, text in rows}
+
+
 def sources(spark, sizes: dict[str | None, int]):
     draw = random.Random(1)
     rows = [(f"{s}-{i}", s, " ".join(["w"] * draw.randint(5, 15))) for s, n in sizes.items() for i in range(n)]
