@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabletext.llm.arrays import mix, sliding_min, text_slices, window_hashes, word_hashes, words
+from tabletext.llm.arrays import breaks, lists, mix, sliding_min, text_slices, window_hashes, word_hashes, words
 from tabletext.sources.tables import read_table
 
 WINDOW_WORDS = 20
@@ -50,19 +50,6 @@ _SPARK_RUNS = "bucket long, doc array<long>, place array<long>, n array<int>, an
 _SPARK_SPANS = "_doc long, _text_key long, start long, end long"
 
 
-def _breaks(*columns: np.ndarray) -> np.ndarray:
-    """First index of each stretch of rows that are equal in every column."""
-    new = np.ones(len(columns[0]), bool)
-    new[1:] = False
-    for c in columns:
-        new[1:] |= c[1:] != c[:-1]
-    return np.flatnonzero(new)
-
-
-def _lists(values: np.ndarray, counts: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32), pa.array(values))
-
-
 def _packed(hashes: np.ndarray, counts: np.ndarray) -> pa.Array:
     """The first bytes of so many hashes each, one after another."""
     offsets = np.concatenate([[0], np.cumsum(counts * HASH_BYTES)]).astype(np.int32)
@@ -83,7 +70,7 @@ def _earliest(key: np.ndarray, doc: np.ndarray, place: np.ndarray) -> np.ndarray
     repeated[order[1:][same]] = repeated[order[:-1][same]] = True
     rows = np.flatnonzero(repeated)
     rows = rows[np.lexsort((place[rows], doc[rows], key[rows]))]
-    groups = _breaks(key[rows])
+    groups = breaks(key[rows])
     lead = np.repeat(rows[groups], np.diff(np.append(groups, len(rows))))
     first = ~repeated
     first[rows] = (doc[rows] == doc[lead]) & (place[rows] == place[lead])
@@ -136,7 +123,7 @@ def _sent_runs(width: int, anchor_width: int, buckets: int, common: np.ndarray):
         for batch in batches:
             for doc, place, hashes, anchors, kept in _windows(batch, width, anchor_width):
                 spread = np.where(kept & np.isin(anchors, common), hashes, np.uint64(0))
-                begin = _breaks(doc, place - np.arange(len(place)), anchors, kept, spread)
+                begin = breaks(doc, place - np.arange(len(place)), anchors, kept, spread)
                 n = np.diff(np.append(begin, len(place)))
                 meet = np.where(kept[begin], anchors[begin] ^ spread[begin], doc[begin].view(np.uint64))
                 bucket = (mix(meet) % np.uint64(buckets)).astype(np.int64)
@@ -144,14 +131,14 @@ def _sent_runs(width: int, anchor_width: int, buckets: int, common: np.ndarray):
                 # the kept windows of the runs in bucket order
                 sent = np.where(kept[begin], n, 0)[order]
                 source = np.repeat(begin[order] - (np.cumsum(sent) - sent), sent) + np.arange(int(sent.sum()))
-                cuts = _breaks(bucket[order])
+                cuts = breaks(bucket[order])
                 runs = np.diff(np.append(cuts, len(order)))
                 yield pa.RecordBatch.from_arrays([
                     pa.array(bucket[order][cuts]),
-                    _lists(doc[begin][order], runs),
-                    _lists(place[begin][order], runs),
-                    _lists(np.where(kept[begin], n, -n)[order].astype(np.int32), runs),
-                    _lists(anchors[begin][order].view(np.int64), runs),
+                    lists(doc[begin][order], runs),
+                    lists(place[begin][order], runs),
+                    lists(np.where(kept[begin], n, -n)[order].astype(np.int32), runs),
+                    lists(anchors[begin][order].view(np.int64), runs),
                     _packed(hashes[source], np.add.reduceat(sent, cuts)),
                 ], schema=_RUNS)
 
@@ -175,7 +162,7 @@ def _repeated_spans(width: int):
         n = np.concatenate([np.ones(int(late.sum()), np.int64), -flat["n"][decided].astype(np.int64)])
         order = np.lexsort((place, doc))
         doc, place, n = doc[order], place[order], n[order]
-        begin = _breaks(doc, place - (np.cumsum(n) - n))
+        begin = breaks(doc, place - (np.cumsum(n) - n))
         start = place[begin] & 0xFFFFFFFF
         length = np.add.reduceat(n, begin) if len(begin) else n
         return pa.table([doc[begin], place[begin] >> 32, start, start + length + width - 1], schema=_SPANS)
