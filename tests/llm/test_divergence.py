@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from tabletext.llm import divergence
@@ -52,7 +53,7 @@ def made_up(seed: int) -> list[tuple]:
     return [*rows, rows[0], ("en", "lonely", None), ("xx", "a", "rare words"), ("xx", "b", ""), ("yy", "only", "one")]
 
 
-@pytest.mark.parametrize("limits", [{}, {"BLOCK_TERMS": 7, "TILE_SOURCES": 2, "HELD_TERMS": 30}])
+@pytest.mark.parametrize("limits", [{}, {"BLOCK_TERMS": 7, "TILE_SOURCES": 2}])
 def test_every_pair_and_term_is_as_defined(spark, limits, monkeypatch):
     for name, value in limits.items():
         monkeypatch.setattr(divergence, name, value)
@@ -66,3 +67,22 @@ def test_no_rows_and_no_terms(spark):
     df = spark.createDataFrame([("en", "a", None), ("en", "b", "")], "lang string, source string, text string")
     assert {tuple(r) for r in divergence.source_divergence(df).collect()} == {("en", "a", "pair", "b", 0, 1), ("en", "b", "pair", "a", 0, 1)}
     assert divergence.source_divergence(df.limit(0)).count() == 0
+
+
+def test_counts_are_passed_on_in_parts(monkeypatch):
+    lang, source, text = zip(*[[x or "" for x in r] for r in made_up(2)])
+    batches = [pa.record_batch({"lang": lang[i::3], "source": source[i::3], "text": text[i::3]}) for i in range(3)]
+
+    def counted() -> tuple[Counter, int]:
+        total, parts = Counter(), 0
+        for found in divergence._term_counts(iter(batches)):
+            parts += 1
+            for r in found.to_pylist():
+                total[r["lang"], r["source"], r["term"], "n"] += r["n"]
+                total[r["lang"], r["source"], r["term"], "documents"] += r["documents"]
+        return total, parts
+
+    whole, few = counted()
+    monkeypatch.setattr(divergence, "HELD_TERMS", 30)
+    again, many = counted()
+    assert whole == again and many > few

@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tabletext.llm import phrases
@@ -46,10 +47,8 @@ def made_up(seed: int) -> list[tuple]:
     return [*rows, rows[0], ("en", None), (None, ""), ("xx", "one text"), ("en", " the" * 3000)]
 
 
-@pytest.mark.parametrize("seed, limits", [(1, {}), (2, {"TILE": 4, "DENSE_ENTRIES": 20, "SLICE_BYTES": 300, "MAP_BITS": 15})])
-def test_phrases_are_those_of_the_definition(spark, seed, limits, monkeypatch):
-    for name, value in limits.items():
-        monkeypatch.setattr(phrases, name, value)
+@pytest.mark.parametrize("seed", [1, 2])
+def test_phrases_are_those_of_the_definition(spark, seed):
     rows = made_up(seed)
     df = spark.createDataFrame([(*r, 1, "mine") for r in rows], "lang string, text string, n int, phrase string").repartition(4)
     got = defaultdict(list)
@@ -69,3 +68,20 @@ def test_pairs_are_counted_in_dense_and_sparse_tiles(monkeypatch):
     assert got == Counter(zip(a.tolist(), b.tolist()))
     number, first, count = phrases.numbered_pairs(a, b)
     assert (np.bincount(number) == count).all() and (np.diff(count) <= 0).all() and (number[first] == np.arange(len(first))).all()
+
+
+def test_slices_add_up(monkeypatch):
+    lang, text = zip(*[(x or "", t) for x, t in made_up(3)])
+    batch = pa.record_batch({"lang": pa.array(lang), "text": pa.array(text, pa.string())})
+    every_phrase = [np.full(1 << phrases.MAP_BITS - 3, 255, np.uint8)] * 2
+
+    def counted() -> Counter:
+        total = Counter()
+        for found in phrases._phrase_counts(3, every_phrase)(iter([batch])):
+            total.update({(r["lang"], r["phrase"]): r["n"] for r in found.to_pylist()})
+        return total
+
+    whole = counted()
+    for name, value in {"SLICE_BYTES": 200, "TILE": 4, "DENSE_ENTRIES": 10}.items():
+        monkeypatch.setattr(phrases, name, value)
+    assert whole == counted() and whole["en", "the the the"] >= 2998
