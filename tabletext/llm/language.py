@@ -21,11 +21,12 @@ from tabletext.sources.tables import read_table
 
 UNDETERMINED = "und"
 DIMENSIONS = 4096
-# Texts per language that the classifiers are fitted on, at most.
-MAX_PER_LANGUAGE = 400
+# Texts that the classifiers are fitted on, at most: of one language, and of all.
+MAX_PER_LANGUAGE, MAX_TEXTS = 400, 20_000
 AMBIGUOUS_MARGIN = 0.15
 
-_LETTER = re.compile(r"[^\W\d_]")
+# Letters, and a few numerals like ½ that only look alike to a pattern.
+_MAYBE_LETTER = re.compile(r"[^\W\d_]")
 _LOWER = np.full(256, 0x20, np.uint32)
 _LOWER[0x80:] = np.arange(0x80, 0x100)
 _LOWER[ord("a") : ord("z") + 1] = _LOWER[ord("A") : ord("Z") + 1] = np.arange(ord("a"), ord("z") + 1)
@@ -68,6 +69,10 @@ def codewords(n: int) -> np.ndarray:
     return min(codes, key=lambda c: (c @ c.T - c.shape[1] * 2 * np.eye(n)).max())
 
 
+def has_letter(text: str | None) -> bool:
+    return text is not None and any(found[0].isalpha() for found in _MAYBE_LETTER.finditer(text))
+
+
 class Model:
     """Languages, their codewords, and one ridge classifier per bit with its reliability."""
 
@@ -75,10 +80,17 @@ class Model:
         self.names = sorted(set(languages))
         self.codes = codewords(len(self.names))
         y = self.codes[np.searchsorted(self.names, languages)]
-        inverse = np.linalg.inv(x @ x.T + ridge * np.eye(len(x)))
-        dual = inverse @ y
-        self.weights = x.T @ dual
-        left_out = y - dual / np.diag(inverse)[:, None]  # each text predicted from the others
+        # The same solution through the smaller of two matrices; neither grows with the number of languages.
+        if len(x) <= x.shape[1]:
+            inverse = np.linalg.inv(x @ x.T + ridge * np.eye(len(x)))
+            dual = inverse @ y
+            self.weights = x.T @ dual
+            left_out = y - dual / np.diag(inverse)[:, None]  # each text predicted from the others
+        else:
+            inverse = np.linalg.inv(x.T @ x + ridge * np.eye(x.shape[1]))
+            self.weights = inverse @ (x.T @ y)
+            own = np.einsum("ij,ij->i", x @ inverse.astype(x.dtype), x)[:, None]
+            left_out = y - (y - x @ self.weights) / (1 - own)
         self.reliability = np.maximum((left_out * y > 0).mean(0) - 0.5, 0.01)
         self.reliability /= self.reliability.sum()
 
@@ -102,13 +114,15 @@ def _sample_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def fit(labelled: DataFrame, *, max_per_language: int = MAX_PER_LANGUAGE) -> Model | None:
     """Fit on at most ``max_per_language`` texts of each language of ``labelled (doc_id, text, lang)``.
 
-    Texts are chosen by a hash of their id; rows without language, id or text
-    are ignored.  None if no row is left.
+    All languages together give at most ``MAX_TEXTS``.  Texts are chosen by a
+    hash of their id; rows without language, id or text are ignored, and
+    repeated rows count once or more.  None if no row is left.
     """
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
     usable = labelled.where("doc_id is not null and lang is not null and text is not null")
     # Of a large language only the lowest hashes, about twice as many as needed, are ranked: ranking takes one task each.
     sizes = usable.groupBy("lang").agg(F.count(F.lit(1)).alias("_size"))
+    max_per_language = min(max_per_language, max(1, MAX_TEXTS // max(1, sizes.count())))
     place = F.xxhash64("doc_id") / 2.0**64 + 0.5
     near = usable.select("doc_id", "lang").join(F.broadcast(sizes), "lang").where(place * F.col("_size") < 2 * max_per_language)
     chosen = near.withColumn("_n", rank).where(F.col("_n") <= max_per_language)
@@ -117,14 +131,14 @@ def fit(labelled: DataFrame, *, max_per_language: int = MAX_PER_LANGUAGE) -> Mod
     if not rows:
         return None
     rows.sort(key=lambda r: (r["lang"], bytes(r["x"])))
-    return Model(np.stack([np.frombuffer(r["x"], np.float32) for r in rows]).astype(float), [r["lang"] for r in rows])
+    return Model(np.stack([np.frombuffer(r["x"], np.float32) for r in rows]), [r["lang"] for r in rows])
 
 
 def _predictions(model: Model | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text")
-            lettered = np.array([t is not None and _LETTER.search(t) is not None for t in texts.to_pylist()], bool)
+            lettered = np.array([has_letter(t) for t in texts.to_pylist()], bool)
             if model is None:
                 lettered[:] = False
                 found = [(np.zeros(len(texts), int), np.zeros(len(texts)), np.zeros(len(texts)))]
@@ -149,7 +163,8 @@ def identify(docs: DataFrame, model: Model | None, *, doc_id: str = "doc_id", te
     """Per document: ``doc_id``, ``lang_pred``, ``score`` (0 to 1) and ``ambiguous``.
 
     The language is ``und`` with score 0 if the text is NULL or has no letter.
-    The whole text counts, and nothing else does.
+    The whole text counts, and nothing else does.  Repeated rows come back as
+    often as they went in.
     """
     id_type = docs.schema[doc_id].dataType.simpleString()
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))

@@ -3,10 +3,11 @@
 Disguised words (``1d10t``, ``s t u p i d``, ``stuuupid``) are restored first.
 Every suspicious word becomes a lattice of the letters each character may stand
 for, and the Viterbi path under a character trigram model of the whole corpus is
-the restored word.  The restored text is then scored by terms (words, and beginnings
-that several words share) learned from labelled texts.  A word with letters written
-twice (``stuupid``) also counts as the term it becomes without them, unless clean texts
-spell it so.
+the restored word.  Between spaced letters the lattice also holds the ends of
+words.  The restored text is then scored by terms (words, and beginnings that
+several words share) learned from labelled texts.  A word with letters written
+twice (``stuupid``) also counts as the term it becomes without them, unless clean
+texts spell it so.
 """
 
 from __future__ import annotations
@@ -38,6 +39,8 @@ LEET = {
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t",
 }
 STAND_IN_COST, DROP_REPEAT_COST, KEEP_THIRD_COST = 1.0, 1.5, 2.0
+# Cost of one more word in a run of spaced letters, how much dearer than the cheapest a reading may be, and letters in such a word at most.
+WORD_COST, UNSURE, LONGEST_SPACED = 1.0, 12.0, 30
 PREFIXES = range(3, 10)
 # A term must stand in more toxic texts than this many times its clean ones.
 PRECISION = 2
@@ -50,6 +53,8 @@ _SUSPECT = re.compile(
     rf"[a-z][{_SYMBOLS}]|[{_SYMBOLS}][a-z]|[a-z]{{2}}[0-9]+(?![^\s.,;:!?])|aaa|bbb|ccc|ddd|eee|fff|ggg|hhh|"
     r"iii|jjj|kkk|lll|mmm|nnn|ooo|ppp|qqq|rrr|sss|ttt|uuu|vvv|www|xxx|yyy|zzz"
 )
+_NO_GAPS = str.maketrans("", "", " .-_*")
+_LONG_REPEAT = re.compile(r"(.)\1{3,}")
 _WORD = re.compile(r"[^\W\d_]+")
 # Letters that no digit or symbol joins to others: plain words beside a disguised one, or before a price or footnote sign.
 _PLAIN = re.compile(rf"(?<![^\W_])(?<![{_SYMBOLS.replace('!', '')}])[^\W\d_]+(?![^\W\d_]|[{_SYMBOLS}0-9]+[^\W\d_])")
@@ -99,6 +104,12 @@ def restore(word: str, cost: np.ndarray) -> str:
 
 def _restored(word: str, cost: np.ndarray) -> tuple[str, str]:
     """The likeliest plain spelling, and the same with every repeated letter kept."""
+    *_, (_, *spellings) = _readings(word, cost)
+    return tuple(spellings)
+
+
+def _readings(word: str, cost: np.ndarray) -> Iterator[tuple[float, str, str]]:
+    """After every character, what the word costs if it ends there, and its two spellings (see :func:`_restored`)."""
     paths = {(0, 0): (0.0, "", "")}
     run = 0
     for i, ch in enumerate(word):
@@ -117,11 +128,32 @@ def _restored(word: str, cost: np.ndarray) -> tuple[str, str]:
                 if state not in following or price < following[state][0]:
                     following[state] = (price, spelled + letter, whole + (letter or (ch if ch.isalpha() else "")))
         paths = following
-    return min((so_far + cost[a, b, 0], *spellings) for (a, b), (so_far, *spellings) in paths.items())[1:]
+        yield min((so_far + cost[a, b, 0], *spellings) for (a, b), (so_far, *spellings) in paths.items())
+
+
+def spaced_words(run: str, cost: np.ndarray) -> list[str]:
+    """The words that single letters with gaps between them may spell: ``a s t u p i d`` holds ``stupid``.
+
+    Every gap is nothing or the end of a word.  A word counts if the cheapest
+    way to read the whole run with it costs at most ``UNSURE`` more than the
+    cheapest way of all, for letters alone rarely tell where words begin.
+    """
+    letters = _LONG_REPEAT.sub(r"\1\1\1", run.translate(_NO_GAPS))
+    n = len(letters)
+    words = [(i, i + k, price + WORD_COST, *spellings) for i in range(n) for k, (price, *spellings) in enumerate(_readings(letters[i : i + LONGEST_SPACED], cost), 1)]
+    before, after = [0.0] + [np.inf] * n, [np.inf] * n + [0.0]
+    for i, j, price, *_ in words:  # by their first letter
+        before[j] = min(before[j], before[i] + price)
+    for i, j, price, *_ in reversed(words):
+        after[i] = min(after[i], price + after[j])
+    likely = (spellings for i, j, price, *spellings in words if j > i + 2 and before[i] + price + after[j] <= before[n] + UNSURE)
+    return list(dict.fromkeys(word for spellings in likely for word in spellings))
 
 
 def spellings(word: str, cost: np.ndarray) -> str:
-    """What a suspicious word may say, as words with spaces between."""
+    """What a suspicious word, or a run of spaced letters, may say, as words with spaces between."""
+    if _SPACED.fullmatch(word):
+        return " ".join(spaced_words(word, cost))
     return " ".join(dict.fromkeys([*_restored(word, cost), *_PLAIN.findall(word)]))
 
 
@@ -155,7 +187,7 @@ def maybe_disguised(column: pa.Array) -> np.ndarray:
 
 def restored_text(text: str, restored: Callable[[str], str]) -> str:
     """Lower-case ``text`` with every suspicious word replaced by ``restored(word)``."""
-    text = _SPACED.sub(lambda m: re.sub(r"[ .\-_*]", "", m[0]), text.lower())
+    text = _SPACED.sub(lambda m: restored(m[0]), text.lower())
     words = (w.lstrip(".,;:?").rstrip(".,;:!?") for w in text.split())
     return " ".join(restored(w) if _SUSPECT.search(w) else w for w in words)
 

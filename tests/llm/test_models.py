@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -36,10 +37,43 @@ def test_disguised_words_are_restored(cost, disguised, plain):
 def test_whole_texts_are_restored(cost):
     texts = ["You 1D10T, s t u p i d c.l.o.w.n!", None, "Just 12 plain words, in 2024.", "Ünder É"]
     found = list(toxicity.restored_words(pa.array(texts), cost))
-    assert {"you", "idiot", "stupidclown"} <= found[0] or {"you", "idiot", "stupid", "clown"} <= found[0]
+    assert {"you", "idiot", "stupid", "clown"} <= found[0]
     assert found[1] == set() and found[2] == {"just", "plain", "words", "in"} and found[3] == {"ünder", "é"}
 
 
+def cheapest_reading(letters: str, cost) -> float:
+    """Every way to cut the letters into words and to read them, tried one by one."""
+    def read(rest: str, a: int, b: int, before: str, run: int) -> list[float]:
+        ends = [cost[a, b, 0] + toxicity.WORD_COST + (min(read(rest, 0, 0, "", 0)) if rest else 0)] if b or not rest else []
+        if not rest:
+            return ends
+        ch, run = rest[0], run + 1 if rest[0] == before else 1
+        options = [(x, toxicity.STAND_IN_COST) for x in toxicity.LEET.get(ch, "")]
+        if ch.isalpha():
+            options = [(ch, toxicity.KEEP_THIRD_COST if run > 2 else 0.0)]
+            options += [("", toxicity.DROP_REPEAT_COST if run == 2 else 0.0)] * (run > 1)
+        for letter, extra in options:
+            c = ord(letter) - 96 if letter else b
+            state = (b, c) if letter else (a, b)
+            ends += [extra + (cost[a, b, c] if letter else 0) + x for x in read(rest[1:], *state, ch, run)]
+        return ends
+
+    return min(read(letters, 0, 0, "", 0))
+
+
+def test_spaced_words_are_those_of_all_readings(cost, monkeypatch):
+    monkeypatch.setattr(toxicity, "UNSURE", 1e-9)
+    for letters in ("astupid", "idi0t", "inthe", "sittin", "a1d10t"):
+        found = toxicity.spaced_words(" ".join(letters), cost)
+        whole = min(
+            sum(list(toxicity._readings(part, cost))[-1][0] + toxicity.WORD_COST for part in parts)
+            for parts in ([letters], *([letters[:i], letters[i:]] for i in range(1, len(letters))),
+                          *([letters[:i], letters[i:j], letters[j:]] for i in range(1, len(letters)) for j in range(i + 1, len(letters))))
+        )
+        assert whole == pytest.approx(cheapest_reading(letters, cost))
+        assert all(len(word) > 2 for word in found)
+
+
 def made_up_labelled(n: int, seed: int):
     """Neutral words, with an insult, plain or disguised, in every fourth text."""
     draw = random.Random(seed)
@@ -73,8 +107,9 @@ def test_insults_disguised_at_their_end_or_by_a_doubled_letter_are_caught(spark)
     neutral = lambda: draw.choices(PLAIN[9:], k=20)
     rows = [(i, " ".join([*neutral(), plain[i % 4]]), 1) for i in range(80)] + [(i, " ".join(neutral()), 0) for i in range(80, 200)]
     rows += [(i, " ".join([*neutral(), "looser"]), 0) for i in range(200, 210)]
-    toxic = ["worthle$$", "stuupid", "morron", "w0rthless", "worthlless", "worthlesss", "(worthle$$)", "stupid$", "stupid/good$", "STUPID1"]
-    clean = ["looser", "summer!", "good$", "book1", "a!"]
+    toxic = ["worthle$$", "stuupid", "morron", "w0rthless", "worthlless", "worthlesss", "(worthle$$)", "stupid$", "stupid/good$", "STUPID1",
+             "a s t u p i d man", "what a m-o-r-o-n", "u r a l.0.s.e.r"]
+    clean = ["looser", "summer!", "good$", "book1", "a!", "a b c d e f", "s u m m e r"]
     asked = [(1000 + i, f"the garden is warm {word} in summer") for i, word in enumerate(toxic + clean)]
     docs = spark.createDataFrame([r[:2] for r in rows] + asked, "doc_id long, text string")
     labels = spark.createDataFrame([(i, y) for i, _, y in rows], "doc_id long, toxic int")
@@ -95,15 +130,25 @@ def test_languages_of_held_out_texts(spark):
     schema = "doc_id long, text string, lang string"
     model = language.fit(spark.createDataFrame([*sentences(300, 1), (1000, None, "xa"), (1001, "a", None)], schema), max_per_language=50)
     test = sentences(200, 2)
-    docs = spark.createDataFrame([*test, (500, None, "xa"), (501, "12 !?", "xa"), (502, "", None)], schema).repartition(3)
+    docs = spark.createDataFrame([*test, (500, None, "xa"), (501, "12 !?", "xa"), (502, "", None), (503, "½ ² ①", "xa")], schema).repartition(3)
     got = {r.doc_id: r for r in language.identify(docs, model).collect()}
     assert sum(got[i].lang_pred == lang for i, _, lang in test) >= 198
-    assert all(got[i].lang_pred == "und" and got[i].score == 0 and got[i].ambiguous for i in (500, 501, 502))
+    assert all(got[i].lang_pred == "und" and got[i].score == 0 and got[i].ambiguous for i in (500, 501, 502, 503))
     assert all(0 <= r.score <= 1 for r in got.values())
     assert language.identify(docs.limit(0), model).count() == 0
     assert {r.lang_pred for r in language.identify(docs, None).collect()} == {"und"}
 
 
+def test_both_ways_to_fit_agree():
+    draw = np.random.default_rng(1)
+    x = np.abs(draw.normal(size=(30, 29)))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    names = [f"x{i % 3}" for i in range(30)]
+    wide = language.Model(np.pad(x, ((0, 0), (0, 3))), names)
+    long = language.Model(x, names)
+    assert np.allclose(wide.weights[:29], long.weights) and np.allclose(wide.reliability, long.reliability)
+
+
 @pytest.mark.parametrize("n", [1, 2, 4, 5, 12])
 def test_codewords_differ(n):
     codes = language.codewords(n)
