@@ -12,8 +12,8 @@ occurrence of every window.  A passage that a third of all documents share thus
 reaches its group once per slice, not once per document.
 
 A short run that very many different windows hold would make a large group.  Such
-runs are found in a share of the documents beforehand, and their windows are
-spread over the groups by their own hash, which equal windows share too.
+runs are found beforehand, and their windows are spread over the groups by their
+own hash, which equal windows share too.
 """
 
 from __future__ import annotations
@@ -31,9 +31,9 @@ from tabletext.sources.tables import read_table
 WINDOW_WORDS = 20
 ANCHOR_WORDS = 8
 GROUP_CHARS = 2_000_000
-# Windows that one anchor may bring to a group, and the share of documents (one in so many) that tells.
+# Windows that one anchor may bring to a group, and windows in a slice from which its count is always sent.
 ANCHOR_WINDOWS = 200_000
-COUNTED_SHARE = 16
+SENT_COUNT = 64
 # Bytes of a window's hash that are sent; windows are compared within their anchor only.
 HASH_BYTES = 6
 
@@ -95,20 +95,27 @@ def _windows(batch: pa.RecordBatch, width: int, anchor_width: int) -> Iterator[t
 
 
 def _anchor_sizes(width: int, anchor_width: int):
+    """Per slice of text: anchors and how many windows they bring.
+
+    Small counts are sent as ``SENT_COUNT``, but only as often as keeps their sum right on average.
+    """
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for *_, anchors, kept in _windows(batch, width, anchor_width):
+            for _, _, hashes, anchors, kept in _windows(batch, width, anchor_width):
                 anchor, n = np.unique(anchors[kept], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(anchor.view(np.int64)), pa.array(n)], names=["anchor", "n"])
+                drawn = (mix(anchor ^ hashes[0]) >> np.uint64(32)).astype(np.int64) * SENT_COUNT >> 32
+                sent = drawn < n
+                sizes = np.maximum(n[sent], SENT_COUNT)
+                yield pa.RecordBatch.from_arrays([pa.array(anchor[sent].view(np.int64)), pa.array(sizes)], names=["anchor", "n"])
 
     return run
 
 
 def common_anchors(texts: DataFrame, width: int, anchor_width: int) -> np.ndarray:
     """Anchors of more than about ``ANCHOR_WINDOWS`` windows, so there is at most one for so many words of the corpus."""
-    counted = texts.where(F.pmod(F.xxhash64("_doc", "_text_key"), F.lit(COUNTED_SHARE)) == 0)
-    sizes = counted.mapInArrow(_anchor_sizes(width, anchor_width), "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
-    found = sizes.where(F.col("n") * COUNTED_SHARE > ANCHOR_WINDOWS).select("anchor").collect()
+    sizes = texts.mapInArrow(_anchor_sizes(width, anchor_width), "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
+    found = sizes.where(F.col("n") > ANCHOR_WINDOWS).select("anchor").collect()
     return np.array([r[0] for r in found], np.int64).view(np.uint64)
 
 
