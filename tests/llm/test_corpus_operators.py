@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import math
 import random
+import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -117,14 +120,16 @@ def test_edited_passages_are_found_and_other_texts_are_not(spark):
             docs.append((d, f"{rest()} {part[:40]} {rest()}"))
         else:
             docs.append((d, rest()))
-    docs += [(100, "a Tiny One here"), (101, None), (102, ""), (103, "x sixteen letters! y")]
+    docs += [(100, "a Tiny \n One here"), (101, None), (102, ""), (103, "x sixteen letters! y"), (104, "a tiny ones here")]
     expected |= {(100, 8), (103, 11)}
     df = spark.createDataFrame([(*d, 0) for d in docs], "doc_id long, text string, item_id int").repartition(3)
     bench = spark.createDataFrame(items, "item_id long, text string")
     found = contamination.benchmark_passages(df, bench)
     assert {(r.doc_id, r.item_id) for r in found.collect()} == expected
     kept = contamination.without_benchmark_passages(df, bench)
-    assert kept.columns == df.columns and {r.doc_id for r in kept.collect()} == {d for d, _ in docs} - {d for d, _ in expected}
+    assert kept.columns == df.columns and {r.doc_id for r in kept.collect()} == {d for d, _ in docs} - {d for d, i in expected if i < 8}
+    strict = contamination.without_benchmark_passages(df, bench, least_chars=1)
+    assert {r.doc_id for r in strict.collect()} == {d for d, _ in docs} - {d for d, _ in expected}
     assert contamination.benchmark_passages(df, bench.limit(0)).count() == 0
     # rows without an id, or with one that another text has too, are judged by their own text
     same = df.withColumn("doc_id", F.when(F.col("doc_id") % 2 == 0, 5).cast("long"))
@@ -132,6 +137,47 @@ def test_edited_passages_are_found_and_other_texts_are_not(spark):
     assert sorted(r.text or "" for r in left) == sorted(r.text or "" for r in kept.collect())
 
 
+@pytest.mark.parametrize("part_hits", [4_000_000, 50])
+def test_passages_are_those_of_a_full_search(part_hits, monkeypatch):
+    monkeypatch.setattr(contamination, "PART_HITS", part_hits)
+    draw = random.Random(part_hits)
+    word = lambda: "".join(draw.choices("abc", k=draw.randint(1, 4)))
+    items = [(i, " ".join(word() for _ in range(draw.choice([3, 10, 27])))) for i in range(9)]
+    texts = []
+    for _ in range(24):
+        part = draw.choice(items)[1]
+        start = draw.randrange(max(1, len(part) - 80))
+        noisy = edited(part[start : start + 80], draw.randint(0, 5), draw).replace(" ", draw.choice([" ", "\n\t ", "    "]))
+        texts.append(" ".join([*(word() for _ in range(9)), noisy, *(word() for _ in range(9))]))
+    index = contamination.Index(items)
+    expected = set()
+    for r, text in enumerate(" ".join(t.split()) for t in texts):
+        for n, (i, item) in enumerate(index.items):
+            size, edits = index.window(n) if n not in index.short else (len(item), 0)
+            plain = item.decode()
+            if n in index.short:
+                near = re.search(rf"(?<!\w){plain}(?!\w)", text) is not None
+            else:
+                near = any(edit_distance_inside(plain[s : s + size], text) <= edits for s in range(len(plain) - size + 1))
+            if near:
+                expected.add((r, i))
+    got = list(contamination._matches(tuple(items), pa.array(texts)))
+    assert {(r, i) for r, i, *_ in got} == expected and len(got) == len(expected) > 9
+
+
+def test_repetitive_code_is_searched_in_little_memory():
+    """Made-up source code: runs of spaces of every length begin its lines."""
+    draw = random.Random(1)
+    name = lambda: "".join(draw.choices("abcdefghij_", k=draw.randint(3, 9)))
+    line = lambda: " " * 4 * draw.randint(1, 12) + f"self.{name()} = {name()}({name()}, {draw.randint(0, 999)})\n"
+    items = tuple((i, "".join(line() for _ in range(20))) for i in range(164))
+    text = "".join(line() for _ in range(16_000)) + items[7][1]
+    tracemalloc.start()
+    found = {i for _, i, *_ in contamination._matches(items, pa.array([text]))}
+    assert 7 in found and tracemalloc.get_traced_memory()[1] < 1 << 30
+    tracemalloc.stop()
+
+
 def test_fingerprints_follow_the_terms_in_the_band(spark):
     draw = random.Random(8)
     common = [f"w{i}" for i in range(300)]
