@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabletext.session import checkpoint_root
+
 # Header fields by ARC version.
 ARC_FIELDS = {
     1: ("url", "ip", "date", "content_type", "length"),
@@ -145,13 +147,16 @@ def with_revisits(records: DataFrame, prefer: Column, *, least_bytes: int = 0) -
     """Mark all but one of the responses with equal payloads as revisits of that one.
 
     The record with the largest ``prefer`` stays a response.  Payloads shorter
-    than ``least_bytes`` are left alone.
+    than ``least_bytes`` are left alone, and repeated records stay responses
+    together.  A NULL ``prefer`` is the smallest.
     """
+    checkpoint_root(records.sparkSession)
     large = (F.col("type") == "response") & (F.octet_length("payload") >= least_bytes)
     marked = records.withColumn("_rank", F.struct(prefer.alias("a"), F.col("record_id").alias("b")))
     first = (
         marked.where(large).groupBy("payload_digest").agg(F.max("_rank").alias("_first"))
         .select(F.col("payload_digest").alias("_digest"), F.col("_first.b").alias("_response"))
+        .checkpoint()  # read from files, so that Spark can split a payload that very many records have
     )
     joined = marked.join(first, large & (F.col("payload_digest") == F.col("_digest")), "left")
     revisit = F.coalesce(F.col("_response") != F.col("record_id"), F.lit(False))

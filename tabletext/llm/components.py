@@ -3,8 +3,9 @@
 Alternates two steps that keep every component connected and never add edges:
 each node points its larger neighbours at the smallest node it knows, then its
 smaller ones.  Edges shrink to stars around the smallest node of a component in
-about log(n) rounds.  Minimums combine before the shuffle, so a node with very
-many neighbours is not gathered anywhere.
+about log(n) rounds.  Minimums combine before the shuffle, and both sides of every
+join by node are read from files, so that Spark can split a node with very many
+neighbours over several tasks.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from tabletext.session import checkpoint_root
 def _star(edges: DataFrame) -> DataFrame:
     """Point ``v`` of every edge ``(u, v)`` at the smallest neighbour of ``u``, or ``u`` itself."""
     low = edges.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-    return edges.join(low, "u")
+    return edges.join(low.checkpoint(), "u")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -42,7 +43,7 @@ def components(links: DataFrame) -> DataFrame:
     while mark[0]:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         large = _star(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        small = _star(oriented(large)).select(F.explode(F.array("u", "v")).alias("u"), F.col("m").alias("v"))
+        small = _star(oriented(large).checkpoint()).select(F.explode(F.array("u", "v")).alias("u"), F.col("m").alias("v"))
         edges, after = settled(oriented(small))
         if after == mark:
             break

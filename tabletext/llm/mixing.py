@@ -125,6 +125,21 @@ def mix(
     )
 
 
+def mixed_documents(docs: DataFrame, *, doc_id: str = "doc_id", source: str = "source", text: str = "text", **how) -> DataFrame:
+    """The training order with all columns of ``docs``: ``block``, ``position`` and ``epoch``, then each document itself.
+
+    Columns of ``docs`` with these three names are left out.  Rows that repeat
+    id, source and text are documents of their own, with the other columns of
+    one of them.  ``how`` goes to :func:`mix`.
+    """
+    key = F.struct(F.col(doc_id).alias("id"), F.col(source).alias("source"), F.xxhash64(text).alias("text"))
+    rows = docs.select(key.alias("key"), F.struct("*").alias("doc"))
+    order = mix(rows.select("key", F.col(f"doc.{source}").alias("source"), F.col(f"doc.{text}").alias("text")), doc_id="key", **how)
+    placed = order.select("block", "position", "epoch", F.col("doc_id").alias("placed"))
+    columns = [F.col("doc")[c].alias(c) for c in docs.columns if c not in ("block", "position", "epoch")]
+    return placed.join(rows.dropDuplicates(["key"]), F.col("placed").eqNullSafe(F.col("key"))).select("block", "position", "epoch", *columns)
+
+
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """A training order over all documents, as balanced between sources as four repeats allow."""
     return mix(read_table(spark, folder, "documents"))

@@ -212,8 +212,12 @@ def collocations(
     a, l, r = (F.col(c).cast("decimal(19,0)") for c in "alr")
     score = F.call_function("div", a * a * 1_000_000, l * r)
     weakest = cuts.groupBy("lang", "phrase", "a").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut")).select("lang", "phrase", "a", "cut.*")
+    weakest = weakest.withColumn("level", F.floor(32 * F.log2(F.col("score") + 1))).checkpoint()
+    # A few hundred levels per language tell which phrases can be among the first; only these are ranked, each language in one task.
+    above = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("level")).rowsBetween(Window.unboundedPreceding, -1))
+    levels = weakest.groupBy("lang", "level").count().withColumn("above", above).where(F.coalesce("above", F.lit(0)) < top)
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase"))
-    best = weakest.withColumn("rank", rank).where(F.col("rank") <= top)
+    best = weakest.join(levels.select("lang", "level"), ["lang", "level"]).withColumn("rank", rank).where(F.col("rank") <= top)
     return best.join(_words_per_language(texts), "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 

@@ -6,8 +6,9 @@ fingerprints link if they differ in at most ``max_bits`` bits.
 * Equal fingerprints collapse into one row first, so a large group of exact
   copies costs one comparison.
 * Fingerprints that may link are brought together by blocks: of
-  ``max_bits + 2`` blocks of bits, two linked fingerprints agree on at least
-  two whole ones.  Every pair of blocks is a meeting place, so no link is lost.
+  ``max_bits + 3`` blocks of bits, two linked fingerprints agree on at least
+  three whole ones.  Any three blocks are a meeting place, so no link is lost,
+  and unrelated fingerprints rarely agree on three.
 * At a meeting place each fingerprint has its distances to many reference
   fingerprints (pivots).  By the triangle inequality a pair whose distances to
   any pivot differ by more than ``max_bits`` cannot link; the survivors are
@@ -30,6 +31,7 @@ from pyspark.sql import functions as F
 
 from tabletext.llm.arrays import mix
 from tabletext.llm.components import components
+from tabletext.llm.spanning import in_tiles, spanning_links
 from tabletext.session import checkpoint_root
 from tabletext.sources.tables import read_table
 
@@ -37,6 +39,8 @@ SHINGLE_WORDS = 4
 MAX_BITS = 4
 HASH_SEED = 42
 PIVOTS = mix(np.arange(1, 33, dtype=np.uint64))
+# Blocks of bits that fingerprints meet by.
+MEETING_BLOCKS = 3
 TILE_ROWS = 20_000
 PLACES_PER_TASK = 400_000
 _CHUNK = 1 << 16
@@ -70,11 +74,11 @@ def _fingerprints(width: int):
 
 
 def block_masks(max_bits: int) -> list[int]:
-    """A mask for every pair of the ``max_bits + 2`` bit blocks, as signed 64-bit integers."""
-    edges = np.linspace(0, 64, max_bits + 3).astype(int).tolist()
+    """A mask for any ``MEETING_BLOCKS`` of the bit blocks, as signed 64-bit integers."""
+    edges = np.linspace(0, 64, max_bits + MEETING_BLOCKS + 1).astype(int).tolist()
     blocks = [(1 << b) - (1 << a) for a, b in zip(edges, edges[1:])]
-    both = [a | b for a, b in combinations(blocks, 2)]
-    return [m - (1 << 64) if m >> 63 else m for m in both]
+    masks = [sum(chosen) for chosen in combinations(blocks, MEETING_BLOCKS)]
+    return [m - (1 << 64) if m >> 63 else m for m in masks]
 
 
 def _close(a: np.ndarray, b: np.ndarray, near_a: np.ndarray, near_b: np.ndarray, max_bits: int) -> np.ndarray:
@@ -97,30 +101,9 @@ def _links(max_bits: int):
         fp, place = (table.column(c).to_numpy() for c in ("fp", "place"))
         order = np.argsort(place, kind="stable")
         fp, place = fp[order].view(np.uint64), place[order]
-        begin = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
-        size = np.diff(np.append(begin, len(place)))
         distances = np.stack([np.bitwise_count(fp ^ p) for p in PIVOTS], axis=1).astype(np.int8)
-        u, v = [], []
-        # small places: neighbours at every offset, all places at once
-        small = np.repeat(size <= 8, size)
-        for step in range(1, 8):
-            a = np.flatnonzero(small[:-step] & (place[:-step] == place[step:]))
-            if len(a):
-                a = a[_close(fp[a], fp[a + step], distances[a], distances[a + step], max_bits)]
-                u.append(fp[a])
-                v.append(fp[a + step])
-        for b, n in zip(begin[size > 8], size[size > 8]):
-            unseen = np.arange(b, b + n)
-            while len(unseen):
-                frontier, unseen = [unseen[0]], unseen[1:]
-                while frontier and len(unseen):
-                    x = frontier.pop()
-                    near = _close(fp[x], fp[unseen], distances[x], distances[unseen], max_bits)
-                    u.append(np.full(len(near), fp[x]))
-                    v.append(fp[unseen[near]])
-                    frontier.extend(unseen[near])
-                    unseen = np.delete(unseen, near)
-        u, v = (np.concatenate(x) if x else np.zeros(0, np.uint64) for x in (u, v))
+        u, v = spanning_links(place, lambda a, b: _close(fp[a], fp[b], distances[a], distances[b], max_bits))
+        u, v = fp[u], fp[v]
         return pa.table({"u": u.view(np.int64), "v": v.view(np.int64)})
 
     return run
@@ -134,13 +117,7 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     )
     crowded = meeting.groupBy("place").count().where(F.col("count") > TILE_ROWS)
     tiles = F.coalesce(F.ceil(F.col("count") / TILE_ROWS), F.lit(1))
-    own = F.pmod(F.xxhash64("fp"), F.col("tiles"))
-    dealt = (
-        meeting.join(crowded, "place", "left").withColumn("tiles", tiles)
-        .select("fp", "place", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other"))
-        .select("fp", F.when(F.col("own") + F.col("other") == 0, F.col("place")).otherwise(
-            F.xxhash64("place", F.least("own", "other"), F.greatest("own", "other"))).alias("place"))
-    )
+    dealt = in_tiles(meeting.join(crowded, "place", "left").select("fp", "place", tiles.alias("tiles")), "place", "fp", "tiles")
     tasks = 1 + prints.count() * len(block_masks(max_bits)) // PLACES_PER_TASK
     return dealt.withColumn("task", F.pmod("place", F.lit(tasks))).groupBy("task").applyInArrow(
         _links(max_bits), "u long, v long"
@@ -165,8 +142,9 @@ def near_duplicates(
     prints = prints.checkpoint()  # read several times below; texts are hashed once
     distinct = prints.groupBy("fp").agg(F.min("doc_id").alias("least"))
     groups = components(near_links(distinct.select("fp"), max_bits)).withColumnRenamed("node", "fp")
-    labelled = distinct.join(groups, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
-    least = labelled.groupBy("component").agg(F.min("least").alias("component_id"))
+    # Settled, both sides of the joins below can be split where a group is very large.
+    labelled = distinct.join(groups, "fp", "left").withColumn("component", F.coalesce("component", "fp")).checkpoint()
+    least = labelled.groupBy("component").agg(F.min("least").alias("component_id")).checkpoint()
     named = labelled.select("fp", "component").join(least, "component").select("fp", "component_id")
     return prints.join(named, "fp").select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
 
