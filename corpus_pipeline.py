@@ -1,8 +1,12 @@
-"""The corpus pipeline: from raw documents to a training order.
+"""The corpus pipeline: from raw documents to a training set in order.
 
 Each stage takes ``(spark, docs, folder)`` and returns a DataFrame that is
 written and read back before the next stage.  ``folder`` holds the tables that
 the stages look up: labels for toxicity and the benchmark for decontamination.
+
+NULL and empty texts pass as texts without content: they are near copies of each
+other, so one of them stays.  Of repeated rows one stays.  A row without an id is
+kept unless it is a near copy of one with an id.
 """
 
 from __future__ import annotations
@@ -32,13 +36,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
+    """Drop documents that hold a passage of the benchmark; items too short to tell (see the operator) drop nothing."""
     return contamination.without_benchmark_passages(docs, read_table(spark, folder, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Put the documents into blocks that balance the sources."""
-    return mixing.mix(docs)
+    """Put the documents, with their cleaned texts, into blocks that balance the sources."""
+    return mixing.mixed_documents(docs)
 
 
 STAGES = [
@@ -51,7 +55,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of ``sf_dir``; each stage's result is written once and read by the next."""
+    """Apply all stages to the documents of ``sf_dir``; each stage's result is written once and read by the next.
+
+    Every row of the result is a document with its cleaned text and its place
+    in the training order: ``block``, ``position`` in it, and ``epoch``, which
+    counts how often the document came before.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         written = fresh_folder(spark, f"pipeline-{name}")

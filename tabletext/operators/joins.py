@@ -179,46 +179,3 @@ def salted_left_join(
     if hot_other:
         joined = joined.where(~(_member(p[left_on], hot_other) & o[right_on].isNull()))
     return joined.select([p[c] for c in preserved.columns] + [o[c] for c in other.columns])
-
-
-def skew_safe_left_join(
-    preserved: DataFrame,
-    other: DataFrame,
-    left_on: str,
-    right_on: str,
-    *,
-    hot_other: list | None = None,
-    sample_fraction: float = 0.01,
-    min_share: float = 0.001,
-) -> DataFrame:
-    """Left outer join that salts the keys a sample finds hot on either side.
-
-    Pass ``hot_other`` to skip sampling ``other`` (for example when ``other``
-    is itself a join result); those keys must occur in ``other``.
-    """
-    if preserved.isStreaming or other.isStreaming:
-        # A stream cannot be sampled up front; streaming joins rely on the
-        # adaptive skew handling of each micro-batch instead.
-        return preserved.join(other, preserved[left_on] == other[right_on], "left")
-    spark = preserved.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sides = {"preserved": (preserved, left_on)}
-    if hot_other is None:
-        sides["other"] = (other, right_on)
-    found = hot_keys_of(sides, sample_fraction=sample_fraction, min_share=min_share)
-    shares: list[float] = [s for _, s in found["preserved"]]
-    if hot_other is None:
-        hot_other = [k for k, _ in found["other"]]
-        shares += [s for _, s in found["other"]]
-    else:
-        shares += [min_share * 10] * bool(hot_other)
-    hot_preserved = [k for k, _ in found["preserved"]]
-    return salted_left_join(
-        preserved,
-        other,
-        left_on,
-        right_on,
-        hot_other=hot_other,
-        hot_preserved=hot_preserved,
-        salts=salt_count(shares, partitions),
-    )

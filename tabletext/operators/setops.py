@@ -8,8 +8,6 @@ a row repeated millions of times costs one partial count per task.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,16 +29,12 @@ def _same_columns(left: DataFrame, right: DataFrame) -> list[str]:
 def except_rows(x: DataFrame, y: DataFrame) -> DataFrame:
     """Distinct rows of ``x`` that equal no row of ``y`` (one-way, NULL equals NULL).
 
-    The right side is deduplicated with a map-side combine before it is
-    shuffled or broadcast.  Catalyst moves the anti join below the left
-    side's deduplication; a hot group of repeated left rows then sits on the
-    anti join's left side, which adaptive execution may split across tasks.
+    Both tables go through one grouped aggregate that combines before the
+    shuffle, so a row repeated in half a table costs one partial row per task.
     """
     cols = _same_columns(x, y)
-    xd = x.distinct()
-    yd = y.select(*cols).distinct()
-    cond = reduce(lambda a, b: a & b, [xd[c].eqNullSafe(yd[c]) for c in cols])
-    return xd.join(yd, cond, "left_anti")
+    tagged = x.select(*cols, F.lit(True).alias("_left")).unionByName(y.select(*cols, F.lit(False).alias("_left")))
+    return tagged.groupBy(*cols).agg(F.bool_and("_left").alias("_left")).where("_left").select(*cols)
 
 
 def table_diff(left: DataFrame, right: DataFrame, side: str = "side", extra: str = "n_extra") -> DataFrame:

@@ -240,10 +240,13 @@ def repaired_ids(roster: DataFrame, health: DataFrame) -> DataFrame:
     return first.select("id", "first.person_id", F.when(F.col("first.step") == 0, "exact").otherwise("repaired").alias("link"))
 
 
-def export_csv(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as one headed CSV folder (replacing it) and return the rows read back."""
-    write_csv_text(df, path, mode="overwrite", null_token="null")
-    return read_csv_text(df.sparkSession, path, columns=df.columns, null_token="null", multi_line=True)
+def export_csv(df: DataFrame, path: str, *, null_token: str = "null") -> DataFrame:
+    """Write ``df`` as one headed CSV folder (replacing it) and return the rows read back.
+
+    With an empty ``null_token`` NULL is an empty field without quotes, so that every text survives.
+    """
+    write_csv_text(df, path, mode="overwrite", null_token=null_token)
+    return read_csv_text(df.sparkSession, path, columns=df.columns, null_token=null_token or None, multi_line=True)
 
 
 # Queries over a folder of tables.
@@ -357,7 +360,7 @@ def linked_policies_export(spark: SparkSession, folder: str, out: str | None = N
     """Export every policy with its holder's roster and health rows as headed CSV; return them read back."""
     roster, health = _people(spark, folder)
     links = policy_links(roster, health, read_table(spark, folder, "person_insurance"))
-    return export_csv(links, out or fresh_folder(spark, "linked_policies_export"))
+    return export_csv(links, out or fresh_folder(spark, "linked_policies_export"), null_token="")
 
 
 def records_linkage_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tabletext.operators.joins import hot_keys, salted_left_join, skew_safe_left_join
+from tabletext.operators.joins import hot_keys, salted_left_join
 from tabletext.operators.ranking import top_per_group, top_share, with_position
 from tabletext.operators.sampling import sample_fixed, sample_fraction
 from tabletext.operators.setops import except_rows, table_diff, union_all
@@ -52,14 +52,10 @@ def test_salted_left_join_equals_plain_join(spark, skewed):
         assert sorted((tuple(r) for r in got.collect()), key=_key) == expected
 
 
-def test_skew_safe_join_finds_hot_keys(spark, skewed):
-    left, right = skewed
-    ldf = spark.createDataFrame(left, "k string, lv string")
-    rdf = spark.createDataFrame(right, "rk string, rv string")
+def test_hot_keys_are_found_in_a_sample(spark, skewed):
+    rdf = spark.createDataFrame(skewed[1], "rk string, rv string")
     found = dict(hot_keys(rdf, "rk", sample_fraction=1.0, min_share=0.1))
     assert "hotR" in found and None not in found
-    got = skew_safe_left_join(ldf, rdf, "k", "rk", sample_fraction=1.0, min_share=0.05)
-    assert sorted((tuple(r) for r in got.collect()), key=_key) == brute_left_join(left, right)
 
 
 def test_hot_key_rows_and_unmatched_rows_side_by_side(spark):

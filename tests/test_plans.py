@@ -98,3 +98,8 @@ def test_ranks_need_no_second_global_sort(spark, sf001):
     # The last sort orders each frozen partition by rank; it is not global.
     assert re.search(r"Arguments: \[rank#\d+L ASC NULLS FIRST\], false", plan)
     assert not re.search(r"Arguments: \[rank#\d+L ASC NULLS FIRST\], true", plan)
+
+
+def test_repeated_rows_combine_before_the_row_difference_shuffles_them(spark, sf001):
+    plan = plan_text(tables.except_rows(spark, sf001))
+    assert "Join" not in plan and plan.index("partial_min") < plan.index("Exchange")

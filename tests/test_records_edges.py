@@ -98,3 +98,9 @@ def test_relinked_and_set_aside_records_are_all_records(spark, odd, scratch):
     rest = spark.read.parquet(f"{scratch}/rest")
     health = spark.read.parquet(f"{odd}/person_health.parquet").select(*rest.columns)
     assert rest.count() and linked.unionByName(rest).exceptAll(health).isEmpty() and linked.count() + rest.count() == health.count()
+
+
+def test_exported_texts_survive_whatever_they_say(spark, scratch):
+    rows = [("null", ""), (None, "null"), ("", None), (' "a",\nb ', "x"), (None, None), ("NULL", " ")]
+    back = records.export_csv(spark.createDataFrame(rows, "a string, b string"), f"{scratch}/texts", null_token="")
+    assert sorted(map(repr, map(tuple, back.collect()))) == sorted(map(repr, rows))
