@@ -203,6 +203,28 @@ def ground_directory(matches: DataFrame, grounds: DataFrame) -> DataFrame:
     return joined.fillna(0, counts).select("ground_key", "host_country", *counts)
 
 
+def clean_matches(matches: DataFrame, grounds: DataFrame) -> DataFrame:
+    """One typed row per match, with ``usable``: a real date, two different teams, and a winner that fits them.
+
+    The host country is the one that most listing rows name for the ground.  The
+    struct ``raw`` keeps the match as it was, to set unusable ones aside.
+    """
+    once = matches.dropDuplicates(["scorecard"])
+    first, second, winner, margin = (F.trim(c) for c in ("team_1", "team_2", "winner", "margin"))
+    known = winner.isin("tied", "no result") | (winner == first) | (winner == second)
+    day = match_day(F.trim("match_date"))
+    parts = r"^([0-9]+) (run|wicket)s?$"
+    number = F.when(margin.rlike(parts), F.regexp_extract(margin, parts, 1).try_cast("int"))
+    hosts = ground_directory(matches, grounds).select("ground_key", "host_country")
+    typed = once.select(
+        "scorecard", day.alias("match_date"), first.alias("team_1"), second.alias("team_2"), winner.alias("winner"), number.alias("margin"),
+        F.when(number.isNotNull(), F.concat(F.regexp_extract(margin, parts, 2), F.lit("s"))).alias("margin_unit"),
+        normalize_key("ground").alias("ground_key"), F.struct(*matches.columns).alias("raw"),
+        F.coalesce(day.isNotNull() & (first != "") & (second != "") & (first != second) & known, F.lit(False)).alias("usable"),
+    )
+    return typed.join(hosts, "ground_key", "left").drop("ground_key")
+
+
 # Queries over a folder of tables.
 
 
@@ -279,6 +301,18 @@ def ground_directory_query(spark: SparkSession, folder: str) -> DataFrame:
     return ground_directory(*_tables(spark, folder))
 
 
+def clean_match_table(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write typed rows of the usable matches to ``out/matches`` and the others, unchanged, to ``out/set_aside``; return the former."""
+    matches, grounds = _tables(spark, folder)
+    out = out or fresh_folder(spark, "clean_match_table")
+    checkpoint_root(spark)
+    cleaned = clean_matches(matches, grounds).checkpoint()
+    columns = ["scorecard", "match_date", "team_1", "team_2", "winner", "margin", "margin_unit", "host_country"]
+    cleaned.where("usable").select(*columns).write.parquet(f"{out}/matches")
+    cleaned.where("not usable").select("raw.*").write.parquet(f"{out}/set_aside")
+    return spark.read.parquet(f"{out}/matches")
+
+
 def normalized_lookup_join(spark: SparkSession, folder: str) -> DataFrame:
     """Every match with the host country of its ground, matched ignoring case and outer spaces."""
     return with_host(*_tables(spark, folder))
@@ -523,3 +557,19 @@ SELECT ground_key,
   (SELECT count(DISTINCT scorecard) FROM played p WHERE p.ground_key = k.ground_key) AS n_matches
 FROM keys k
 """
+
+CLEAN_MATCH_TABLE_SQL = r"""
+WITH once AS (
+  SELECT DISTINCT scorecard, trim(team_1, ' ') AS team_1, trim(team_2, ' ') AS team_2, trim(winner, ' ') AS winner,
+    lower(trim(ground, ' ')) AS ground_key, regexp_extract(trim(margin, ' '), '^([0-9]+) (run|wicket)s?$', ['n', 'unit']) AS m,
+    CAST(try_strptime(regexp_replace(trim(match_date, ' '), '-[0-9]+,', ','), '%b %d, %Y') AS DATE) AS match_date
+  FROM odi_matches),
+votes AS (
+  SELECT lower(trim(ground, ' ')) AS ground_key, trim(host_country, ' ') AS host, count(*) AS n
+  FROM ground_hosts WHERE trim(host_country, ' ') <> '' GROUP BY ALL),
+hosts AS (SELECT ground_key, host FROM votes QUALIFY row_number() OVER (PARTITION BY ground_key ORDER BY n DESC, host) = 1)
+SELECT scorecard, match_date, team_1, team_2, winner, TRY_CAST(nullif(m.n, '') AS INTEGER) AS margin,
+  nullif(m.unit, '') || 's' AS margin_unit, host AS host_country
+FROM once LEFT JOIN hosts USING (ground_key)
+WHERE match_date IS NOT NULL AND team_1 <> '' AND team_2 <> '' AND team_1 <> team_2 AND winner IN (team_1, team_2, 'tied', 'no result')
+"""

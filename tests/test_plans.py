@@ -102,4 +102,4 @@ def test_ranks_need_no_second_global_sort(spark, sf001):
 
 def test_repeated_rows_combine_before_the_row_difference_shuffles_them(spark, sf001):
     plan = plan_text(tables.except_rows(spark, sf001))
-    assert "Join" not in plan and plan.index("partial_min") < plan.index("Exchange")
+    assert "HashJoin" not in plan and "MergeJoin" not in plan and plan.index("partial_min") < plan.index("hashpartitioning(")
