@@ -68,19 +68,19 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from flushed()
 
 
-def _div(a: Column, b: Column) -> Column:
-    """``a / b`` rounded down, exactly; ``b`` is at least 1 or stands for nothing."""
-    return F.call_function("div", a, F.greatest(b, F.lit(1).cast("decimal(19,0)")))
-
-
 def price(count: Column, total: Column, terms: Column) -> Column:
-    """A term's smoothed share of ``total`` occurrences of ``terms`` terms, in parts of ``PARTS``."""
-    return 1 + _div((count.cast("decimal(19,0)") + 2) * PARTS, (total + 2 * terms).cast("decimal(19,0)"))
+    """A term's smoothed share of ``total`` occurrences of ``terms`` terms, in parts of ``PARTS``.
+
+    Divided in two steps that each fit 64 bits for up to 9 * 10**13 occurrences.
+    """
+    whole = F.greatest(total + 2 * terms, F.lit(1)).cast("long")
+    first = (count.cast("long") + 2) * 100_000
+    return 1 + F.call_function("div", first, whole) * 10_000 + F.call_function("div", first % whole * 10_000, whole)
 
 
 def distance(p: Column, q: Column) -> Column:
     """How far two prices lie apart: the square of their difference by their sum, rounded down."""
-    return _div(((p - q) * (p - q)).cast("decimal(19,0)"), (p + q).cast("decimal(19,0)"))
+    return F.call_function("div", (p - q) * (p - q), p + q)
 
 
 def _distances(p: np.ndarray, q: np.ndarray | int) -> int:
