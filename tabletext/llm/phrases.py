@@ -32,7 +32,7 @@ INSIDE = 50
 TOP_PHRASES = 2000
 UNDETERMINED = "und"
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 # Words or phrases to a side of a tile, and entries from which a tile is counted densely.
 TILE, DENSE_ENTRIES = 1 << 11, 1 << 18
 # Bits of the map of frequent phrases, 8 MB.
@@ -120,7 +120,7 @@ def _phrase_counts(size: int, maps: list[np.ndarray]):
                     continue
                 own = of_lang[first + row]
                 code = word_hashes(data, starts, ends, _BETWEEN)
-                piece = np.cumsum(_ENDS[data])[starts]
+                piece = np.cumsum(_ENDS[data], dtype=np.int32)[starts]
                 joined = (piece[1:] == piece[:-1]) & (row[1:] == row[:-1])
                 # The phrase at every word, one word longer each time: its hash and its number, -1 for none.
                 word, shown, count = numbered(code ^ mix(own + 1))
