@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabletext.session import checkpoint_root
+from tabletext.session import checkpoint_root, fresh_folder
 from tabletext.sources.tables import read_table
 
 # The fit ends when no strength changes by more than this share, or after so many rounds.
@@ -43,7 +43,10 @@ def team_strengths(matches: DataFrame) -> DataFrame:
         met = pairs.select("team", "opponent", "n").join(others, "opponent").join(teams, "team")
         expected = F.sum(F.col("n") / (F.col("s") + F.col("t"))) + 2 / (F.col("s") + 1)
         moved = met.groupBy("team", "n_matches", "n_wins", "s").agg(((F.col("n_wins") + 1) / expected / F.col("s")).alias("change"))
-        moved = moved.withColumn("new", F.col("s") * F.pow("change", F.lit(STRIDE))).checkpoint()
+        # Written and read back, a round's plan knows nothing of the rounds before; a checkpoint would carry their constraints on.
+        written = fresh_folder(matches.sparkSession, "team_strengths")
+        moved.withColumn("new", F.col("s") * F.pow("change", F.lit(STRIDE))).write.parquet(written)
+        moved = matches.sparkSession.read.parquet(written)
         change, off, slope = moved.agg(
             F.max(F.abs(F.col("change") - 1)), F.sum(F.col("new") / (F.col("new") + 1) - 0.5), F.sum(F.col("new") / (F.col("new") + 1) ** 2)
         ).first()
