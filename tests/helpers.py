@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ("person_demo", "person_health", "person_insurance", "odi_matches", "ground_hosts", "book_lines")
+TABLES = ("person_demo", "person_health", "person_insurance", "odi_matches", "ground_hosts", "book_lines", "events")
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
