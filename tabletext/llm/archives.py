@@ -6,8 +6,12 @@ content, which may hold anything.  Conversion keeps the content and adds what
 WARC asks for: record ids, ISO timestamps, record types and SHA-1 digests.  Of
 records with equal payloads one is a full response and the others revisit it.
 
-Archives are written by Spark's own text writer with the WARC record separator
-as the line separator, so a failed task leaves no half-written file behind.
+Every record is a gzip member of its own, so that tools can read single records
+by their offset.  Spark's own text writer joins the members, so a failed task
+leaves no half-written file behind.
+
+A NULL field of a record is left out of its WARC header.  Repeated records are
+all kept, with the same id and type.
 """
 
 from __future__ import annotations
@@ -168,9 +172,23 @@ def with_revisits(records: DataFrame, prefer: Column, *, least_bytes: int = 0) -
     return joined.select(*[changed.get(c, F.col(c)).alias(c) for c in records.columns])
 
 
+def _without_last_byte(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Records as gzip members that lack their last byte, which is always zero.
+
+    A member ends with the length of its content, lowest byte first, so only
+    contents of 16 MB and more can end otherwise; an empty member follows those.
+    """
+    for batch in batches:
+        members = []
+        for record in batch.column(0):
+            member = gzip.compress(record.as_py(), 6, mtime=0)
+            members.append((member if member[-1] == 0 else member + gzip.compress(b"", mtime=0))[:-1])
+        yield pa.RecordBatch.from_arrays([pa.array(members, pa.binary())], ["member"])
+
+
 def write_warc(records: DataFrame, path: str) -> None:
-    """Write records as gzipped WARC files into the new folder ``path``."""
-    block = F.concat("http_headers", "payload")
+    """Write records as WARC files, one gzip member a record, into the new folder ``path``."""
+    block = F.concat(*[F.coalesce(part, F.lit(b"")) for part in ("http_headers", "payload")])
     is_http = F.octet_length("http_headers") > 0
     fields = {
         "WARC-Type": F.col("type"),
@@ -186,8 +204,10 @@ def write_warc(records: DataFrame, path: str) -> None:
     }
     # a field without a value is left out
     lines = F.concat_ws("\r\n", F.lit("WARC/1.1"), *[F.concat(F.lit(f"{name}: "), value) for name, value in fields.items()])
-    record = F.concat(lines, F.lit(RECORD_END), block.cast("string"))
-    records.select(record.alias("value")).write.option("lineSep", RECORD_END).option("compression", "gzip").text(path)
+    end = F.lit(RECORD_END).cast("binary")
+    record = F.concat(lines.cast("binary"), end, block, end)
+    members = records.select(record.alias("value")).mapInArrow(_without_last_byte, "member binary")
+    members.select(F.col("member").cast("string")).write.option("lineSep", "\0").option("compression", "none").text(path)
 
 
 def convert_arc(spark: SparkSession, arc: str, warc: str, prefer: Column, *, least_bytes: int = 0) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import zlib
 
 from pyspark.sql import functions as F
 
@@ -53,3 +54,20 @@ def test_damaged_archives_give_what_they_hold():
     assert [r["payload"] for r in archives.arc_records(b"stray line\n" + whole[:-4])] == [b"12345", b"67"]
     assert list(archives.arc_records(b"")) == []
     assert archives._arc_date("2019") == "2019-01-01T00:00:00Z" and archives._arc_date("never") == "1970-01-01T00:00:00Z"
+
+
+def test_every_record_is_a_gzip_member(spark, tmp_path):
+    pages = [PAGE % i + b"page %d" % i for i in range(5)] + [b"HTTP/1.1 200 OK\r\n\r\n" + b"long" * (5 << 20)]
+    (tmp_path / "a.arc").write_bytes(arc(1, [("http://x.example/", page) for page in pages]))
+    archives.write_warc(archives.read_arc(spark, str(tmp_path / "a.arc")), str(tmp_path / "warc"))
+    members = []
+    for part in (tmp_path / "warc").glob("part-*"):
+        rest = part.read_bytes()
+        while rest:
+            member = zlib.decompressobj(31)
+            members.append(member.decompress(rest))
+            assert member.eof
+            rest = member.unused_data
+    records = [m for m in members if m]
+    assert len(records) == 6 and all(m.startswith(b"WARC/1.1\r\n") and m.endswith(b"\r\n\r\n") for m in records)
+    assert sorted(len(r["payload"]) for m in records for r in archives.warc_records(m)) == [6] * 5 + [20 << 20]
