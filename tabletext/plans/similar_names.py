@@ -11,6 +11,8 @@ because close names share a code:
   right.  The codes are the pieces, looked up at each of those places.
 
 Both rules miss nothing, and every pair that shares a code is then measured.
+Most people of a large roster have someone only one letter away.  They are found
+first, without making pairs, and are not looked up again.
 """
 
 from __future__ import annotations
@@ -68,6 +70,30 @@ def _places_of_pieces(name: Column) -> Column:
     return F.when(long, F.array_distinct(F.array(*codes))).otherwise(F.array().cast("array<bigint>"))
 
 
+def _with_a_gap(name: Column) -> Column:
+    """A name with a gap for one of its letters or between two, for every place: names with a gap in common are one letter apart."""
+    places = F.sequence(F.lit(1), F.length(name) + 1)
+
+    def gap(skipped: int):
+        return lambda i: F.xxhash64(F.concat(F.substring(name, F.lit(1), i - 1), F.lit("\0"), F.substring(name, i + skipped, F.length(name))))
+
+    return F.array_distinct(F.concat(F.transform(places, gap(0)), F.transform(F.slice(places, F.lit(1), F.length(name)), gap(1))))
+
+
+def _one_letter_apart(names: DataFrame) -> DataFrame:
+    """``(id, other_id)``: the smallest id one letter away from each of ``names (key, id)`` of up to ``SHORT_NAME`` letters.
+
+    No pairs are made: the names that fit a gap differ in one letter only, so
+    there are few, and each needs just the smallest id besides its own.
+    """
+    key = F.col("key")
+    gaps = names.where(F.length(key) <= SHORT_NAME).select(F.explode(_with_a_gap(key)).alias("code"), "id")
+    fitting = Window.partitionBy("code").orderBy("id")
+    smallest = F.first("id").over(fitting)
+    other = F.when(F.col("id") == smallest, F.lead("id").over(fitting)).otherwise(smallest)
+    return gaps.select("id", other.alias("other_id")).where("other_id is not null").groupBy("id").agg(F.min("other_id").alias("other_id"))
+
+
 def possible_duplicates(people: DataFrame) -> DataFrame:
     """Each person of ``people`` (id, name) with the other person whose name is closest.
 
@@ -78,31 +104,36 @@ def possible_duplicates(people: DataFrame) -> DataFrame:
     """
     checkpoint_root(people.sparkSession)
     tasks = int(people.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    persons = people.groupBy("id").agg(F.min("name").alias("name")).withColumn("key", normalize_key(F.col("name"))).where("key != ''")
+    persons = people.groupBy("id").agg(F.min("name").alias("name")).withColumn("key", normalize_key(F.col("name"))).where("key != ''").checkpoint()
     # However many people share a name, only the two smallest ids of it matter.
     by_id = F.row_number().over(Window.partitionBy("key").orderBy("id"))
-    person = F.struct("id", "name")
     names = (
-        persons.withColumn("_n", by_id).where("_n <= 2")
-        .groupBy("key").agg(F.min(person).alias("first"), F.max(person).alias("second"), (F.count("*") > 1).alias("shared"))
+        persons.select("key", "id", by_id.alias("_n")).where("_n <= 2")
+        .groupBy("key").agg(F.min("id").alias("id"), F.max("id").alias("second"), (F.count("*") > 1).alias("shared"))
         .repartition(tasks, "key")  # a name has over a hundred codes, so small packs of names are enough for a task
         .checkpoint()
     )
-    same_name = persons.join(names.where("shared").select("key", "first", "second"), "key").select(
-        "id", "name", F.when(F.col("id") == F.col("first.id"), F.col("second")).otherwise(F.col("first")).alias("other"), F.lit(0).alias("distance")
+    shared = names.where("shared").select("key", F.col("id").alias("first"), "second")
+    same_name = persons.join(shared, "key").select(
+        "id", F.when(F.col("id") == F.col("first"), F.col("second")).otherwise(F.col("first")).alias("other_id"), F.lit(0).alias("distance")
     )
+    near = _one_letter_apart(names.select("key", "id")).checkpoint()
+    # All names one letter away from a name shorter than SHORT_NAME have been seen; the others are still looked up.
+    settled = names.join(near, "id").where((F.length("key") < SHORT_NAME) & ~F.col("shared")).select("id", "other_id", F.lit(1).alias("distance"))
+    open_names = names.where("not shared").join(settled.select("id"), "id", "left_anti").repartition(tasks, "key")
+
     key = F.col("key")
-    entries = names.select(F.explode(F.concat(_remainders(key), _pieces(key))).alias("code"), F.col("key").alias("other_key"), F.col("first").alias("other"))
-    lookups = names.where("not shared").select(F.explode(F.concat(_remainders(key), _places_of_pieces(key))).alias("code"), "key", "first")
+    entries = names.select(F.explode(F.concat(_remainders(key), _pieces(key))).alias("code"), key.alias("other_key"), F.col("id").alias("other_id"))
+    lookups = open_names.select(F.explode(F.concat(_remainders(key), _places_of_pieces(key))).alias("code"), "key", "id")
     distance = F.levenshtein("key", "other_key", MAX_DISTANCE)  # -1 if they are further apart
+    # Spark takes the codes for as small as the names and would send them all to every task, through the driver.
     close_name = (
-        lookups.join(entries, "code").where(key != F.col("other_key")).withColumn("distance", distance).where("distance > 0")
-        .groupBy("key").agg(F.min("first").alias("first"), F.min(F.struct("distance", "other")).alias("best"))
-        .select("first.id", "first.name", "best.other", "best.distance")
-    )
-    return same_name.unionByName(close_name).select(
-        "id", "name", F.col("other.id").alias("other_id"), F.col("other.name").alias("other_name"), "distance"
+        lookups.hint("merge").join(entries.hint("merge"), "code").where(key != F.col("other_key")).withColumn("distance", distance).where("distance > 0")
+        .groupBy("id").agg(F.min(F.struct("distance", "other_id")).alias("best")).select("id", "best.other_id", "best.distance")
     )
+    found = same_name.unionByName(settled).unionByName(close_name)
+    others = persons.select(F.col("id").alias("other_id"), F.col("name").alias("other_name"))
+    return found.join(persons.select("id", "name"), "id").join(others, "other_id").select("id", "name", "other_id", "other_name", "distance")
 
 
 def possible_duplicate_people(spark: SparkSession, folder: str) -> DataFrame:
