@@ -88,7 +88,9 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, between:
         return np.zeros(0, np.uint64)
     lengths = ends - starts
     at = np.cumsum(lengths) - lengths
-    place = np.arange(int(lengths.sum())) - np.repeat(at, lengths)
+    # One number for every byte: half the size is worth having.
+    place = np.arange(int(lengths.sum()), dtype=np.int32)
+    place -= np.repeat(at.astype(np.int32), lengths)
     codes = _BYTE_CODES[data[~between[data]]]
     codes *= powers(_BASE, int(lengths.max()))[place]
     return mix(np.add.reduceat(codes, at))

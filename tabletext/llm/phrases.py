@@ -33,6 +33,7 @@ TOP_PHRASES = 2000
 UNDETERMINED = "und"
 
 SLICE_BYTES = 4 << 20
+PHRASES_AT_ONCE = 1 << 15
 # Words or phrases to a side of a tile, and entries from which a tile is counted densely.
 TILE, DENSE_ENTRIES = 1 << 11, 1 << 18
 # Bits of the map of frequent phrases, 8 MB.
@@ -133,10 +134,13 @@ def _phrase_counts(size: int, maps: list[np.ndarray]):
                     number = np.full(len(code), -1)
                     number[at] = ranks
                     phrase[at] = mix(phrase[at] * np.uint64(0x9E3779B97F4A7C15) + code[at + n])
-                yield pa.RecordBatch.from_arrays([
-                    lang.dictionary.take(pa.array(own[shown])), _phrase_texts(data, starts, ends, shown, size),
-                    pa.array(_cells(phrase[shown])), pa.array(count),
-                ], names=["lang", "phrase", "cell", "n"])
+                # Writing out a phrase takes many times its own bytes, so only some are written at a time.
+                for begin in range(0, len(shown), PHRASES_AT_ONCE):
+                    some = shown[begin : begin + PHRASES_AT_ONCE]
+                    yield pa.RecordBatch.from_arrays([
+                        lang.dictionary.take(pa.array(own[some])), _phrase_texts(data, starts, ends, some, size),
+                        pa.array(_cells(phrase[some])), pa.array(count[begin : begin + PHRASES_AT_ONCE]),
+                    ], names=["lang", "phrase", "cell", "n"])
 
     return run
 

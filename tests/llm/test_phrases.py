@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -85,3 +86,15 @@ def test_slices_add_up(monkeypatch):
     for name, value in {"SLICE_BYTES": 200, "TILE": 4, "DENSE_ENTRIES": 10}.items():
         monkeypatch.setattr(phrases, name, value)
     assert whole == counted() and whole["en", "the the the"] >= 2998
+
+
+def test_long_phrases_take_little_memory(monkeypatch):
+    monkeypatch.setattr(phrases, "PHRASES_AT_ONCE", 1000, raising=False)
+    text = " ".join(f"{i:060d}" for i in range(20_000))
+    batch = pa.record_batch({"lang": ["en"], "text": [text]})
+    every_phrase = [np.full(1 << phrases.MAP_BITS - 3, 255, np.uint8)] * 2
+    tracemalloc.start()
+    found = sum(b.num_rows for b in phrases._phrase_counts(3, every_phrase)(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == 19_998 and peak < 32 * len(text)
