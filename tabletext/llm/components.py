@@ -5,21 +5,27 @@ each node points its larger neighbours at the smallest node it knows, then its
 smaller ones.  Edges shrink to stars around the smallest node of a component in
 about log(n) rounds.  Minimums combine before the shuffle, and both sides of every
 join by node are read from files, so that Spark can split a node with very many
-neighbours over several tasks.
+neighbours over several tasks.  A round takes as many tasks as its edges need, whatever
+the session's shuffle partitions: Spark's driver keeps a record of every task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabletext.session import checkpoint_root
 
+# Edges that one task takes in a round.
+TASK_EDGES = 250_000
 
-def _star(edges: DataFrame) -> DataFrame:
+
+def _star(edges: DataFrame, tasks: int) -> DataFrame:
     """Point ``v`` of every edge ``(u, v)`` at the smallest neighbour of ``u``, or ``u`` itself."""
+    if tasks == 1:  # all in one place: no shuffle
+        return edges.withColumn("m", F.least("u", F.min("v").over(Window.partitionBy("u"))))
     low = edges.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-    return edges.join(low.checkpoint(), "u")
+    return edges.join(low.coalesce(tasks).checkpoint(), "u").coalesce(tasks)
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -41,10 +47,12 @@ def components(links: DataFrame) -> DataFrame:
     nodes = links.select(F.explode(F.array("u", "v")).alias("node")).distinct()
     edges, mark = settled(oriented(links))
     while mark[0]:
-        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        large = _star(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        small = _star(oriented(large).checkpoint()).select(F.explode(F.array("u", "v")).alias("u"), F.col("m").alias("v"))
-        edges, after = settled(oriented(small))
+        tasks = 1 + mark[0] // TASK_EDGES
+        both = edges.coalesce(tasks).select(F.inline(F.array(F.struct("u", "v"), F.struct(F.col("v").alias("u"), F.col("u").alias("v")))))
+        large = _star(both, tasks).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        large = oriented(large).coalesce(tasks).checkpoint().coalesce(tasks)
+        small = _star(large, tasks).select(F.explode(F.array("u", "v")).alias("u"), F.col("m").alias("v"))
+        edges, after = settled(oriented(small).coalesce(tasks))
         if after == mark:
             break
         mark = after

@@ -150,3 +150,26 @@ def test_components_of_long_paths_and_stars(spark):
     links = spark.createDataFrame([*path, *star, (5, 5), (1, 2), (2, 1)], "u long, v long")
     got = {r.node: r.component for r in components(links).collect()}
     assert got == {**{i: 100 for i in range(100, 161)}, **{i: 7 for i in (7, *range(20, 60))}, 5: 5, 1: 1, 2: 1}
+
+
+@pytest.mark.parametrize("task_edges, most", [(250_000, 500), (20, 5_000)])
+def test_rounds_of_components_take_tasks_by_their_edges(spark, task_edges, most, monkeypatch):
+    monkeypatch.setattr("tabletext.llm.components.TASK_EDGES", task_edges)
+    links = spark.createDataFrame([(i, i + 1) for i in range(100)] + [(200, i) for i in range(201, 240)], "u long, v long")
+    many = {"spark.sql.shuffle.partitions": "60", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in many}
+    context, group = spark.sparkContext, f"components by {task_edges}"
+    try:
+        for k, v in many.items():
+            spark.conf.set(k, v)
+        context.setJobGroup(group, group)
+        got = {r.node: r.component for r in components(links).collect()}
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert got == {**{i: 0 for i in range(101)}, **{i: 200 for i in range(200, 240)}}
+    tracker = context.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds}
+    tasks = sum(info.numCompletedTasks for s in stages if (info := tracker.getStageInfo(s)))
+    assert 0 < tasks < most, tasks
